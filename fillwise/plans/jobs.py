@@ -8,10 +8,17 @@ Writing and side effects live in the operator modules and in ``plans.sync``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import alerts as A
+from ..operators import comments as C
 from ..operators import ledger as L
+from ..operators import limit_table as LT
+from ..operators import roster as R
+from ..operators import tanks as TK
 from ..operators import usage as U
 from ..tables import read_table
 
@@ -85,3 +92,186 @@ def fleet_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def top_consumers(spark: SparkSession, folder: str) -> DataFrame:
     """The eight biggest limited consumers per month."""
     return U.top_consumers(_summary(spark, folder))
+
+
+# -- run parameters derived from the data -----------------------------------
+
+def latest_landing(spark: SparkSession, folder: str) -> dt.datetime:
+    """The run clock for jobs that stamp rows: the latest landing time."""
+    value = read_table(spark, folder, "fuel_events").agg(F.max("created_at")).first()[0]
+    return value or dt.datetime(1970, 1, 1)
+
+
+def latest_month(spark: SparkSession, folder: str) -> str:
+    """The most recent ledger month (the dashboard's current month)."""
+    value = _ledger(spark, folder).agg(F.max("year_month")).first()[0]
+    return value or "1970-01"
+
+
+# -- alerts -----------------------------------------------------------------
+
+def _candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return A.alert_candidates(_summary(spark, folder))
+
+
+def alert_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """One candidate per vehicle, month, active bucket and threshold reached."""
+    return _candidates(spark, folder)
+
+
+def unsent_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates not yet in the alert log."""
+    return A.unsent_alerts(_candidates(spark, folder), read_table(spark, folder, "alert_log")).select(
+        "year_month", "plate", "limit_bucket", "threshold_pct", "usage_pct", "status")
+
+
+def alert_outbox(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Messages for every unsent alert, stamped with the run clock."""
+    unsent = A.unsent_alerts(_candidates(spark, folder), read_table(spark, folder, "alert_log"))
+    return A.alert_outbox(unsent, as_of or latest_landing(spark, folder))
+
+
+def _state(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    ledger = _ledger(spark, folder)
+    return A.refresh_alert_state(_candidates(spark, folder), read_table(spark, folder, "alert_state"),
+                                 ledger.select("year_month"), as_of or latest_landing(spark, folder))
+
+
+def refresh_alert_state(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The open-alert table after merging every ledger month's alerts."""
+    return _state(spark, folder, as_of).select(
+        "year_month", "plate", "limit_bucket", "first_threshold_pct", "max_threshold_pct",
+        "usage_pct", "status", "first_triggered_at", "last_seen_at")
+
+
+def _roster(spark: SparkSession, folder: str) -> DataFrame:
+    return R.roster_history(read_table(spark, folder, "roster_cells"))
+
+
+def active_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Open alerts ranked per month, with bucket label and driver."""
+    state = _state(spark, folder)
+    targets = state.select("year_month", "plate", "limit_bucket", F.col("last_event_dt").alias("ref_dt"))
+    drivers = R.nearest_roster(targets, _roster(spark, folder), ["year_month", "limit_bucket"]) \
+        .select("year_month", "plate", "limit_bucket", "user_name")
+    return A.active_alerts(state, drivers)
+
+
+def reset_month_alerts(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:
+    """Both alert tables without one month (default: the latest ledger month)."""
+    return A.reset_month(read_table(spark, folder, "alert_log"), read_table(spark, folder, "alert_state"),
+                         ym or latest_month(spark, folder))
+
+
+# -- drivers ----------------------------------------------------------------
+
+def roster_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated driver roster built from workbook cells."""
+    return _roster(spark, folder)
+
+
+def driver_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver of each vehicle-month from the nearest dated roster."""
+    return R.driver_attribution(_summary(spark, folder), _roster(spark, folder)).select(
+        "year_month", "plate", "user_name", "position", "directorate", "roster_date",
+        "driver_file_name", "driver_sheet_name")
+
+
+# -- limits table -----------------------------------------------------------
+
+def upsert_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """The limits table after applying every limit-file patch in order."""
+    table, _ = LT.upsert_limits(read_table(spark, folder, "vehicle_limits"),
+                                read_table(spark, folder, "limit_changes"))
+    return table
+
+
+def backfill_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy limit rows upgraded to the current layout."""
+    return LT.backfill_limits(read_table(spark, folder, "vehicle_limits")).select(
+        "plate", "limit_mode", "unlimited", "combined_limit_liters", "monthly_limit_liters")
+
+
+def parse_limit_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every numeric text of the limit files, parsed and flagged."""
+    return LT.parse_limit_numbers(read_table(spark, folder, "limit_changes"))
+
+
+# -- comments ---------------------------------------------------------------
+
+def upsert_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly comment table after applying every edit."""
+    table, _ = C.upsert_comments(read_table(spark, folder, "comment_edits"))
+    return table
+
+
+def month_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each summary row with its comment of the same month."""
+    table, _ = C.upsert_comments(read_table(spark, folder, "comment_edits"))
+    return C.month_comments(_summary(spark, folder), table)
+
+
+# -- tank reports -----------------------------------------------------------
+
+def _reports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "report_tables"), read_table(spark, folder, "report_rows")
+
+
+def decode_report_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Report cells as display text and time text."""
+    return TK.decode_report_cells(read_table(spark, folder, "report_rows"))
+
+
+def expand_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-level report rows flattened and numbered per table."""
+    return TK.expand_report_rows(read_table(spark, folder, "report_rows"))
+
+
+def geofence_fills(spark: SparkSession, folder: str) -> DataFrame:
+    """Report fill rows at the fuel-station zone."""
+    tables, rows = _reports(spark, folder)
+    return TK.geofence_fills(tables, TK.expand_report_rows(rows))
+
+
+def pick_report_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report's fill table."""
+    tables, rows = _reports(spark, folder)
+    return TK.pick_report_table(tables, rows, TK.expand_report_rows(rows))
+
+
+def unit_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Plate to firm and department from unit properties."""
+    return TK.unit_directory(read_table(spark, folder, "units"))
+
+
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    tables, rows = _reports(spark, folder)
+    return TK.tank_risk_readings(tables, rows, read_table(spark, folder, "units"))
+
+
+def tank_risk_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Graded tank readings, one per fuel-station fill."""
+    return _readings(spark, folder)
+
+
+def enrich_org_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Tank readings with the source of their firm and department filled in."""
+    return _readings(spark, folder).select("report_id", "row_number", "gos_number", "firm", "department")
+
+
+def risk_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per report day and risk zone."""
+    return TK.risk_zone_counts(_readings(spark, folder))
+
+
+def tank_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings numbered per report from the emptiest tank."""
+    return TK.tank_ranking(_readings(spark, folder))
+
+
+def upsert_tank_readings(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The tank table after loading every report in order."""
+    readings = _readings(spark, folder)
+    table = TK.upsert_tank_readings(readings, as_of or dt.datetime(1970, 1, 1))
+    return table.select("event_datetime", "gos_number", "report_id", "row_number",
+                        "fuel_level_before_filling_pct", "risk_zone")
