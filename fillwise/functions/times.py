@@ -1,8 +1,9 @@
 """Timestamp dialects: archive sale times, telematics report times, API times.
 
-All parsing is regex capture plus ``try_make_timestamp_ntz``, so results are
-local wall-clock values independent of the session time zone, and bad text
-(month 13, junk) becomes NULL instead of failing the task.
+Each layout is recognised by one anchored regex and rewritten to the
+canonical ``yyyy-MM-dd HH:mm:ss`` text, which ``try_cast`` reads as a
+wall-clock ``timestamp_ntz``.  Results are independent of the session time
+zone, and bad text (month 13, junk) becomes NULL instead of failing the task.
 """
 
 from __future__ import annotations
@@ -15,53 +16,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _make(y: Column, mo: Column, d: Column, h: Column | None = None,
-          mi: Column | None = None, s: Column | None = None) -> Column:
-    zero = F.lit(0)
-    return F.call_function(
-        "try_make_timestamp_ntz",
-        y.cast("int"), mo.cast("int"), d.cast("int"),
-        (h if h is not None else zero).cast("int"),
-        (mi if mi is not None else zero).cast("int"),
-        (s if s is not None else zero).cast("decimal(8,6)"),
-    )
+def _layouts(s: Column, layouts: list[tuple[str, str]]) -> Column:
+    """Canonical text of ``s`` by the first matching (regex, replacement)."""
+    out = None
+    for pattern, repl in layouts:
+        canon = F.regexp_replace(s, pattern, repl)
+        out = F.when(s.rlike(pattern), canon) if out is None else out.when(s.rlike(pattern), canon)
+    return out
 
 
-def _g(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx)
+def _ts(canonical: Column) -> Column:
+    return canonical.try_cast("timestamp_ntz")
 
 
-# Archive time layouts, tried in this order.
-ISO_T = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.[0-9]{1,9})?Z?$"
-ISO_SPACE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-DOTTED_SECONDS = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-DOTTED_MINUTES = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-DOTTED_DATE = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
+# Archive layouts with a time of day, tried in order.  Fractions and a
+# trailing ``Z`` are dropped: the provider sends local wall time.
+ARCHIVE_TIME_LAYOUTS = [
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.[0-9]{1,9})?Z?$",
+     "$1-$2-$3 $4:$5:$6"),
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$", "$1-$2-$3 $4:$5:$6"),
+    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$", "$3-$2-$1 $4:$5:$6"),
+    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$", "$3-$2-$1 $4:$5:00"),
+]
+# Archive layouts with a date only (read as midnight).
+ARCHIVE_DATE_LAYOUTS = [
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", "$1-$2-$3 00:00:00"),
+    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$", "$3-$2-$1 00:00:00"),
+]
 
 
 def archive_time_parts(col: Column | str) -> tuple[Column, Column]:
-    """(wall time, ``'time'`` or ``'date'``) for an archive time text, else NULLs.
-
-    Fractions and a trailing ``Z`` are dropped, not converted: the provider
-    sends local wall time.
-    """
-    s = F.trim(_col(col))
-    iso_t = _make(_g(s, ISO_T, 1), _g(s, ISO_T, 2), _g(s, ISO_T, 3),
-                  _g(s, ISO_T, 4), _g(s, ISO_T, 5), _g(s, ISO_T, 6))
-    iso_sp = _make(_g(s, ISO_SPACE, 1), _g(s, ISO_SPACE, 2), _g(s, ISO_SPACE, 3),
-                   _g(s, ISO_SPACE, 4), _g(s, ISO_SPACE, 5), _g(s, ISO_SPACE, 6))
-    dot_s = _make(_g(s, DOTTED_SECONDS, 3), _g(s, DOTTED_SECONDS, 2), _g(s, DOTTED_SECONDS, 1),
-                  _g(s, DOTTED_SECONDS, 4), _g(s, DOTTED_SECONDS, 5), _g(s, DOTTED_SECONDS, 6))
-    dot_m = _make(_g(s, DOTTED_MINUTES, 3), _g(s, DOTTED_MINUTES, 2), _g(s, DOTTED_MINUTES, 1),
-                  _g(s, DOTTED_MINUTES, 4), _g(s, DOTTED_MINUTES, 5))
-    iso_d = _make(_g(s, ISO_DATE, 1), _g(s, ISO_DATE, 2), _g(s, ISO_DATE, 3))
-    dot_d = _make(_g(s, DOTTED_DATE, 3), _g(s, DOTTED_DATE, 2), _g(s, DOTTED_DATE, 1))
-    timed = (F.when(s.rlike(ISO_T), iso_t)
-             .when(s.rlike(ISO_SPACE), iso_sp)
-             .when(s.rlike(DOTTED_SECONDS), dot_s)
-             .when(s.rlike(DOTTED_MINUTES), dot_m))
-    dated = F.when(s.rlike(ISO_DATE), iso_d).when(s.rlike(DOTTED_DATE), dot_d)
+    """(wall time, ``'time'`` or ``'date'``) for a trimmed archive time text."""
+    s = _col(col)
+    timed = _ts(_layouts(s, ARCHIVE_TIME_LAYOUTS))
+    dated = _ts(_layouts(s, ARCHIVE_DATE_LAYOUTS))
     value = F.coalesce(timed, dated)
     rule = F.when(timed.isNotNull(), F.lit("time")).when(dated.isNotNull(), F.lit("date"))
     return value, rule
@@ -71,24 +59,26 @@ def archive_time(col: Column | str, load_day: Column | str) -> tuple[Column, Col
     """Archive event time and the rule used; unreadable text falls back to
     midnight of the load day (rule ``'fallback'``)."""
     value, rule = archive_time_parts(col)
-    fallback = F.to_timestamp_ntz(F.date_format(_col(load_day), "yyyy-MM-dd"), F.lit("yyyy-MM-dd"))
-    return (F.coalesce(value, fallback),
-            F.coalesce(rule, F.lit("fallback")))
+    fallback = _col(load_day).cast("timestamp_ntz")
+    return F.coalesce(value, fallback), F.coalesce(rule, F.lit("fallback"))
 
 
-ISO_STRICT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+API_LAYOUT = [(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$", "$1-$2-$3 $4:$5:$6")]
 
 
 def api_time(col: Column | str) -> Column:
     """``yyyy-MM-dd'T'HH:mm:ss`` as sent by the card API; anything else is NULL."""
-    s = F.trim(_col(col))
-    return F.when(s.rlike(ISO_STRICT),
-                  _make(_g(s, ISO_STRICT, 1), _g(s, ISO_STRICT, 2), _g(s, ISO_STRICT, 3),
-                        _g(s, ISO_STRICT, 4), _g(s, ISO_STRICT, 5), _g(s, ISO_STRICT, 6)))
+    return _ts(_layouts(F.trim(_col(col)), API_LAYOUT))
 
 
-REPORT_FULL = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
-REPORT_TIME = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+REPORT_FULL = [
+    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$", "$3-$2-$1 $4:$5:$6"),
+    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$", "$3-$2-$1 $4:$5:00"),
+]
+REPORT_CLOCK = [
+    (r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$", "$1:$2:$3"),
+    (r"^([0-9]{1,2}):([0-9]{2})$", "$1:$2:00"),
+]
 REPORT_DATE = r"([0-9]{2})\.([0-9]{2})\.([0-9]{4})"
 
 
@@ -98,15 +88,12 @@ def report_time(time_text: Column | str, parent_date: Column | str,
     the parent row's date, then shifted by ``shift_hours`` (the report's UTC
     clock to local time)."""
     t = F.trim(_col(time_text))
-    pd_ = F.trim(_col(parent_date))
-    full = _make(_g(t, REPORT_FULL, 3), _g(t, REPORT_FULL, 2), _g(t, REPORT_FULL, 1),
-                 _g(t, REPORT_FULL, 4), _g(t, REPORT_FULL, 5),
-                 F.coalesce(F.nullif(_g(t, REPORT_FULL, 7), F.lit("")), F.lit("0")))
-    bare = _make(_g(pd_, REPORT_DATE, 3), _g(pd_, REPORT_DATE, 2), _g(pd_, REPORT_DATE, 1),
-                 _g(t, REPORT_TIME, 1), _g(t, REPORT_TIME, 2),
-                 F.coalesce(F.nullif(_g(t, REPORT_TIME, 4), F.lit("")), F.lit("0")))
-    parsed = (F.when(t.rlike(REPORT_FULL), full)
-              .when(t.rlike(REPORT_TIME) & pd_.rlike(REPORT_DATE), bare))
+    d = F.regexp_extract(F.coalesce(_col(parent_date), F.lit("")), REPORT_DATE, 0)
+    day = F.when(d != "", F.concat_ws("-", F.substring(d, 7, 4), F.substring(d, 4, 2), F.substring(d, 1, 2)))
+    clock = _layouts(t, REPORT_CLOCK)
+    canonical = F.coalesce(_layouts(t, REPORT_FULL), F.concat_ws(" ", day, clock))
+    parsed = F.when(t.rlike(REPORT_FULL[0][0]) | t.rlike(REPORT_FULL[1][0]) | (clock.isNotNull() & day.isNotNull()),
+                    _ts(canonical))
     return parsed + F.make_dt_interval(F.lit(0), F.lit(shift_hours), F.lit(0), F.lit(0))
 
 
@@ -115,18 +102,19 @@ def year_month(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
+DAY_FIRST_LAYOUTS = [
+    (r"^([0-9]{1,2})[./-]([0-9]{1,2})[./-]([0-9]{4})[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$",
+     "$3-$2-$1 $4:$5:$6"),
+    (r"^([0-9]{1,2})[./-]([0-9]{1,2})[./-]([0-9]{4})[ T]([0-9]{1,2}):([0-9]{1,2})$", "$3-$2-$1 $4:$5:00"),
+    (r"^([0-9]{1,2})[./-]([0-9]{1,2})[./-]([0-9]{4})$", "$3-$2-$1 00:00:00"),
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.[0-9]+)?$",
+     "$1-$2-$3 $4:$5:$6"),
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2})$", "$1-$2-$3 $4:$5:00"),
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", "$1-$2-$3 00:00:00"),
+]
+
+
 def day_first_time(col: Column | str) -> Column:
-    """Day-first upload dates: ``d.M.yyyy[ H:mm[:ss]]`` with ``.``, ``/`` or
-    ``-`` separators, also ISO ``yyyy-MM-dd[ HH:mm[:ss]]``."""
-    s = F.trim(_col(col))
-    dmy = r"^([0-9]{1,2})[./-]([0-9]{1,2})[./-]([0-9]{4})([ T]([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?)?$"
-    ymd = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T]([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?(\.[0-9]+)?)?$"
-
-    def opt(v: Column) -> Column:
-        return F.coalesce(F.nullif(v, F.lit("")), F.lit("0"))
-
-    a = _make(_g(s, dmy, 3), _g(s, dmy, 2), _g(s, dmy, 1), opt(_g(s, dmy, 5)),
-              opt(_g(s, dmy, 6)), opt(_g(s, dmy, 8)))
-    b = _make(_g(s, ymd, 1), _g(s, ymd, 2), _g(s, ymd, 3), opt(_g(s, ymd, 5)),
-              opt(_g(s, ymd, 6)), opt(_g(s, ymd, 8)))
-    return F.when(s.rlike(dmy), a).when(s.rlike(ymd), b)
+    """Day-first upload dates (``d.M.yyyy[ H:mm[:ss]]`` with ``.``, ``/`` or
+    ``-``), also ISO ``yyyy-MM-dd[ HH:mm[:ss]]``."""
+    return _ts(_layouts(F.trim(_col(col)), DAY_FIRST_LAYOUTS))

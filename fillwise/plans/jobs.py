@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts as A
+from ..operators import archive as AR
 from ..operators import comments as C
 from ..operators import ledger as L
 from ..operators import limit_table as LT
 from ..operators import roster as R
 from ..operators import tanks as TK
 from ..operators import usage as U
+from ..sources import petrol as P
+from ..sources import turpak as T
 from ..tables import read_table
 
 
@@ -275,3 +278,72 @@ def upsert_tank_readings(spark: SparkSession, folder: str, as_of: dt.datetime |
     table = TK.upsert_tank_readings(readings, as_of or dt.datetime(1970, 1, 1))
     return table.select("event_datetime", "gos_number", "report_id", "row_number",
                         "fuel_level_before_filling_pct", "risk_zone")
+
+
+# -- pump archive and feeds ---------------------------------------------------
+
+def _archive(spark: SparkSession, folder: str) -> DataFrame:
+    return AR.load_turpak_archive(read_table(spark, folder, "turpak_sales"))
+
+
+def conform_turpak_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed archive sale in the archive schema."""
+    return T.conform_archive(read_table(spark, folder, "turpak_sales")).select(
+        "load_id", "external_id", "event_dt", "year_month", "plate", "liters", "amount_try",
+        "raw_payload")
+
+
+def parse_archive_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archive sale time text, parsed, with the rule that read it."""
+    return T.archive_times(read_table(spark, folder, "turpak_sales"))
+
+
+def load_turpak_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive after loading every landed sale, last write wins per key."""
+    return _archive(spark, folder).select("event_key", "external_id", "load_id", "loaded_at",
+                                          "event_dt", "plate", "liters", "amount_try")
+
+
+def group_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive sales and litres per group."""
+    return AR.group_totals(_archive(spark, folder))
+
+
+def reconcile_turpak_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily control totals: ledger pump rows beside the archive."""
+    return AR.reconcile_turpak_feeds(_ledger(spark, folder), _archive(spark, folder))
+
+
+def three_source_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Pump fills from the archive plus card fills from the ledger."""
+    return AR.three_source_view(_ledger(spark, folder), _archive(spark, folder))
+
+
+def conform_turpak_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Operational pump sales conformed for the ledger."""
+    return AR.conform_turpak_sales(read_table(spark, folder, "turpak_sales")).select(
+        "event_key", "event_dt", "plate", "liters", "amount_try", "fuel_type_norm", "group_name")
+
+
+def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """All valid rows of one sync's feeds before key dedupe."""
+    return AR.union_feeds(read_table(spark, folder, "petrol_responses"),
+                          read_table(spark, folder, "turpak_sales"),
+                          read_table(spark, folder, "fuel_events"))
+
+
+def petrol_envelope_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed Petrol response classified."""
+    return P.envelope_status(read_table(spark, folder, "petrol_responses"))
+
+
+def flatten_fleet_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction of the successful Petrol responses."""
+    return P.flatten_payload(read_table(spark, folder, "petrol_responses")).drop("tx")
+
+
+def load_petrol_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid Petrol transactions conformed and keyed, one per key."""
+    return AR.load_petrol_responses(read_table(spark, folder, "petrol_responses")).select(
+        "event_key", "external_id", "event_dt", "year_month", "plate", "liters", "amount_try",
+        "unit_price_try", "station_code", "station_name", "receipt_no", "source")
