@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from ..operators import alerts as A
 from ..operators import archive as AR
 from ..operators import comments as C
+from ..operators import dedupe as D
+from ..operators import maintenance as M
+from ..operators import views as V
 from ..operators import ledger as L
 from ..operators import limit_table as LT
 from ..operators import roster as R
@@ -23,6 +26,7 @@ from ..operators import tanks as TK
 from ..operators import usage as U
 from ..sources import petrol as P
 from ..sources import turpak as T
+from ..functions.fuel import archive_fuel_class, ledger_fuel_class
 from ..tables import read_table
 
 
@@ -347,3 +351,86 @@ def load_petrol_responses(spark: SparkSession, folder: str) -> DataFrame:
     return AR.load_petrol_responses(read_table(spark, folder, "petrol_responses")).select(
         "event_key", "external_id", "event_dt", "year_month", "plate", "liters", "amount_try",
         "unit_price_try", "station_code", "station_name", "receipt_no", "source")
+
+
+# -- ledger views -----------------------------------------------------------
+
+def recent_events(spark: SparkSession, folder: str, n: int = V.DEFAULT_RECENT,
+                  plate: str | None = None) -> DataFrame:
+    """Newest in-scope fills of each month."""
+    return V.recent_events(L.scoped_events(_ledger(spark, folder)), n, plate)
+
+
+def vehicle_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fill of each vehicle-month, newest first."""
+    return V.vehicle_detail(_ledger(spark, folder))
+
+
+def vehicle_detail_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Unscoped per vehicle-month totals."""
+    return V.vehicle_detail_totals(_ledger(spark, folder))
+
+
+def limits_register(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:
+    """Every known vehicle with limits, month usage, status and driver."""
+    ledger = _ledger(spark, folder)
+    limits = read_table(spark, folder, "vehicle_limits")
+    known = L.known_plates(ledger, limits)
+    summary = U.grade_summary(U.monthly_vehicle_totals(L.scoped_events(ledger)), limits)
+    return V.limits_register(known, limits, summary, _roster(spark, folder), ym or latest_month(spark, folder))
+
+
+def search_vehicles(spark: SparkSession, folder: str, ym: str | None = None, q: str = "",
+                    status: str = "all") -> DataFrame:
+    """Text search over a month's vehicles with their drivers."""
+    summary = _summary(spark, folder)
+    drivers = R.driver_attribution(summary, _roster(spark, folder))
+    joined = summary.join(drivers, ["year_month", "plate"], "left")
+    return V.search_vehicles(joined, ym or latest_month(spark, folder), q, status)
+
+
+def dedupe_natural_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with the same Shell fill under two keys collapsed."""
+    return D.dedupe_natural_key(_ledger(spark, folder)).select(
+        "event_key", "id", "source", "plate", "event_dt", "liters", "station_name")
+
+
+def dedupe_fingerprint(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:
+    """Shell ledger rows kept after removing fingerprint repeats."""
+    kept, _ = D.dedupe_fingerprint(_ledger(spark, folder), ym)
+    return kept.select("event_key", "id", "plate", "event_dt", "liters")
+
+
+def classify_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw fuel text in the ledger and archive vocabularies."""
+    ledger_texts = read_table(spark, folder, "fuel_events").select(F.col("fuel_type_raw").alias("raw"))
+    texts = ledger_texts.unionByName(T.product_texts(read_table(spark, folder, "turpak_sales")))
+    texts = texts.filter(F.col("raw").isNotNull()).distinct()
+    return texts.select("raw", ledger_fuel_class("raw").alias("ledger_class"),
+                        archive_fuel_class("raw").alias("archive_class"))
+
+
+# -- maintenance --------------------------------------------------------------
+
+def zero_source_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: pump rows and how many had money to zero."""
+    _, counts = M.zero_source_amounts(_ledger(spark, folder))
+    return counts
+
+
+def repair_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored table: rows, plates that change and key collisions."""
+    return M.repair_plates_report(read_table(spark, folder, "fuel_events"),
+                                  read_table(spark, folder, "vehicle_limits"),
+                                  read_table(spark, folder, "alert_log"),
+                                  read_table(spark, folder, "alert_state"))
+
+
+def refresh_ranges(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per source the one-day chunks the next sync re-reads."""
+    return M.refresh_ranges(_ledger(spark, folder), as_of or latest_landing(spark, folder))
+
+
+def source_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest load per expected source, from the landing history."""
+    return M.source_health(M.runs_from_landings(read_table(spark, folder, "fuel_events")))
