@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.plates import clean_plate
 from ..functions.text import group_code
 from ..functions.times import year_month
+from .sqltext import clean_plate_sql, ledger_cte
 
 LEDGER_COLUMNS = [
     "id", "source", "external_id", "event_key", "event_dt", "year_month", "plate",
@@ -144,7 +145,6 @@ def plate_spellings(events: DataFrame) -> DataFrame:
 
 # -- reference SQL (DuckDB, tables registered as views under their names) ----
 
-from .sqltext import clean_plate_sql, ledger_cte  # noqa: E402
 
 INGEST_LEDGER_SQL = f"WITH {ledger_cte()} SELECT * FROM ledger"
 

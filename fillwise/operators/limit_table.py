@@ -36,9 +36,9 @@ def _is_blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def _last_set(value: Column, order: Column = F.col("change_id")) -> Column:
+def _last_set(value: Column, order: str = "change_id") -> Column:
     """Value of the latest patch (by ``order``) where ``value`` is not NULL."""
-    return F.max(F.when(value.isNotNull(), F.struct(order.alias("o"), value.alias("v")))).getField("v")
+    return F.max(F.when(value.isNotNull(), F.struct(F.col(order).alias("o"), value.alias("v")))).getField("v")
 
 
 def _normal_mode(mode: Column) -> Column:

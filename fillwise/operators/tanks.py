@@ -129,7 +129,10 @@ def split_grouping(text: Column) -> tuple[Column, Column]:
     s = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
     by_us = F.split(s, "_", 2)
     by_ws = F.split(s, f"{WS_CLASS}+", 2)
-    strip = lambda c: F.regexp_replace(c, f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+
+    def strip(c: Column) -> Column:
+        return F.regexp_replace(c, f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+
     plate = F.when(s.contains("_"), strip(by_us[0])).otherwise(strip(by_ws[0]))
     vtype = F.when(s.contains("_"), strip(F.try_element_at(by_us, F.lit(2)))) \
         .otherwise(F.coalesce(strip(F.try_element_at(by_ws, F.lit(2))), F.lit("")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import half_up_pct
 from ..functions.plates import clean_plate
+from .sqltext import ledger_cte, pct_sql, summary_cte
 
 # Litres allowed for any limit that is not set.
 DEFAULT_LIMIT_LITERS = 300
@@ -184,7 +185,6 @@ def top_consumers(summary: DataFrame, n: int = 8) -> DataFrame:
 
 # -- reference SQL (DuckDB, tables registered as views under their names) ----
 
-from .sqltext import ledger_cte, pct_sql, summary_cte  # noqa: E402
 
 MONTHLY_VEHICLE_TOTALS_SQL = f"WITH {ledger_cte()}, {summary_cte()} SELECT * FROM totals"
 

@@ -13,8 +13,8 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-from fillwise.session import build_session, ensure_checkpoint_dir  # noqa: E402
-from fillwise.tables import FUEL_TABLES  # noqa: E402
+from fillwise.session import build_session, ensure_checkpoint_dir
+from fillwise.tables import FUEL_TABLES
 
 
 def data_root() -> str:
