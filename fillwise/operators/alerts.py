@@ -44,15 +44,17 @@ def alert_candidates(summary: DataFrame, thresholds=DEFAULT_THRESHOLDS) -> DataF
     buckets = F.when(F.col("limit_mode") == "separate", F.array(turpak, cards)).otherwise(F.array(combined))
     limited = summary.filter(~F.col("unlimited"))
     expanded = (limited
-                .select("year_month", "plate", "status", "last_event_dt",
-                        F.explode(buckets).alias("b"))
-                .select("year_month", "plate", "status", "last_event_dt", "b.*")
+                .select("year_month", "plate", "status", "last_event_dt", "total_amount_try",
+                        "limit_mode", "unlimited", "sources", F.explode(buckets).alias("b"))
+                .select("year_month", "plate", "status", "last_event_dt", "total_amount_try",
+                        "limit_mode", "unlimited", "sources", "b.*")
                 .withColumn("threshold_pct",
                             F.explode(F.array(*[F.lit(int(t)) for t in thresholds]))))
     return (expanded.filter(F.col("usage_pct") >= F.col("threshold_pct"))
             .select("year_month", "plate", "limit_bucket", F.col("threshold_pct").cast("int"),
                     "usage_pct", "remaining_liters", "status", "consumed_liters",
-                    "limit_liters", "last_event_dt"))
+                    "limit_liters", "last_event_dt", "total_amount_try", "limit_mode", "unlimited",
+                    "sources"))
 
 
 def logged_keys(alert_log: DataFrame) -> DataFrame:
@@ -100,8 +102,13 @@ def append_to_alert_log(outbox: DataFrame, log_path: str) -> None:
 
 
 STATE_COLUMNS = ["year_month", "plate", "limit_bucket", "first_threshold_pct", "max_threshold_pct",
-                 "usage_pct", "remaining_liters", "limit_liters", "consumed_liters",
-                 "status", "last_event_dt", "first_triggered_at", "last_seen_at"]
+                 "usage_pct", "remaining_liters", "limit_liters", "consumed_liters", "total_amount_try",
+                 "status", "mode", "unlimited", "sources", "last_event_dt", "first_triggered_at",
+                 "last_seen_at"]
+
+
+def _state_or_null(df: DataFrame, name: str, type_: str) -> Column:
+    return (F.col(name) if name in df.columns else F.lit(None)).cast(type_).alias(name)
 
 
 def refresh_alert_state(candidates: DataFrame, alert_state: DataFrame, ledger_months: DataFrame,
@@ -120,7 +127,9 @@ def refresh_alert_state(candidates: DataFrame, alert_state: DataFrame, ledger_mo
         F.first("remaining_liters").alias("remaining_liters"),
         F.first("limit_liters").alias("limit_liters"),
         F.first("consumed_liters").alias("consumed_liters"),
-        F.first("status").alias("status"), F.first("last_event_dt").alias("last_event_dt"))
+        F.first("status").alias("status"), F.first("last_event_dt").alias("last_event_dt"),
+        F.first("total_amount_try").alias("total_amount_try"), F.first("limit_mode").alias("mode"),
+        F.first("unlimited").alias("unlimited"), F.first("sources").alias("sources"))
     stored = alert_state.withColumn("plate", clean_plate("plate"))
     stored = (stored.withColumn("_rn", F.row_number().over(
         Window.partitionBy(*STATE_KEY).orderBy(F.col("last_seen_at").desc_nulls_last())))
@@ -137,14 +146,17 @@ def refresh_alert_state(candidates: DataFrame, alert_state: DataFrame, ledger_mo
         F.greatest(F.coalesce("p_max", "cur_max"), "cur_max").cast("int").alias("max_threshold_pct"),
         F.col("usage_pct").cast("decimal(12,2)"), F.col("remaining_liters").cast("decimal(22,2)"),
         F.col("limit_liters").cast("decimal(12,2)"), F.col("consumed_liters").cast("decimal(22,3)"),
-        "status", "last_event_dt",
+        F.col("total_amount_try").cast("decimal(24,2)"), "status", "mode", "unlimited", "sources",
+        "last_event_dt",
         F.coalesce("p_first_at", stamp).alias("first_triggered_at"),
         stamp.alias("last_seen_at"))
     untouched = kept.select(
         *STATE_KEY, F.col("first_threshold_pct").cast("int"), F.col("max_threshold_pct").cast("int"),
         F.col("usage_pct").cast("decimal(12,2)"), F.col("remaining_liters").cast("decimal(22,2)"),
         F.col("limit_liters").cast("decimal(12,2)"), F.col("consumed_liters").cast("decimal(22,3)"),
-        "status", "last_event_dt", "first_triggered_at", "last_seen_at")
+        _state_or_null(kept, "total_amount_try", "decimal(24,2)"), "status",
+        _state_or_null(kept, "mode", "string"), _state_or_null(kept, "unlimited", "boolean"),
+        _state_or_null(kept, "sources", "string"), "last_event_dt", "first_triggered_at", "last_seen_at")
     return merged.unionByName(untouched)
 
 

@@ -27,6 +27,9 @@ from ..operators import usage as U
 from ..sources import petrol as P
 from ..sources import turpak as T
 from ..functions.fuel import archive_fuel_class, ledger_fuel_class
+from ..operators import conform as CF
+from ..session import scratch_path
+from . import sync as SY
 from ..tables import read_table
 
 
@@ -123,7 +126,9 @@ def _candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """One candidate per vehicle, month, active bucket and threshold reached."""
-    return _candidates(spark, folder)
+    return _candidates(spark, folder).select(
+        "year_month", "plate", "limit_bucket", "threshold_pct", "usage_pct", "remaining_liters",
+        "status", "consumed_liters", "limit_liters", "last_event_dt")
 
 
 def unsent_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,3 +439,64 @@ def refresh_ranges(spark: SparkSession, folder: str, as_of: dt.datetime | None =
 def source_health(spark: SparkSession, folder: str) -> DataFrame:
     """Latest load per expected source, from the landing history."""
     return M.source_health(M.runs_from_landings(read_table(spark, folder, "fuel_events")))
+
+
+# -- headers and text ---------------------------------------------------------
+
+def harmonize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster header cells mapped to canonical names under the four alias schemes."""
+    return CF.harmonize_header_cells(read_table(spark, folder, "roster_cells"))
+
+
+def clean_text_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger identifier and text columns cleaned, with search keys."""
+    events = read_table(spark, folder, "fuel_events")
+    cleaned = CF.clean_text_columns(events, identifiers=("card_no", "receipt_no", "station_code"),
+                                    texts=("station_name", "station_city", "group_name"),
+                                    search=("station_name",), metadata=("sale_type",))
+    return cleaned.select("id", "card_no", "card_no_clean", "receipt_no_clean", "station_code_clean",
+                          "station_name", "station_name_clean", "station_name_search",
+                          "station_city_clean", "group_name_clean", "sale_type_clean")
+
+
+# -- composite jobs -----------------------------------------------------------
+
+def _tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+    return {n: read_table(spark, folder, n) for n in names}
+
+
+def sync_run(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """One scheduled sync; its outputs go to a fresh folder under the
+    session's checkpoint folder and the step counts are returned."""
+    tables = _tables(spark, folder, ("fuel_events", "petrol_responses", "turpak_sales", "vehicle_limits",
+                                     "alert_log", "alert_state"))
+    return SY.sync_run(spark, tables, scratch_path(spark, "sync_run"), as_of or latest_landing(spark, folder))
+
+
+def dashboard_month(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:
+    """The month dashboard's vehicle table (summary with drivers)."""
+    ledger = _ledger(spark, folder)
+    month = ym or latest_month(spark, folder)
+    parts = SY.dashboard_month(ledger, read_table(spark, folder, "vehicle_limits"),
+                               read_table(spark, folder, "alert_state"), _roster(spark, folder),
+                               M.runs_from_landings(read_table(spark, folder, "fuel_events")), month,
+                               latest_landing(spark, folder))
+    return parts["vehicles"].select("year_month", "plate", "status", "display_usage_pct", "total_liters",
+                                    "worst_bucket", "user_name", "directorate", "sources")
+
+
+def report_datasets(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:
+    """The month report's alert sheet; all three sheets are written to a fresh
+    folder under the session's checkpoint folder."""
+    ledger = _ledger(spark, folder)
+    month = ym or latest_month(spark, folder)
+    scoped = L.scoped_events(ledger)
+    summary = U.grade_summary(U.monthly_vehicle_totals(scoped.filter(F.col("year_month") == month)),
+                              read_table(spark, folder, "vehicle_limits"))
+    candidates = A.alert_candidates(summary)
+    state = A.refresh_alert_state(candidates, read_table(spark, folder, "alert_state")
+                                  .filter(F.col("year_month") == month),
+                                  summary.select("year_month").distinct(), latest_landing(spark, folder))
+    report = SY.report_datasets(summary, scoped, state, month)
+    SY.write_report(report, scratch_path(spark, "report"))
+    return report["alerts"]

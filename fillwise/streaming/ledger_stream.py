@@ -123,7 +123,8 @@ class LedgerSink:
                 *A.STATE_KEY, F.col("first_threshold_pct").cast("int"), F.col("max_threshold_pct").cast("int"),
                 F.col("usage_pct").cast("decimal(12,2)"), F.col("remaining_liters").cast("decimal(22,2)"),
                 F.col("limit_liters").cast("decimal(12,2)"), F.col("consumed_liters").cast("decimal(22,3)"),
-                "status", "last_event_dt", "first_triggered_at", "last_seen_at")
+                F.col("total_amount_try").cast("decimal(24,2)"), "status", "mode", "unlimited", "sources",
+                "last_event_dt", "first_triggered_at", "last_seen_at")
             seed.write.mode("errorifexists").partitionBy("year_month").parquet(self.state_path)
 
     def _alerts(self, spark: SparkSession, summary: DataFrame, months: list[str]) -> None:
