@@ -31,8 +31,17 @@ class FeedFormat:
     header: bool = True
 
 
+STANDARD_CHARSETS = {"UTF-8", "UTF8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32"}
+
+
 def read_feed(spark: SparkSession, fmt: FeedFormat) -> DataFrame:
-    """All columns as text, plus ``feed`` and ``file_name`` lineage."""
+    """All columns as text, plus ``feed`` and ``file_name`` lineage.
+
+    Legacy code pages such as ``windows-1254`` (Turkish exports) need Spark's
+    full Java charset list, which is switched on for such feeds.
+    """
+    if fmt.encoding.upper() not in STANDARD_CHARSETS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     if fmt.kind == "json":
         df = spark.read.option("primitivesAsString", "true").option("encoding", fmt.encoding).json(fmt.path)
     else:

@@ -31,7 +31,8 @@ def _rows(body: Column) -> Column:
 
 
 def read_soap_rows(bodies: DataFrame, body_col: str = "body") -> DataFrame:
-    """One row per transaction element with an upper-case tag -> text map;
+    """One row per transaction element with a tag -> text map (tags as
+    upper-case letters and digits, the way aliases are compared);
     faults and bodies without rows come out with a ``reject_reason``."""
     b = F.col(body_col)
     direct = _rows(b)
@@ -48,7 +49,8 @@ def read_soap_rows(bodies: DataFrame, body_col: str = "body") -> DataFrame:
         F.when(F.col("_fault"), F.lit("fault")).otherwise(F.lit("no_rows")).alias("reject_reason"))
     ok = df.filter(~F.col("_fault") & (F.size("_rows") > 0))
     x = ok.select(*bodies.columns, "process_result", F.posexplode("_rows").alias("pos", "_xml"))
-    names = F.transform(F.regexp_extract_all(F.col("_xml"), F.lit(_FIELD), 1), lambda n: F.upper(n))
+    names = F.transform(F.regexp_extract_all(F.col("_xml"), F.lit(_FIELD), 1),
+                        lambda n: F.regexp_replace(F.upper(n), r"(?U)[^\p{L}\p{N}]", ""))
     values = F.transform(F.regexp_extract_all(F.col("_xml"), F.lit(_FIELD), 2), lambda v: F.trim(unescape_xml(v)))
     fields = F.map_from_arrays(names, values)
     rows_out = x.select(*bodies.columns, F.col("pos").cast("int"), fields.alias("fields"), "process_result",
