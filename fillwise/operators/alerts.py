@@ -203,3 +203,43 @@ def write_without_month(table: DataFrame, ym: str, out_path: str) -> None:
     """Write ``table`` minus month ``ym`` as a new table at ``out_path``: the
     month leaves no partition behind because the new table never had one."""
     table.filter(F.col("year_month") != ym).write.mode("errorifexists").partitionBy("year_month").parquet(out_path)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+def _candidates_sql() -> str:
+    from .sqltext import clean_plate_sql, ledger_cte, summary_cte
+    return f"""
+WITH {ledger_cte()}, {summary_cte()},
+buckets AS (
+  SELECT year_month, plate, status, last_event_dt, 'combined' AS limit_bucket, combined_usage_pct AS usage_pct,
+         combined_remaining_liters AS remaining_liters, total_liters AS consumed_liters,
+         combined_limit_liters AS limit_liters
+  FROM summary WHERE NOT unlimited AND limit_mode <> 'separate'
+  UNION ALL
+  SELECT year_month, plate, status, last_event_dt, 'turpak', turpak_usage_pct, turpak_remaining_liters,
+         turpak_liters, turpak_limit_liters
+  FROM summary WHERE NOT unlimited AND limit_mode = 'separate'
+  UNION ALL
+  SELECT year_month, plate, status, last_event_dt, 'cards', cards_usage_pct, cards_remaining_liters,
+         cards_liters, cards_limit_liters
+  FROM summary WHERE NOT unlimited AND limit_mode = 'separate'
+),
+candidates AS (
+  SELECT b.year_month, b.plate, b.limit_bucket, CAST(t.t AS INTEGER) AS threshold_pct, b.usage_pct,
+         b.remaining_liters, b.status, b.consumed_liters, b.limit_liters, b.last_event_dt
+  FROM buckets b JOIN (VALUES (80), (90), (100)) t(t) ON b.usage_pct >= t.t
+),
+logged AS (
+  SELECT DISTINCT year_month, {clean_plate_sql('plate')} AS plate, limit_bucket, threshold_pct FROM alert_log
+)"""
+
+
+ALERT_CANDIDATES_SQL = _candidates_sql() + "\nSELECT * FROM candidates"
+
+UNSENT_ALERTS_SQL = _candidates_sql() + """
+SELECT c.year_month, c.plate, c.limit_bucket, c.threshold_pct, c.usage_pct, c.status
+FROM candidates c ANTI JOIN logged l
+  ON c.year_month = l.year_month AND c.plate = l.plate AND c.limit_bucket = l.limit_bucket
+ AND c.threshold_pct = l.threshold_pct
+"""

@@ -52,3 +52,9 @@ def month_comments(summary: DataFrame, comments: DataFrame) -> DataFrame:
     """Summary rows with the comment of the same plate and month (or NULL)."""
     return (summary.select("year_month", "plate", "status")
             .join(comments.select("year_month", "plate", "comment"), ["year_month", "plate"], "left"))
+
+
+def write_comments(table: DataFrame, rejects: DataFrame, path: str, rejects_path: str) -> None:
+    """The comment table and the rejected edits with their reasons (new tables)."""
+    table.write.mode("errorifexists").parquet(path)
+    rejects.write.mode("errorifexists").parquet(rejects_path)

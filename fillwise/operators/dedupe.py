@@ -55,3 +55,27 @@ def dedupe_fingerprint(ledger: DataFrame, ym: str | None = None) -> tuple[DataFr
     kept = ranked.filter("_rn = 1").drop("_rn", *[f"_f{i}" for i in range(len(fp))])
     removed = ranked.agg(F.count_if(F.col("_rn") > 1).alias("removed"))
     return kept, removed
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+def _ledger() -> str:
+    from .sqltext import ledger_cte
+    return ledger_cte()
+
+
+DEDUPE_NATURAL_KEY_SQL = f"""
+WITH {_ledger()},
+shell AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY plate, date_trunc('second', event_dt), round(liters, 2), round(amount_try, 2),
+                   lower(trim(fuel_type_raw))
+      ORDER BY CASE WHEN coalesce(trim(station_name), '') <> '' THEN 0 ELSE 1 END,
+               CASE WHEN source = 'shell_excel' THEN 0 ELSE 1 END, id) AS rn
+  FROM ledger WHERE source LIKE '%shell%'
+)
+SELECT event_key, id, source, plate, event_dt, liters, station_name FROM shell WHERE rn = 1
+UNION ALL
+SELECT event_key, id, source, plate, event_dt, liters, station_name FROM ledger
+WHERE source NOT LIKE '%shell%' OR source IS NULL
+"""

@@ -146,7 +146,12 @@ def plate_spellings(events: DataFrame) -> DataFrame:
 # -- reference SQL (DuckDB, tables registered as views under their names) ----
 
 
-INGEST_LEDGER_SQL = f"WITH {ledger_cte()} SELECT * FROM ledger"
+INGEST_LEDGER_SQL = f"""
+WITH {ledger_cte()}
+SELECT id, event_key, source, event_dt, year_month, plate, liters, amount_try, group_name, station_name,
+       fuel_type_raw, created_at
+FROM ledger
+"""
 
 LEDGER_REJECTS_SQL = f"""
 WITH marked AS (
@@ -184,7 +189,7 @@ FROM per_day p LEFT JOIN ins i USING (day)
 
 SCOPED_EVENTS_SQL = f"""
 WITH {ledger_cte()}
-SELECT * FROM ledger
+SELECT event_key, id, source, plate, event_dt, year_month, liters, group_name FROM ledger
 WHERE source <> 'turpak' OR upper(replace(trim(coalesce(group_name, '')), ' ', '_')) = '#POOL_CARS'
 """
 
@@ -202,3 +207,43 @@ SELECT coalesce(a.plate, b.plate) AS plate, a.plate IS NOT NULL AS in_ledger,
        b.plate IS NOT NULL AS in_limits
 FROM a FULL OUTER JOIN b ON a.plate = b.plate
 """
+
+
+# -- loading into a stored ledger ------------------------------------------------
+
+def _existing(spark, path: str) -> DataFrame | None:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        return spark.read.parquet(path)
+    return None
+
+
+def load_events(landed: DataFrame, ledger_path: str, quarantine_path: str, runs_path: str,
+                as_of, source: str = "load") -> dict[str, int]:
+    """Append one load to the stored ledger.
+
+    Valid rows whose key the ledger has never seen (in any month) are appended
+    partitioned by ``year_month``; invalid rows go to the quarantine table with
+    their reason; one import-run record is appended.  Replaying the same or an
+    overlapping load inserts nothing, and a load interrupted before its commit
+    can simply be run again.
+    """
+    spark = landed.sparkSession
+    marked = mark_landed(landed).checkpoint(eager=True)
+    valid = marked.filter(F.col("reject_reason").isNull())
+    first = first_per_key(valid, "event_key", [F.col("id").asc()]).select(*LEDGER_COLUMNS)
+    stored = _existing(spark, ledger_path)
+    new_rows = first if stored is None else first.join(stored.select("event_key"), "event_key", "left_anti")
+    new_rows = new_rows.checkpoint(eager=True)
+    new_rows.write.mode("append").partitionBy("year_month").parquet(ledger_path)
+    rejected = marked.filter(F.col("reject_reason").isNotNull())
+    rejected.select(*[c for c in LEDGER_COLUMNS if c != "plate"], F.col("raw_plate").alias("plate"),
+                    "reject_reason").write.mode("append").parquet(quarantine_path)
+    counts = {"landed": marked.count(), "rejected": rejected.count(), "inserted": new_rows.count()}
+    counts["duplicate"] = counts["landed"] - counts["rejected"] - counts["inserted"]
+    spark.createDataFrame(
+        [(source, as_of, as_of, "ok" if counts["inserted"] else "warning", counts["inserted"],
+          f"landed={counts['landed']} rejected={counts['rejected']} duplicate={counts['duplicate']}")],
+        "source string, started_at timestamp_ntz, finished_at timestamp_ntz, status string, "
+        "rows_loaded int, detail string").write.mode("append").parquet(runs_path)
+    return counts

@@ -102,3 +102,19 @@ def backfill_limits(limits: DataFrame) -> DataFrame:
         "combined_limit_liters": F.coalesce("combined_limit_liters", "monthly_limit_liters")
                                   .cast("decimal(12,2)"),
     })
+
+
+def write_limits(table: DataFrame, path: str) -> None:
+    """The patched limits table (a new table; the previous one stays as it was)."""
+    table.write.mode("errorifexists").parquet(path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+BACKFILL_LIMITS_SQL = """
+SELECT plate,
+       CASE WHEN limit_mode IS NULL OR trim(limit_mode) = '' THEN 'combined' ELSE limit_mode END AS limit_mode,
+       coalesce(unlimited, false) AS unlimited,
+       CAST(coalesce(combined_limit_liters, monthly_limit_liters) AS DECIMAL(12,2)) AS combined_limit_liters,
+       monthly_limit_liters
+FROM vehicle_limits
+"""

@@ -112,3 +112,32 @@ def source_health(runs: DataFrame, sources=EXPECTED_SOURCES) -> DataFrame:
                     F.coalesce(F.col("r.finished_at"), F.col("r.started_at")).alias("last_sync"),
                     F.coalesce(F.col("r.status"), F.lit("no_data")).alias("status"),
                     F.coalesce(F.col("r.rows_loaded"), F.lit(0)).alias("rows_loaded"))
+
+
+def write_repaired(events: DataFrame, limits: DataFrame, alert_log: DataFrame, alert_state: DataFrame,
+                   out_dir: str) -> None:
+    """The four tables with re-cleaned plates, as new tables under ``out_dir``;
+    on key collisions the latest row is kept."""
+    repaired_table(events, None, None).write.mode("errorifexists").partitionBy("year_month") \
+        .parquet(f"{out_dir}/fuel_events")
+    repaired_table(limits, ["plate"], "updated_at").write.mode("errorifexists").parquet(f"{out_dir}/vehicle_limits")
+    repaired_table(alert_log, ["year_month", "plate", "limit_bucket", "threshold_pct"], "sent_at") \
+        .write.mode("errorifexists").partitionBy("year_month").parquet(f"{out_dir}/alert_log")
+    repaired_table(alert_state, ["year_month", "plate", "limit_bucket"], "last_seen_at") \
+        .write.mode("errorifexists").partitionBy("year_month").parquet(f"{out_dir}/alert_state")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+def _ledger() -> str:
+    from .sqltext import ledger_cte
+    return ledger_cte()
+
+
+ZERO_SOURCE_AMOUNTS_SQL = f"""
+WITH {_ledger()}
+SELECT year_month, count(*) FILTER (WHERE source = 'turpak') AS turpak_rows,
+       count(*) FILTER (WHERE source = 'turpak' AND (coalesce(unit_price_try <> 0, true)
+                        OR coalesce(amount_try <> 0, true) OR coalesce(discount_try <> 0, true))) AS changed
+FROM ledger GROUP BY year_month
+"""

@@ -111,3 +111,8 @@ def driver_attribution(summary: DataFrame, roster: DataFrame) -> DataFrame:
     return nearest_roster(targets, roster, ["year_month"]).select(
         "year_month", "plate", "user_name", "position", "directorate", "roster_date",
         "driver_file_name", "driver_sheet_name", "vehicle_model", "grade")
+
+
+def write_roster(roster: DataFrame, path: str) -> None:
+    """The roster as a dated dimension table (a new table per build)."""
+    roster.write.mode("errorifexists").parquet(path)

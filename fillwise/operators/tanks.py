@@ -307,3 +307,10 @@ def zone_counts_text(counts: DataFrame) -> DataFrame:
     return pivot.select("event_date", F.format_string(
         "%s: critical=%d, low=%d, no data=%d", F.col("event_date").cast("string"),
         F.col("critical"), F.col("low"), F.col("no_data")).alias("line"))
+
+
+def write_tank_table(table: DataFrame, path: str) -> None:
+    """Replace the report days present in ``table`` in the tank dashboard table."""
+    (table.withColumn("event_date", F.to_date("event_datetime"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(path))

@@ -188,7 +188,13 @@ def top_consumers(summary: DataFrame, n: int = 8) -> DataFrame:
 
 MONTHLY_VEHICLE_TOTALS_SQL = f"WITH {ledger_cte()}, {summary_cte()} SELECT * FROM totals"
 
-MONTHLY_SUMMARY_SQL = f"WITH {ledger_cte()}, {summary_cte()} SELECT * FROM summary"
+MONTHLY_SUMMARY_SQL = f"""
+WITH {ledger_cte()}, {summary_cte()}
+SELECT year_month, plate, total_liters, limit_mode, unlimited, combined_limit_liters, combined_usage_pct,
+       combined_remaining_liters, turpak_usage_pct, cards_usage_pct, display_usage_pct,
+       display_remaining_liters, status, worst_bucket
+FROM summary
+"""
 
 FLEET_KPIS_SQL = f"""
 WITH {ledger_cte()}, {summary_cte()},
@@ -224,3 +230,9 @@ SELECT year_month, rank, plate, total_liters,
             ELSE CAST(3 AS DECIMAL(12,2)) END AS share_pct
 FROM r WHERE rank <= 8
 """
+
+
+def write_summary(summary: DataFrame, path: str) -> None:
+    """Replace the months present in ``summary`` in the summary table."""
+    (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year_month").parquet(path))

@@ -109,3 +109,43 @@ def search_vehicles(summary_with_drivers: DataFrame, ym: str, q: str = "", statu
     if status and status != "all":
         rows = rows.filter(F.col("status") == status)
     return rows.select("year_month", "plate", "status", "display_usage_pct")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+def _ledger() -> str:
+    from .sqltext import ledger_cte
+    return ledger_cte()
+
+
+VEHICLE_DETAIL_TOTALS_SQL = f"""
+WITH {_ledger()}
+SELECT year_month, plate, count(*) AS tx_count, CAST(sum(liters) AS DECIMAL(22,3)) AS liters,
+       CAST(sum(coalesce(amount_try, 0)) AS DECIMAL(24,2)) AS amount_try,
+       CAST(sum(CASE WHEN lower(source) LIKE '%shell%' THEN liters ELSE 0 END) AS DECIMAL(22,3)) AS shell_liters,
+       CAST(sum(CASE WHEN lower(source) LIKE '%petrol%' THEN liters ELSE 0 END) AS DECIMAL(22,3)) AS petrol_liters
+FROM ledger GROUP BY year_month, plate
+"""
+
+VEHICLE_DETAIL_SQL = f"""
+WITH {_ledger()}
+SELECT year_month, plate,
+       CAST(row_number() OVER (PARTITION BY year_month, plate ORDER BY event_dt DESC, id DESC) AS INTEGER) AS seq,
+       event_key, event_dt,
+       CASE WHEN lower(source) LIKE '%shell%' THEN 'Shell'
+            WHEN lower(source) LIKE '%petrol%' OR lower(source) LIKE '%po%' THEN 'Petrol'
+            WHEN lower(source) LIKE '%turpak%' THEN 'Turpak' ELSE source END AS source_label,
+       liters, amount_try, station_name
+FROM ledger
+"""
+
+RECENT_EVENTS_SQL = f"""
+WITH {_ledger()},
+scoped AS (
+  SELECT * FROM ledger
+  WHERE source <> 'turpak' OR upper(replace(trim(coalesce(group_name, '')), ' ', '_')) = '#POOL_CARS'
+)
+SELECT year_month, event_key, event_dt, plate, source, liters, amount_try, station_name, fuel_type_raw, id
+FROM scoped
+QUALIFY row_number() OVER (PARTITION BY year_month ORDER BY event_dt DESC, id DESC) <= 500
+"""
