@@ -64,10 +64,12 @@ def decode_report_cells(rows: DataFrame) -> DataFrame:
         F.col("c.text").alias("text"), F.col("c.time_text").alias("time_text"))
 
 
-def expand_report_rows(rows: DataFrame) -> DataFrame:
+def expand_report_rows(rows: DataFrame, tables: DataFrame | None = None) -> DataFrame:
     """Two-level rows flattened: a parent with children is replaced by them
     (passing down its date), a childless parent stays; ``position`` numbers
-    the result per table without gathering a table in one task."""
+    the result per table without gathering a table in one task.  With
+    ``tables``, cells are paired with the header: short rows are padded with
+    NULL and extra cells dropped."""
     parents = rows.filter(F.col("parent_row_no").isNull()).select(
         "report_id", "table_index", F.col("row_no").alias("p_row"),
         F.try_element_at(decode_cells("cells"), F.lit(2)).alias("parent_date"),
@@ -83,6 +85,14 @@ def expand_report_rows(rows: DataFrame) -> DataFrame:
         .unionByName(kept)
     numbered = sequence_within(flat, ["report_id", "table_index"],
                                [F.col("p_row").asc(), F.col("row_no").asc()], "position")
+    if tables is not None:
+        width = tables.select("report_id", "table_index", F.size("header").alias("_w"))
+        numbered = numbered.join(width, ["report_id", "table_index"], "left").withColumn(
+            "cells", F.when(F.col("_w").isNull(), F.col("cells")).otherwise(F.transform(
+                F.sequence(F.lit(1), F.greatest(F.col("_w"), F.lit(1))),
+                lambda i: F.try_element_at(F.col("cells"), i))))
+        numbered = numbered.withColumn("cells", F.when(F.col("_w") == 0, F.array().cast("array<string>"))
+                                       .otherwise(F.col("cells")))
     return numbered.select("report_id", "table_index", "position", F.col("row_no").cast("int"),
                            "parent_date", "cells")
 

@@ -236,7 +236,8 @@ def decode_report_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Two-level report rows flattened and numbered per table."""
-    return TK.expand_report_rows(read_table(spark, folder, "report_rows"))
+    tables, rows = _reports(spark, folder)
+    return TK.expand_report_rows(rows, tables)
 
 
 def geofence_fills(spark: SparkSession, folder: str) -> DataFrame:
