@@ -50,6 +50,12 @@ def mark_landed(events: DataFrame) -> DataFrame:
         "reject_reason", reject_reason(F.col("plate"), F.col("event_dt"), F.col("liters")))
 
 
+def is_valid() -> Column:
+    """Validity as a plain conjunction (over the cleaned plate), so the time and
+    litres tests reach the Parquet reader as pushed filters."""
+    return F.col("event_dt").isNotNull() & (F.col("liters") > 0) & F.col("plate").isNotNull()
+
+
 def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """One row per key, the first by ``order``.
 
@@ -67,8 +73,8 @@ def ingest_ledger(events: DataFrame) -> DataFrame:
     Later corrections of a key are ignored and exact repeats collapse.  The
     plate is replaced by its clean form and ``year_month`` follows ``event_dt``.
     """
-    valid = mark_landed(events).filter(F.col("reject_reason").isNull())
-    kept = first_per_key(valid, "event_key", [F.col("id").asc()])
+    cleaned = events.withColumns({"plate": clean_plate("plate"), "year_month": year_month("event_dt")})
+    kept = first_per_key(cleaned.filter(is_valid()), "event_key", [F.col("id").asc()])
     return kept.select(*LEDGER_COLUMNS)
 
 

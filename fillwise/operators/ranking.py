@@ -7,6 +7,7 @@ are range-partitioned on (group, order) - the sampled range bounds split a hot
 group across many partitions - then each partition's slice of a group is
 counted, the slice offsets are summed per group over those small counts, and
 every row gets ``offset + its index in the slice``.
+Needs ``spark.checkpoint.dir`` (see ``fillwise.session``).
 """
 
 from __future__ import annotations
@@ -33,7 +34,10 @@ def sequence_within(df: DataFrame, group_cols: list[str], order: list[Column],
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    tagged = tagged.persist()
+    # Both the slice counts and the final rows must see the same partitioning
+    # and order, so the numbered partitions are written once to the shared
+    # checkpoint folder; this also cuts lineage and survives lost executors.
+    tagged = tagged.checkpoint(eager=True)
     slices = tagged.groupBy(*group_cols, "_slice").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
