@@ -20,17 +20,15 @@ def clean_plate(col: Column | str) -> Column:
     value with at least two digits (``7ZZ123`` -> ``07ZZ123``, ``045ZZ9`` ->
     ``45ZZ9``); ``123ZZ4`` and ``TRK7`` stay as they are.  An empty result is
     NULL, so a missing plate never matches another one.
+
+    The rewrite is a chain of four regex replacements, each applied once, so
+    the generated code evaluates every step a single time per row: leading
+    zeros of such a run are dropped (keeping its last digit), then a lone
+    digit gets a ``0`` in front.
     """
     c = F.col(col) if isinstance(col, str) else col
     s = F.regexp_replace(F.upper(c), EDGE_WS, "")
     s = F.regexp_replace(s, "[ -]", "")
-    digits = F.regexp_extract(s, r"^([0-9]+)[A-Z]", 1)
-    rest = F.substring(s, F.length(digits) + 1, 1 << 30)
-    stripped = F.regexp_replace(digits, "^0+", "")
-    region = (F.when(F.length(stripped) == 0, F.lit("00"))
-              .when(F.length(stripped) == 1, F.concat(F.lit("0"), stripped))
-              .otherwise(stripped))
-    # Python's `.` in the reference pattern stops at a line break; a plate with
-    # one after the letter keeps its text unchanged.
-    prefixed = F.when((digits != "") & ~rest.rlike("[\\n\\r]"), F.concat(region, rest)).otherwise(s)
-    return F.when(prefixed == "", F.lit(None).cast("string")).otherwise(prefixed)
+    s = F.regexp_replace(s, r"^0+(?=[0-9]+[A-Z][^\n\r]*$)", "")
+    s = F.regexp_replace(s, r"^([0-9])(?=[A-Z][^\n\r]*$)", "0$1")
+    return F.nullif(s, F.lit(""))

@@ -64,7 +64,12 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> D
     """
     keys = [key] if isinstance(key, str) else key
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    # Hash-partition on the key first: the window then needs no further
+    # exchange, and Spark's group limit runs after the shuffle in every
+    # partition instead of sorting each scan task's rows for keys that are
+    # almost all unique.
+    return (df.repartition(*keys).withColumn("_rn", F.row_number().over(w))
+            .filter("_rn = 1").drop("_rn"))
 
 
 def ingest_ledger(events: DataFrame) -> DataFrame:
