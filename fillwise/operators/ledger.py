@@ -72,6 +72,25 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> D
             .filter("_rn = 1").drop("_rn"))
 
 
+# Batches with at most this many distinct keys are broadcast against the stored ledger.
+KEY_BROADCAST_LIMIT = 2_000_000
+
+
+def unseen_keys(batch: DataFrame, stored: DataFrame, key: str = "event_key") -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``stored`` (any month).
+
+    A load or micro-batch is small next to the stored ledger.  When its
+    distinct keys are within ``KEY_BROADCAST_LIMIT`` they are broadcast and the
+    stored key column is only scanned - never shuffled - to find which of them
+    already exist; larger batches fall back to a shuffled anti join.
+    """
+    batch_keys = batch.select(key).distinct()
+    if batch_keys.count() <= KEY_BROADCAST_LIMIT:
+        known = stored.select(key).join(F.broadcast(batch_keys), key, "left_semi").distinct()
+        return batch.join(F.broadcast(known), key, "left_anti")
+    return batch.join(stored.select(key), key, "left_anti")
+
+
 def ingest_ledger(events: DataFrame) -> DataFrame:
     """Valid landed rows, one per ``event_key``: the lowest id wins.
 
@@ -244,7 +263,8 @@ def load_events(landed: DataFrame, ledger_path: str, quarantine_path: str, runs_
     valid = marked.filter(F.col("reject_reason").isNull())
     first = first_per_key(valid, "event_key", [F.col("id").asc()]).select(*LEDGER_COLUMNS)
     stored = _existing(spark, ledger_path)
-    new_rows = first if stored is None else first.join(stored.select("event_key"), "event_key", "left_anti")
+    first = first.checkpoint(eager=True)
+    new_rows = first if stored is None else unseen_keys(first, stored)
     new_rows = new_rows.checkpoint(eager=True)
     new_rows.write.mode("append").partitionBy("year_month").parquet(ledger_path)
     rejected = marked.filter(F.col("reject_reason").isNotNull())

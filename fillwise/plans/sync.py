@@ -34,7 +34,7 @@ def append_new_events(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
     """Incoming valid rows whose key the ledger has not seen; the first per key
     (lowest id) inside the batch.  Keys are checked across all months."""
     first = L.first_per_key(incoming, "event_key", [F.col("id").asc_nulls_last()])
-    return first.join(ledger.select("event_key"), "event_key", "left_anti")
+    return L.unseen_keys(first, ledger)
 
 
 def _ledger_rows(df: DataFrame, as_of: dt.datetime, id_base: int) -> DataFrame:

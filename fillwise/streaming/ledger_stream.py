@@ -78,12 +78,20 @@ class LedgerSink:
             .write.mode("append").parquet(self.quarantine_path)
         valid = marked.filter(F.col("reject_reason").isNull())
         first = L.first_per_key(valid, "event_key", [F.col("id").asc()]).select(*L.LEDGER_COLUMNS)
+        first = first.checkpoint(eager=True)
         stored = _read_or_none(spark, self.ledger_path)
         if stored is None:
             new_rows, replaced = first, None
         else:
+            # Only stored keys that the batch carries are read back: batch keys
+            # within the broadcast bound are broadcast, so the stored key
+            # column is scanned, not shuffled.
+            batch_keys = first.select("event_key")
+            if batch_keys.count() <= L.KEY_BROADCAST_LIMIT:
+                batch_keys = F.broadcast(batch_keys)
             keys = stored.select("event_key", F.col("id").alias("_old_id"),
-                                 F.col("year_month").alias("_old_month"))
+                                 F.col("year_month").alias("_old_month")) \
+                .join(batch_keys, "event_key", "left_semi")
             j = first.join(keys, "event_key", "left")
             new_rows = j.filter(F.col("_old_id").isNull()).select(*L.LEDGER_COLUMNS)
             replaced = j.filter(F.col("id") < F.col("_old_id")).checkpoint(eager=True)
