@@ -205,7 +205,7 @@ def write_without_month(table: DataFrame, ym: str, out_path: str) -> None:
     table.filter(F.col("year_month") != ym).write.mode("errorifexists").partitionBy("year_month").parquet(out_path)
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- SQL restatements (DuckDB, tables registered as views under their names) ----
 
 def _candidates_sql() -> str:
     from .sqltext import clean_plate_sql, ledger_cte, summary_cte

@@ -57,7 +57,7 @@ def dedupe_fingerprint(ledger: DataFrame, ym: str | None = None) -> tuple[DataFr
     return kept, removed
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- SQL restatements (DuckDB, tables registered as views under their names) ----
 
 def _ledger() -> str:
     from .sqltext import ledger_cte

@@ -173,7 +173,7 @@ def plate_spellings(events: DataFrame) -> DataFrame:
             .select("raw_plate", clean_plate("raw_plate").alias("plate"), "rows"))
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- SQL restatements (DuckDB, tables registered as views under their names) ----
 
 
 INGEST_LEDGER_SQL = f"""

@@ -109,7 +109,7 @@ def write_limits(table: DataFrame, path: str) -> None:
     table.write.mode("errorifexists").parquet(path)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL restatement (DuckDB, tables registered as views under their names).
 BACKFILL_LIMITS_SQL = """
 SELECT plate,
        CASE WHEN limit_mode IS NULL OR trim(limit_mode) = '' THEN 'combined' ELSE limit_mode END AS limit_mode,

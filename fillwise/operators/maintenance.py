@@ -127,7 +127,7 @@ def write_repaired(events: DataFrame, limits: DataFrame, alert_log: DataFrame, a
         .write.mode("errorifexists").partitionBy("year_month").parquet(f"{out_dir}/alert_state")
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- SQL restatements (DuckDB, tables registered as views under their names) ----
 
 def _ledger() -> str:
     from .sqltext import ledger_cte

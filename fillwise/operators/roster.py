@@ -81,7 +81,7 @@ def nearest_roster(targets: DataFrame, roster: DataFrame, key_cols: list[str],
 
     Order: smallest absolute day gap; past or same day before future; later
     roster date; greater file name; greater sheet name; smaller row number.
-    A NULL roster date counts as the earliest day; a NULL reference picks the
+    A NULL roster date counts as the earliest day; a NULL fill time picks the
     latest roster.  Targets without a roster entry keep NULL fields.
 
     The join runs after aggregation, so its size is vehicle-months times the

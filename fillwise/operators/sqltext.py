@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference queries in this package.
+"""DuckDB SQL fragments shared by the SQL restatements in this package.
 
-Each reference query restates one job's rules in plain SQL over the stored
+Each restatement gives one job's rules in plain SQL over the stored
 tables (registered as views under their names), so tests can compare the
 Spark job with an independent formulation of the same rules.
 """

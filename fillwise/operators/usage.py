@@ -183,7 +183,7 @@ def top_consumers(summary: DataFrame, n: int = 8) -> DataFrame:
                          share.cast(PCT).alias("share_pct"))
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- SQL restatements (DuckDB, tables registered as views under their names) ----
 
 
 MONTHLY_VEHICLE_TOTALS_SQL = f"WITH {ledger_cte()}, {summary_cte()} SELECT * FROM totals"

@@ -111,7 +111,7 @@ def search_vehicles(summary_with_drivers: DataFrame, ym: str, q: str = "", statu
     return rows.select("year_month", "plate", "status", "display_usage_pct")
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- SQL restatements (DuckDB, tables registered as views under their names) ----
 
 def _ledger() -> str:
     from .sqltext import ledger_cte

@@ -1,4 +1,4 @@
-"""Ledger and monthly usage jobs compared with their reference SQL."""
+"""Ledger and monthly usage jobs compared with SQL restatements of their rules."""
 
 from __future__ import annotations
 
@@ -24,10 +24,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, job, sql):
+def test_matches_sql_restatement(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_sql_restatement_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
