@@ -58,3 +58,28 @@ def write_comments(table: DataFrame, rejects: DataFrame, path: str, rejects_path
     """The comment table and the rejected edits with their reasons (new tables)."""
     table.write.mode("errorifexists").parquet(path)
     rejects.write.mode("errorifexists").parquet(rejects_path)
+
+
+def _comments_sql() -> str:
+    from .sqltext import clean_plate_sql
+    return f"""
+WITH e AS (
+  SELECT edit_id, edited_at, {clean_plate_sql('plate')} AS plate, trim(coalesce(year_month, '')) AS year_month,
+         coalesce(comment, '') AS raw, trim(coalesce(comment, '')) AS text
+  FROM comment_edits
+),
+ok AS (
+  SELECT * FROM e
+  WHERE plate IS NOT NULL AND regexp_full_match(year_month, '[0-9]{{4}}-(0[1-9]|1[0-2])') AND length(raw) <= 4000
+),
+marked AS (
+  SELECT *, max(CASE WHEN text = '' THEN edit_id END) OVER (PARTITION BY plate, year_month) AS last_delete FROM ok
+)
+SELECT plate, year_month, arg_max(text, edit_id) AS comment, arg_min(edited_at, edit_id) AS created_at,
+       arg_max(edited_at, edit_id) AS updated_at
+FROM marked WHERE edit_id > coalesce(last_delete, -1)
+GROUP BY plate, year_month
+"""
+
+
+UPSERT_COMMENTS_SQL = _comments_sql()

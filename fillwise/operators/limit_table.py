@@ -118,3 +118,24 @@ SELECT plate,
        monthly_limit_liters
 FROM vehicle_limits
 """
+
+PARSE_LIMIT_NUMBERS_SQL = """
+WITH cells AS (
+  SELECT change_id, 'monthly_limit_liters' AS "column", monthly_limit_liters AS raw FROM limit_changes
+  UNION ALL SELECT change_id, 'combined_limit_liters', combined_limit_liters FROM limit_changes
+  UNION ALL SELECT change_id, 'turpak_limit_liters', turpak_limit_liters FROM limit_changes
+  UNION ALL SELECT change_id, 'cards_limit_liters', cards_limit_liters FROM limit_changes
+),
+cleaned AS (
+  SELECT *, replace(regexp_replace(trim(raw), '[  ]', '', 'g'), ',', '.') AS t FROM cells
+),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(round(TRY_CAST(t AS DECIMAL(38,12)), 2) AS DECIMAL(12,2)) END AS value
+  FROM cleaned
+)
+SELECT change_id, "column", raw, value,
+       CASE WHEN raw IS NULL OR regexp_replace(raw, '\\s', '', 'g') = '' THEN 'empty'
+            WHEN value IS NOT NULL THEN 'ok' ELSE 'bad' END AS status
+FROM parsed
+"""

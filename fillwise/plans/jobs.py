@@ -501,3 +501,22 @@ def report_datasets(spark: SparkSession, folder: str, ym: str | None = None) ->
     report = SY.report_datasets(summary, scoped, state, month)
     SY.write_report(report, scratch_path(spark, "report"))
     return report["alerts"]
+
+
+def _classify_fuel_sql() -> str:
+    from ..functions.fuel import archive_class_sql, ledger_class_sql
+    product = ("coalesce(nullif(json_extract_string(sale, '$.productName'), ''), "
+               "nullif(json_extract_string(sale, '$.fuelType'), ''), "
+               "nullif(json_extract_string(sale, '$.product'), ''))")
+    return f"""
+WITH texts AS (
+  SELECT fuel_type_raw AS raw FROM fuel_events
+  UNION SELECT {product} FROM turpak_sales
+)
+SELECT raw, {ledger_class_sql('raw')} AS ledger_class, {archive_class_sql('raw')} AS archive_class
+FROM texts WHERE raw IS NOT NULL
+"""
+
+
+# SQL restatement (DuckDB, tables registered as views under their names).
+CLASSIFY_FUEL_SQL = _classify_fuel_sql()

@@ -68,6 +68,7 @@ def test_half_up_pct(spark, used, limit, want):
 
 def test_fuel_classes(spark):
     assert one(spark, ledger_fuel_class, " Motorin ") == "diesel"
+    assert one(spark, ledger_fuel_class, "MOTORİN") == "diesel"
     assert one(spark, ledger_fuel_class, "V-Max 95") == "other"
     assert one(spark, archive_fuel_class, "Motorin") == "DIESEL"
     assert one(spark, archive_fuel_class, "V-Max 95") == "GASOLINE_95"
