@@ -149,3 +149,33 @@ SELECT year_month, event_key, event_dt, plate, source, liters, amount_try, stati
 FROM scoped
 QUALIFY row_number() OVER (PARTITION BY year_month ORDER BY event_dt DESC, id DESC) <= 500
 """
+
+
+def _haystack(cols: list[Column]) -> Column:
+    return F.lower(F.concat_ws(" ", *[F.coalesce(c.cast("string"), F.lit("")) for c in cols]))
+
+
+def search_alerts(alerts: DataFrame, q: str = "", status: str = "all") -> DataFrame:
+    """Alert-table search: plate, bucket label, status, driver and sources."""
+    cols = [F.col(c) for c in ("plate", "bucket_label", "status", "user_name", "sources") if c in alerts.columns]
+    out = alerts
+    needle = (q or "").strip().lower()
+    if needle:
+        out = out.filter(_haystack(cols).contains(F.lit(needle)))
+    if status and status != "all":
+        out = out.filter(F.col("status") == status)
+    return out
+
+
+def search_limits(register: DataFrame, q: str = "", mode: str = "all") -> DataFrame:
+    """Limits-register search; the mode filter treats ``unlimited`` as its own
+    mode, overriding the stored one."""
+    effective = F.when(F.col("unlimited"), F.lit("unlimited")).otherwise(F.col("limit_mode"))
+    cols = [F.col(c) for c in ("plate", "user_name", "limit_mode", "status") if c in register.columns]
+    out = register
+    needle = (q or "").strip().lower()
+    if needle:
+        out = out.filter(_haystack(cols).contains(F.lit(needle)))
+    if mode and mode != "all":
+        out = out.filter(effective == mode)
+    return out
