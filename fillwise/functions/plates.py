@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import EDGE_WS
+from .text import WS_CHARS
 
 
 def clean_plate(col: Column | str) -> Column:
@@ -21,14 +21,15 @@ def clean_plate(col: Column | str) -> Column:
     ``45ZZ9``); ``123ZZ4`` and ``TRK7`` stay as they are.  An empty result is
     NULL, so a missing plate never matches another one.
 
-    The rewrite is a chain of four regex replacements, each applied once, so
-    the generated code evaluates every step a single time per row: leading
-    zeros of such a run are dropped (keeping its last digit), then a lone
-    digit gets a ``0`` in front.
+    The rewrite is a chain of single-use steps - ``btrim`` and ``translate``
+    for white space, spaces and hyphens, then two anchored regex replacements -
+    so the generated code evaluates every step once per row: leading zeros of
+    such a run are dropped (keeping its last digit), then a lone digit gets a
+    ``0`` in front.
     """
     c = F.col(col) if isinstance(col, str) else col
-    s = F.regexp_replace(F.upper(c), EDGE_WS, "")
-    s = F.regexp_replace(s, "[ -]", "")
+    s = F.btrim(F.upper(c), F.lit(WS_CHARS))
+    s = F.translate(s, " -", "")
     s = F.regexp_replace(s, r"^0+(?=[0-9]+[A-Z][^\n\r]*$)", "")
     s = F.regexp_replace(s, r"^([0-9])(?=[A-Z][^\n\r]*$)", "0$1")
     return F.nullif(s, F.lit(""))

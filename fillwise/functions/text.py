@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # White space as Python's str.strip() sees it (Unicode spaces, no-break
 # spaces, separators); Java's \s alone would leave no-break spaces behind.
 WS_CLASS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# The same characters as a plain string, for ``btrim``.
+WS_CHARS = ("\t\n\x0b\f\r \x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
 EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
 
 # Placeholder values that telematics metadata uses for "no value".
