@@ -140,3 +140,32 @@ def place_in_zone(cell: Column | str, zone: str) -> Column:
     """Whether a place cell names ``zone`` anywhere inside it."""
     c = F.col(cell) if isinstance(cell, str) else cell
     return _place_matches_udf(c, F.lit(zone))
+
+
+_ROW_TYPE = T.StructType([
+    T.StructField("text", T.ArrayType(T.StringType())),
+    T.StructField("time_text", T.ArrayType(T.StringType())),
+    T.StructField("in_zone", T.ArrayType(T.BooleanType())),
+])
+
+
+@F.pandas_udf(_ROW_TYPE)
+def _decode_row_udf(cells: pd.Series, zone: pd.Series) -> pd.DataFrame:
+    texts, times, zones = [], [], []
+    for arr, z in zip(cells, zone):
+        if arr is None:
+            texts.append(None)
+            times.append(None)
+            zones.append(None)
+            continue
+        texts.append([decode_text(x, DISPLAY_KEYS) for x in arr])
+        times.append([decode_text(x, TIME_KEYS) for x in arr])
+        zones.append([place_matches(x, z) for x in arr])
+    return pd.DataFrame({"text": texts, "time_text": times, "in_zone": zones})
+
+
+def decode_row(cells: Column | str, zone: str) -> Column:
+    """All three readings of a row's cells in one pass: display texts, time
+    texts and, per cell, whether it names ``zone``."""
+    c = F.col(cells) if isinstance(cells, str) else cells
+    return _decode_row_udf(c, F.lit(zone))

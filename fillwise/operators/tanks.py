@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.cells import decode_cells, decode_time_cells, place_in_zone
+from ..functions.cells import decode_cells, decode_row, decode_time_cells, place_in_zone
 from ..functions.numbers import first_percent
 from ..functions.text import WS_CLASS
 from ..functions.times import report_time
@@ -102,6 +102,21 @@ def _expanded_with_header(tables: DataFrame, expanded: DataFrame) -> DataFrame:
                          ["report_id", "table_index"])
 
 
+def decoded_fill_rows(tables: DataFrame, expanded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Expanded rows of fill-shaped tables with their cells decoded once
+    (``text``, ``ttext``) and a ``hit`` flag for the fuel-station zone.
+
+    The single Python pass is checkpointed, so choosing the table and
+    building readings both read the decoded rows without decoding again.
+    """
+    fill_tables = tables.filter(fill_shaped(F.col("header")))
+    rows = _expanded_with_header(fill_tables, expanded).withColumn("_d", decode_row("cells", zone))
+    place = F.array_position(F.col("header"), H_PLACE).cast("int")
+    rows = rows.select("*", F.col("_d.text").alias("text"), F.col("_d.time_text").alias("ttext"),
+                       F.coalesce(F.try_element_at(F.col("_d.in_zone"), place), F.lit(False)).alias("hit"))
+    return rows.drop("_d").checkpoint(eager=True)
+
+
 def geofence_fills(tables: DataFrame, expanded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Expanded rows of fill-shaped tables whose place cell names the zone."""
     fill_tables = tables.filter(fill_shaped(F.col("header")))
@@ -111,7 +126,8 @@ def geofence_fills(tables: DataFrame, expanded: DataFrame, zone: str = DEFAULT_Z
 
 
 def pick_report_table(tables: DataFrame, rows: DataFrame, expanded: DataFrame,
-                      zone: str = DEFAULT_ZONE, forced_index: int | None = None) -> DataFrame:
+                      zone: str = DEFAULT_ZONE, forced_index: int | None = None,
+                      decoded: DataFrame | None = None) -> DataFrame:
     """Per report the fill table with most fuel-station hits (lowest index on
     ties); ``error`` when the best has no hit or no table qualifies."""
     reports = tables.select("report_id").distinct()
@@ -120,8 +136,9 @@ def pick_report_table(tables: DataFrame, rows: DataFrame, expanded: DataFrame,
         .join(with_rows, ["report_id", "table_index"], "left_semi")
     if forced_index is not None:
         cands = cands.filter(F.col("table_index") == forced_index)
-    hits = geofence_fills(tables, expanded, zone).groupBy("report_id", "table_index") \
-        .agg(F.count(F.lit(1)).alias("hits"))
+    passing = (decoded.filter("hit").select("report_id", "table_index") if decoded is not None
+               else geofence_fills(tables, expanded, zone))
+    hits = passing.groupBy("report_id", "table_index").agg(F.count(F.lit(1)).alias("hits"))
     scored = cands.join(hits, ["report_id", "table_index"], "left") \
         .withColumn("hits", F.coalesce("hits", F.lit(0)).cast("bigint"))
     best = scored.groupBy("report_id").agg(
@@ -208,11 +225,10 @@ def fill_readings(tables: DataFrame, rows: DataFrame, expanded: DataFrame,
                   zone: str = DEFAULT_ZONE) -> DataFrame:
     """Readings of the chosen fill table before enrichment (all columns but
     firm and department)."""
-    picked = pick_report_table(tables, rows, expanded, zone).filter(~F.col("error")) \
+    decoded = decoded_fill_rows(tables, expanded, zone)
+    picked = pick_report_table(tables, rows, expanded, zone, decoded=decoded).filter(~F.col("error")) \
         .select("report_id", "table_index")
-    x = _expanded_with_header(tables.join(picked, ["report_id", "table_index"], "left_semi"), expanded)
-    x = x.filter(place_in_zone(cell(H_PLACE), zone))
-    x = x.withColumn("text", decode_cells("cells")).withColumn("ttext", decode_time_cells("cells"))
+    x = decoded.join(picked, ["report_id", "table_index"], "left_semi").filter(F.col("hit"))
     gos, vtype = split_grouping(cell(H_GROUPING, "text"))
     ts = report_time(cell(H_TIME, "ttext"), F.col("parent_date"), TIME_SHIFT_HOURS)
     p0, p1 = cell(PCT_HEADERS[0], "text"), cell(PCT_HEADERS[1], "text")
