@@ -52,7 +52,11 @@ def read_soap_rows(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     names = F.transform(F.regexp_extract_all(F.col("_xml"), F.lit(_FIELD), 1),
                         lambda n: F.regexp_replace(F.upper(n), r"(?U)[^\p{L}\p{N}]", ""))
     values = F.transform(F.regexp_extract_all(F.col("_xml"), F.lit(_FIELD), 2), lambda v: F.trim(unescape_xml(v)))
-    fields = F.map_from_arrays(names, values)
+    # A tag that repeats inside one row keeps its first value, so a duplicate
+    # never fails the map.
+    pairs = F.arrays_zip(names.alias("k"), values.alias("v"))
+    first = F.filter(pairs, lambda p, i: F.array_position(names, p["k"]) == i + 1)
+    fields = F.map_from_entries(first)
     rows_out = x.select(*bodies.columns, F.col("pos").cast("int"), fields.alias("fields"), "process_result",
                         F.lit(None).cast("string").alias("reject_reason"))
     return rows_out.unionByName(rejected)

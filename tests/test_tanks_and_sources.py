@@ -85,3 +85,17 @@ def test_limits_search_treats_unlimited_as_a_mode(spark):
                                 "plate string, limit_mode string, unlimited boolean, status string, user_name string")
     assert [r.plate for r in V.search_limits(reg, mode="separate").collect()] == ["02ZZ2"]
     assert [r.plate for r in V.search_limits(reg, q="ALI").collect()] == ["01ZZ1"]
+
+
+def test_soap_rows_ignore_namespaces_and_case(spark):
+    from fillwise.sources.soap import read_soap_rows
+    # Made-up SOAP bodies: namespaced mixed-case row with a repeated tag, a fault, escaped XML.
+    df = spark.createDataFrame([
+        (1, "<a:Envelope><a:Body><x:SalesTransactionInfo><PLATE_CD>01ZZ1</PLATE_CD><PLATE_CD>dup</PLATE_CD>"
+            "<VOLUME>5</VOLUME></x:SalesTransactionInfo></a:Body></a:Envelope>"),
+        (2, "<Envelope><Fault>x</Fault></Envelope>"),
+        (3, "<Envelope><GetResult>&lt;SALESTRANSACTIONINFO&gt;&lt;VOLUME&gt;7&lt;/VOLUME&gt;"
+            "&lt;/SALESTRANSACTIONINFO&gt;</GetResult></Envelope>"),
+    ], "id long, body string")
+    got = {r.id: (r.fields, r.reject_reason) for r in read_soap_rows(df).collect()}
+    assert got == {1: ({"PLATECD": "01ZZ1", "VOLUME": "5"}, None), 2: (None, "fault"), 3: ({"VOLUME": "7"}, None)}
