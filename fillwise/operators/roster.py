@@ -116,3 +116,69 @@ def driver_attribution(summary: DataFrame, roster: DataFrame) -> DataFrame:
 def write_roster(roster: DataFrame, path: str) -> None:
     """The roster as a dated dimension table (a new table per build)."""
     roster.write.mode("errorifexists").parquet(path)
+
+
+# -- SQL restatements (DuckDB, tables registered as views under their names) ----
+
+def _roster_sql() -> str:
+    from .sqltext import clean_plate_sql
+
+    def quoted(values) -> str:
+        return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+    canon = "trim(regexp_replace(coalesce(c, ''), '\\s+', ' ', 'g'))"
+    idx = ",\n    ".join(
+        f"coalesce(list_position(list_transform(cells, lambda c: {canon} IN ({quoted(a)})), true), 0) AS {k}_idx"
+        for k, a in ROSTER_ALIASES.items())
+    fields = ",\n       ".join(f"CASE WHEN {f}_idx > 0 THEN cells[{f}_idx] END AS {f}" for f in ROSTER_FIELDS)
+    return f"""
+r AS (SELECT * FROM roster_cells WHERE sheet_name IN ({quoted(ROSTER_SHEETS)})),
+h AS (
+  SELECT file_name, sheet_name, row_no AS header_row,
+    {idx}
+  FROM r WHERE row_no IN (0, 1, 2)
+),
+cand AS (
+  SELECT d.file_name, d.sheet_name, d.row_no, d.cells, h.* EXCLUDE (file_name, sheet_name),
+         {clean_plate_sql('d.cells[h.plate_idx]')} AS plate
+  FROM r d JOIN h ON d.file_name = h.file_name AND d.sheet_name = h.sheet_name
+  WHERE h.plate_idx > 0 AND d.row_no > h.header_row
+),
+valid AS (SELECT * FROM cand WHERE plate IS NOT NULL),
+best AS (SELECT file_name, sheet_name, max(header_row) AS header_row FROM valid GROUP BY 1, 2),
+roster AS (
+  SELECT plate,
+       {fields},
+       CAST(try_strptime(nullif(regexp_extract(file_name, '([0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}})', 1), ''),
+                         '%d.%m.%Y') AS DATE) AS roster_date,
+       file_name AS driver_file_name, sheet_name AS driver_sheet_name, CAST(row_no AS INTEGER) AS row_no
+  FROM valid JOIN best USING (file_name, sheet_name, header_row)
+)"""
+
+
+ROSTER_HISTORY_SQL = f"WITH {_roster_sql()} SELECT * FROM roster"
+
+
+def _attribution_sql() -> str:
+    from .sqltext import ledger_cte, summary_cte
+    return f"""
+WITH {ledger_cte()}, {summary_cte()}, {_roster_sql()},
+picks AS (
+  SELECT s.year_month, s.plate, r.user_name, r.position, r.directorate, r.roster_date,
+         r.driver_file_name, r.driver_sheet_name,
+         row_number() OVER (
+           PARTITION BY s.year_month, s.plate
+           ORDER BY abs(date_diff('day', CAST(s.last_event_dt AS DATE),
+                                  coalesce(r.roster_date, DATE '0001-01-01'))),
+                    CASE WHEN coalesce(r.roster_date, DATE '0001-01-01') > CAST(s.last_event_dt AS DATE)
+                         THEN 1 ELSE 0 END,
+                    coalesce(r.roster_date, DATE '0001-01-01') DESC, r.driver_file_name DESC,
+                    r.driver_sheet_name DESC, r.row_no) AS rn
+  FROM summary s LEFT JOIN roster r ON s.plate = r.plate
+)
+SELECT year_month, plate, user_name, position, directorate, roster_date, driver_file_name, driver_sheet_name
+FROM picks WHERE rn = 1
+"""
+
+
+DRIVER_ATTRIBUTION_SQL = _attribution_sql()
