@@ -243,3 +243,19 @@ FROM candidates c ANTI JOIN logged l
   ON c.year_month = l.year_month AND c.plate = l.plate AND c.limit_bucket = l.limit_bucket
  AND c.threshold_pct = l.threshold_pct
 """
+
+
+def _reset_sql() -> str:
+    from .sqltext import ledger_cte
+    return f"""
+WITH {ledger_cte()},
+m AS (SELECT max(year_month) AS ym FROM ledger)
+SELECT 'alert_log' AS "table", year_month, plate, limit_bucket, threshold_pct
+FROM alert_log, m WHERE year_month <> m.ym
+UNION ALL
+SELECT 'alert_state', year_month, plate, limit_bucket, CAST(NULL AS INTEGER)
+FROM alert_state, m WHERE year_month <> m.ym
+"""
+
+
+RESET_MONTH_ALERTS_SQL = _reset_sql()

@@ -83,3 +83,19 @@ GROUP BY plate, year_month
 
 
 UPSERT_COMMENTS_SQL = _comments_sql()
+
+
+def _month_comments_sql() -> str:
+    from .sqltext import ledger_cte, summary_cte
+    body = _comments_sql().strip()
+    assert body.startswith("WITH ")
+    comments_ctes, final_select = body[len("WITH "):].split("\nSELECT ", 1)
+    return f"""
+WITH {ledger_cte()}, {summary_cte()}, {comments_ctes.rstrip().rstrip(',')},
+comments AS (SELECT {final_select})
+SELECT s.year_month, s.plate, s.status, c.comment
+FROM summary s LEFT JOIN comments c ON s.plate = c.plate AND s.year_month = c.year_month
+"""
+
+
+MONTH_COMMENTS_SQL = _month_comments_sql()

@@ -141,3 +141,50 @@ SELECT year_month, count(*) FILTER (WHERE source = 'turpak') AS turpak_rows,
                         OR coalesce(amount_try <> 0, true) OR coalesce(discount_try <> 0, true))) AS changed
 FROM ledger GROUP BY year_month
 """
+
+
+def _repair_sql() -> str:
+    from .sqltext import clean_plate_sql
+    cp = f"coalesce({clean_plate_sql('plate')}, plate)"
+
+    def part(table: str, key: list[str] | None) -> str:
+        base = (f"SELECT '{table}' AS table_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {cp} IS DISTINCT FROM plate) AS changed")
+        if key is None:
+            return f"{base}, CAST(NULL AS BIGINT) AS collisions FROM {table}"
+        cols = ", ".join(cp if k == "plate" else k for k in key)
+        coll = f"(SELECT count(*) FROM (SELECT {cols}, count(*) AS n FROM {table} GROUP BY ALL) WHERE n > 1)"
+        return f"{base}, {coll} AS collisions FROM {table}"
+
+    return "\nUNION ALL\n".join([
+        part("fuel_events", None), part("vehicle_limits", ["plate"]),
+        part("alert_log", ["year_month", "plate", "limit_bucket", "threshold_pct"]),
+        part("alert_state", ["year_month", "plate", "limit_bucket"])])
+
+
+REPAIR_PLATES_SQL = _repair_sql()
+
+
+def _ranges_sql() -> str:
+    from .sqltext import ledger_cte
+    return f"""
+WITH {ledger_cte()},
+clock AS (SELECT max(created_at) AS as_of FROM fuel_events),
+src AS (SELECT * FROM (VALUES ('shell_excel'), ('petrol'), ('turpak')) t(source)),
+spans AS (
+  SELECT s.source, c.as_of AS end_at,
+         CASE WHEN EXISTS (SELECT 1 FROM ledger l WHERE l.source = s.source
+                           AND l.year_month = strftime(c.as_of, '%Y-%m'))
+              THEN c.as_of - INTERVAL 2 DAY ELSE date_trunc('month', c.as_of) END AS start_at
+  FROM src s, clock c
+),
+chunks AS (
+  SELECT source, end_at, unnest(generate_series(start_at, end_at, INTERVAL 1 DAY)) AS chunk_start FROM spans
+)
+SELECT source, CAST(chunk_start AS TIMESTAMP) AS chunk_start,
+       CAST(least(chunk_start + INTERVAL 1 DAY, end_at) AS TIMESTAMP) AS chunk_end
+FROM chunks WHERE chunk_start < end_at
+"""
+
+
+REFRESH_RANGES_SQL = _ranges_sql()
