@@ -251,11 +251,46 @@ def _reset_sql() -> str:
 WITH {ledger_cte()},
 m AS (SELECT max(year_month) AS ym FROM ledger)
 SELECT 'alert_log' AS "table", year_month, plate, limit_bucket, threshold_pct
-FROM alert_log, m WHERE year_month <> m.ym
+FROM alert_log WHERE year_month <> (SELECT ym FROM m)
 UNION ALL
 SELECT 'alert_state', year_month, plate, limit_bucket, CAST(NULL AS INTEGER)
-FROM alert_state, m WHERE year_month <> m.ym
+FROM alert_state WHERE year_month <> (SELECT ym FROM m)
 """
 
 
 RESET_MONTH_ALERTS_SQL = _reset_sql()
+
+
+def _state_sql() -> str:
+    from .sqltext import clean_plate_sql
+    return _candidates_sql() + f""",
+clock AS (SELECT max(created_at) AS as_of FROM fuel_events),
+cur AS (
+  SELECT year_month, plate, limit_bucket, max(threshold_pct) AS cur_max, min(threshold_pct) AS cur_min,
+         any_value(usage_pct) AS usage_pct, any_value(status) AS status
+  FROM candidates GROUP BY year_month, plate, limit_bucket
+),
+months AS (SELECT DISTINCT year_month FROM ledger),
+stored AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, {clean_plate_sql('plate')} AS cplate,
+           row_number() OVER (PARTITION BY year_month, {clean_plate_sql('plate')}, limit_bucket
+                              ORDER BY last_seen_at DESC NULLS LAST) AS rn
+    FROM alert_state) WHERE rn = 1
+)
+SELECT c.year_month, c.plate, c.limit_bucket,
+       CAST(coalesce(p.first_threshold_pct, c.cur_min) AS INTEGER) AS first_threshold_pct,
+       CAST(greatest(coalesce(p.max_threshold_pct, c.cur_max), c.cur_max) AS INTEGER) AS max_threshold_pct,
+       c.usage_pct, c.status, coalesce(p.first_triggered_at, (SELECT as_of FROM clock)) AS first_triggered_at,
+       (SELECT as_of FROM clock) AS last_seen_at
+FROM cur c
+LEFT JOIN (SELECT * FROM stored WHERE year_month IN (SELECT year_month FROM months)) p
+  ON c.year_month = p.year_month AND c.plate = p.cplate AND c.limit_bucket = p.limit_bucket
+UNION ALL
+SELECT year_month, cplate, limit_bucket, first_threshold_pct, max_threshold_pct,
+       CAST(usage_pct AS DECIMAL(12,2)), status, first_triggered_at, last_seen_at
+FROM stored WHERE year_month NOT IN (SELECT year_month FROM months)
+"""
+
+
+REFRESH_ALERT_STATE_SQL = _state_sql()

@@ -172,11 +172,12 @@ WITH {ledger_cte()},
 clock AS (SELECT max(created_at) AS as_of FROM fuel_events),
 src AS (SELECT * FROM (VALUES ('shell_excel'), ('petrol'), ('turpak')) t(source)),
 spans AS (
-  SELECT s.source, c.as_of AS end_at,
+  SELECT s.source, (SELECT as_of FROM clock) AS end_at,
          CASE WHEN EXISTS (SELECT 1 FROM ledger l WHERE l.source = s.source
-                           AND l.year_month = strftime(c.as_of, '%Y-%m'))
-              THEN c.as_of - INTERVAL 2 DAY ELSE date_trunc('month', c.as_of) END AS start_at
-  FROM src s, clock c
+                           AND l.year_month = strftime((SELECT as_of FROM clock), '%Y-%m'))
+              THEN (SELECT as_of FROM clock) - INTERVAL 2 DAY
+              ELSE date_trunc('month', (SELECT as_of FROM clock)) END AS start_at
+  FROM src s
 ),
 chunks AS (
   SELECT source, end_at, unnest(generate_series(start_at, end_at, INTERVAL 1 DAY)) AS chunk_start FROM spans

@@ -179,3 +179,59 @@ def search_limits(register: DataFrame, q: str = "", mode: str = "all") -> DataFr
     if mode and mode != "all":
         out = out.filter(effective == mode)
     return out
+
+
+def _search_sql() -> str:
+    from .sqltext import ledger_cte, summary_cte
+    return f"""
+WITH {ledger_cte()}, {summary_cte()}
+SELECT year_month, plate, status, display_usage_pct FROM summary
+WHERE year_month = (SELECT max(year_month) FROM ledger)
+"""
+
+
+SEARCH_VEHICLES_SQL = _search_sql()
+
+
+def _register_sql() -> str:
+    from .roster import _roster_sql
+    from .sqltext import clean_plate_sql, ledger_cte, summary_cte
+    return f"""
+WITH {ledger_cte()}, {summary_cte()}, {_roster_sql()},
+m AS (SELECT max(year_month) AS ym FROM ledger),
+known AS (
+  SELECT DISTINCT plate FROM ledger
+  UNION
+  SELECT {clean_plate_sql('plate')} FROM vehicle_limits WHERE {clean_plate_sql('plate')} IS NOT NULL
+),
+month AS (SELECT s.* FROM summary s WHERE s.year_month = (SELECT ym FROM m)),
+base AS (
+  SELECT k.plate, l.limit_mode, l.unlimited, l.combined_limit_liters, l.turpak_limit_liters,
+         l.cards_limit_liters, s.total_liters, s.display_usage_pct, s.status, s.last_event_dt
+  FROM known k LEFT JOIN lim l ON k.plate = l.clean LEFT JOIN month s ON k.plate = s.plate
+),
+picks AS (
+  SELECT b.plate, r.user_name,
+         row_number() OVER (
+           PARTITION BY b.plate
+           ORDER BY CASE WHEN b.last_event_dt IS NULL THEN 0 ELSE abs(date_diff('day', CAST(b.last_event_dt AS DATE),
+                    coalesce(r.roster_date, DATE '0001-01-01'))) END,
+                    CASE WHEN b.last_event_dt IS NOT NULL
+                          AND coalesce(r.roster_date, DATE '0001-01-01') > CAST(b.last_event_dt AS DATE)
+                         THEN 1 ELSE 0 END,
+                    coalesce(r.roster_date, DATE '0001-01-01') DESC, r.driver_file_name DESC,
+                    r.driver_sheet_name DESC, r.row_no) AS rn
+  FROM base b LEFT JOIN roster r ON b.plate = r.plate
+)
+SELECT b.plate, coalesce(lower(b.limit_mode), 'combined') AS limit_mode, coalesce(b.unlimited, false) AS unlimited,
+       CAST(coalesce(b.combined_limit_liters, 300) AS DECIMAL(12,2)) AS combined_limit_liters,
+       CAST(coalesce(b.turpak_limit_liters, 300) AS DECIMAL(12,2)) AS turpak_limit_liters,
+       CAST(coalesce(b.cards_limit_liters, 300) AS DECIMAL(12,2)) AS cards_limit_liters,
+       CAST(coalesce(b.total_liters, 0) AS DECIMAL(22,3)) AS total_liters,
+       CAST(coalesce(b.display_usage_pct, 0) AS DECIMAL(12,2)) AS display_usage_pct,
+       coalesce(b.status, 'OK') AS status, p.user_name
+FROM base b JOIN picks p ON b.plate = p.plate AND p.rn = 1
+"""
+
+
+LIMITS_REGISTER_SQL = _register_sql()
