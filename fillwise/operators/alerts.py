@@ -267,7 +267,8 @@ def _state_sql() -> str:
 clock AS (SELECT max(created_at) AS as_of FROM fuel_events),
 cur AS (
   SELECT year_month, plate, limit_bucket, max(threshold_pct) AS cur_max, min(threshold_pct) AS cur_min,
-         any_value(usage_pct) AS usage_pct, any_value(status) AS status
+         any_value(usage_pct) AS usage_pct, any_value(status) AS status,
+         any_value(consumed_liters) AS consumed_liters, any_value(last_event_dt) AS last_event_dt
   FROM candidates GROUP BY year_month, plate, limit_bucket
 ),
 months AS (SELECT DISTINCT year_month FROM ledger),
@@ -282,15 +283,57 @@ SELECT c.year_month, c.plate, c.limit_bucket,
        CAST(coalesce(p.first_threshold_pct, c.cur_min) AS INTEGER) AS first_threshold_pct,
        CAST(greatest(coalesce(p.max_threshold_pct, c.cur_max), c.cur_max) AS INTEGER) AS max_threshold_pct,
        c.usage_pct, c.status, coalesce(p.first_triggered_at, (SELECT as_of FROM clock)) AS first_triggered_at,
-       (SELECT as_of FROM clock) AS last_seen_at
+       (SELECT as_of FROM clock) AS last_seen_at, c.consumed_liters, c.last_event_dt
 FROM cur c
 LEFT JOIN (SELECT * FROM stored WHERE year_month IN (SELECT year_month FROM months)) p
   ON c.year_month = p.year_month AND c.plate = p.cplate AND c.limit_bucket = p.limit_bucket
 UNION ALL
 SELECT year_month, cplate, limit_bucket, first_threshold_pct, max_threshold_pct,
-       CAST(usage_pct AS DECIMAL(12,2)), status, first_triggered_at, last_seen_at
+       CAST(usage_pct AS DECIMAL(12,2)), status, first_triggered_at, last_seen_at,
+       CAST(consumed_liters AS DECIMAL(22,3)), last_event_dt
 FROM stored WHERE year_month NOT IN (SELECT year_month FROM months)
 """
 
 
-REFRESH_ALERT_STATE_SQL = _state_sql()
+REFRESH_ALERT_STATE_SQL = f"""
+SELECT year_month, plate, limit_bucket, first_threshold_pct, max_threshold_pct, usage_pct, status,
+       first_triggered_at, last_seen_at
+FROM ({_state_sql()})
+"""
+
+
+def _active_sql() -> str:
+    from .roster import _roster_sql
+    state = _state_sql().strip()
+    ctes, final = state[len("WITH "):].split("\nSELECT c.year_month", 1)
+    labels = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in BUCKET_LABELS.items())
+    return f"""
+WITH {ctes.rstrip().rstrip(',')}, {_roster_sql()},
+state AS (SELECT c.year_month{final}),
+picks AS (
+  SELECT s.year_month, s.plate, s.limit_bucket, r.user_name,
+         row_number() OVER (
+           PARTITION BY s.year_month, s.plate, s.limit_bucket
+           ORDER BY CASE WHEN s.last_event_dt IS NULL THEN 0 ELSE abs(date_diff('day', CAST(s.last_event_dt AS DATE),
+                    coalesce(r.roster_date, DATE '0001-01-01'))) END,
+                    CASE WHEN s.last_event_dt IS NOT NULL
+                          AND coalesce(r.roster_date, DATE '0001-01-01') > CAST(s.last_event_dt AS DATE)
+                         THEN 1 ELSE 0 END,
+                    coalesce(r.roster_date, DATE '0001-01-01') DESC, r.driver_file_name DESC,
+                    r.driver_sheet_name DESC, r.row_no) AS rn
+  FROM state s LEFT JOIN roster r ON s.plate = r.plate
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year_month ORDER BY max_threshold_pct DESC, usage_pct DESC,
+                                    consumed_liters DESC, plate, limit_bucket) AS INTEGER) AS rank
+  FROM state
+)
+SELECT k.year_month, k.rank, k.plate, k.limit_bucket, CASE k.limit_bucket {labels} END AS bucket_label,
+       k.max_threshold_pct, CAST(k.usage_pct AS DECIMAL(12,2)) AS usage_pct, p.user_name
+FROM ranked k LEFT JOIN picks p
+  ON k.year_month = p.year_month AND k.plate = p.plate AND k.limit_bucket = p.limit_bucket AND p.rn = 1
+WHERE k.rank <= 50
+"""
+
+
+ACTIVE_ALERTS_SQL = _active_sql()

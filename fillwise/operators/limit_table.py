@@ -139,3 +139,60 @@ SELECT change_id, "column", raw, value,
             WHEN value IS NOT NULL THEN 'ok' ELSE 'bad' END AS status
 FROM parsed
 """
+
+
+def _upsert_sql() -> str:
+    from .sqltext import clean_plate_sql
+
+    def num(expr: str) -> str:
+        t = f"replace(regexp_replace(trim({expr}), '[  ]', '', 'g'), ',', '.')"
+        return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST(round(TRY_CAST({t} AS DECIMAL(38,12)), 2) AS DECIMAL(12,2)) END)")
+
+    combined_text = ("CASE WHEN combined_limit_liters IS NULL OR combined_limit_liters = '' "
+                     "THEN monthly_limit_liters ELSE combined_limit_liters END")
+    words = ", ".join(f"'{w}'" for w in TRUE_WORDS)
+    return f"""
+WITH p AS (
+  SELECT {clean_plate_sql('plate')} AS clean, change_id, {num(combined_text)} AS combined,
+         {num('turpak_limit_liters')} AS turpak, {num('cards_limit_liters')} AS cards,
+         CASE WHEN limit_mode IS NULL OR limit_mode = '' THEN NULL ELSE limit_mode END AS mode,
+         CASE WHEN unlimited IS NULL OR unlimited = '' THEN NULL
+              ELSE lower(trim(unlimited)) IN ({words}) END AS unl,
+         group_name, note
+  FROM limit_changes
+),
+f AS (
+  SELECT clean,
+         arg_max(combined, change_id) FILTER (WHERE combined IS NOT NULL) AS p_combined,
+         arg_max(turpak, change_id) FILTER (WHERE turpak IS NOT NULL) AS p_turpak,
+         arg_max(cards, change_id) FILTER (WHERE cards IS NOT NULL) AS p_cards,
+         arg_max(mode, change_id) FILTER (WHERE mode IS NOT NULL) AS p_mode,
+         arg_max(unl, change_id) FILTER (WHERE unl IS NOT NULL) AS p_unl,
+         arg_max(group_name, change_id) AS p_group, arg_max(note, change_id) AS p_note,
+         max_by(change_id, change_id) AS last_id
+  FROM p WHERE clean IS NOT NULL GROUP BY clean
+),
+last_patch AS (
+  SELECT p.clean, p.group_name AS g, p.note AS n FROM p JOIN f ON p.clean = f.clean AND p.change_id = f.last_id
+),
+j AS (SELECT s.*, f.*, lp.g, lp.n FROM vehicle_limits s FULL OUTER JOIN f ON s.plate = f.clean
+      LEFT JOIN last_patch lp ON lp.clean = f.clean)
+SELECT coalesce(plate, clean) AS plate,
+       CASE WHEN clean IS NULL THEN limit_mode
+            ELSE (CASE WHEN lower(trim(coalesce(p_mode, limit_mode, 'combined'))) IN ('combined', 'separate')
+                       THEN lower(trim(coalesce(p_mode, limit_mode, 'combined'))) ELSE 'combined' END) END AS limit_mode,
+       CASE WHEN clean IS NULL THEN unlimited ELSE coalesce(p_unl, unlimited, false) END AS unlimited,
+       CAST(CASE WHEN clean IS NULL THEN monthly_limit_liters ELSE coalesce(p_combined, combined_limit_liters) END
+            AS DECIMAL(12,2)) AS monthly_limit_liters,
+       CAST(CASE WHEN clean IS NULL THEN combined_limit_liters ELSE coalesce(p_combined, combined_limit_liters) END
+            AS DECIMAL(12,2)) AS combined_limit_liters,
+       CAST(coalesce(p_turpak, turpak_limit_liters) AS DECIMAL(12,2)) AS turpak_limit_liters,
+       CAST(coalesce(p_cards, cards_limit_liters) AS DECIMAL(12,2)) AS cards_limit_liters,
+       CASE WHEN clean IS NULL THEN group_name ELSE g END AS group_name,
+       CASE WHEN clean IS NULL THEN note ELSE n END AS note
+FROM j
+"""
+
+
+UPSERT_LIMITS_SQL = _upsert_sql()
