@@ -340,3 +340,60 @@ def write_tank_table(table: DataFrame, path: str) -> None:
     (table.withColumn("event_date", F.to_date("event_datetime"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
+
+
+# -- SQL restatements (DuckDB, tables registered as views under their names) ----
+
+def _unit_directory_sql() -> str:
+    entry = "MAP(VARCHAR, STRUCT(n VARCHAR, v VARCHAR))"
+    blocks = " || ".join(f"coalesce(map_values(TRY_CAST(CAST({b} AS JSON) AS {entry})), [])"
+                         for b in ("pflds", "profile", "flds", "aflds"))
+
+    def meta(expr: str) -> str:
+        t = f"trim(coalesce({expr}, ''))"
+        return f"(CASE WHEN {t} NOT IN ('', '-----') THEN {t} END)"
+
+    def field(name: str) -> str:
+        return meta(f"list_filter(e, lambda x: trim(x.n) = '{name}')[1].v")
+
+    nm = meta("nm")
+    nm_plate = (f"nullif(trim(CASE WHEN contains({nm}, '_') THEN split_part({nm}, '_', 1) "
+                f"ELSE regexp_extract({nm}, '^(\\S+)', 1) END), '')")
+    return f"""
+WITH u AS (SELECT unit_id, nm, {blocks} AS e FROM units),
+f AS (
+  SELECT unit_id, coalesce({field('registration_plate')}, {nm_plate}, {nm}) AS plate,
+         {field('brand')} AS firm, {field('vehicle_type')} AS department
+  FROM u
+)
+SELECT plate, unit_id, firm, department FROM f WHERE plate IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY plate ORDER BY unit_id DESC) = 1
+"""
+
+
+UNIT_DIRECTORY_SQL = _unit_directory_sql()
+
+EXPAND_REPORT_ROWS_SQL = """
+WITH parents AS (
+  SELECT report_id, table_index, row_no AS p_row, cells AS p_cells,
+         json_extract_string(cells[2], '$') AS parent_date
+  FROM report_rows WHERE parent_row_no IS NULL
+),
+children AS (SELECT report_id, table_index, parent_row_no AS p_row, row_no, cells FROM report_rows
+             WHERE parent_row_no IS NOT NULL),
+flat AS (
+  SELECT c.report_id, c.table_index, c.p_row, c.row_no, p.parent_date, c.cells
+  FROM children c JOIN parents p USING (report_id, table_index, p_row)
+  UNION ALL
+  SELECT p.report_id, p.table_index, p.p_row, p.p_row, p.parent_date, p.p_cells FROM parents p
+  WHERE NOT EXISTS (SELECT 1 FROM children c WHERE c.report_id = p.report_id
+                    AND c.table_index = p.table_index AND c.p_row = p.p_row)
+)
+SELECT f.report_id, f.table_index,
+       CAST(row_number() OVER (PARTITION BY f.report_id, f.table_index ORDER BY f.p_row, f.row_no) AS INTEGER)
+         AS position,
+       CAST(f.row_no AS INTEGER) AS row_no, f.parent_date,
+       CASE WHEN t.header IS NULL THEN f.cells
+            ELSE list_transform(range(1, greatest(len(t.header), 1) + 1), lambda i: f.cells[i]) END AS cells
+FROM flat f LEFT JOIN report_tables t USING (report_id, table_index)
+"""
