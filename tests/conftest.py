@@ -40,8 +40,7 @@ def sf_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    path = os.path.join(data_root(), "..", "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
         pytest.skip("odd tables are not available")
     return path
