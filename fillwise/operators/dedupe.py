@@ -79,3 +79,18 @@ UNION ALL
 SELECT event_key, id, source, plate, event_dt, liters, station_name FROM ledger
 WHERE source NOT LIKE '%shell%' OR source IS NULL
 """
+
+
+def _fingerprint_sql() -> str:
+    def t(c: str) -> str:
+        return f"coalesce(nullif(trim(regexp_replace({c}, '\\s+', ' ', 'g')), ''), '')"
+    fp = ", ".join(["plate", "date_trunc('second', event_dt)", "round(liters, 3)", "round(amount_try, 2)"]
+                   + [t(c) for c in ("fuel_type_norm", "station_code", "station_name", "card_no", "receipt_no")])
+    return f"""
+WITH {_ledger()}
+SELECT event_key, id, plate, event_dt, liters FROM ledger WHERE source = 'shell_excel'
+QUALIFY row_number() OVER (PARTITION BY {fp} ORDER BY id) = 1
+"""
+
+
+DEDUPE_FINGERPRINT_SQL = _fingerprint_sql()
