@@ -337,3 +337,19 @@ WHERE k.rank <= 50
 
 
 ACTIVE_ALERTS_SQL = _active_sql()
+
+
+def _outbox_sql() -> str:
+    return _candidates_sql() + """
+SELECT c.year_month, c.plate, c.limit_bucket, c.threshold_pct, c.usage_pct, c.remaining_liters, c.status,
+       (SELECT max(created_at) FROM fuel_events) AS sent_at,
+       printf('Fuel limit alert: %s, %s, %s bucket reached %d%% (usage %s%%, remaining %s L, status %s)',
+              c.plate, c.year_month, c.limit_bucket, c.threshold_pct, CAST(c.usage_pct AS VARCHAR),
+              CAST(c.remaining_liters AS VARCHAR), c.status) AS message
+FROM candidates c ANTI JOIN logged l
+  ON c.year_month = l.year_month AND c.plate = l.plate AND c.limit_bucket = l.limit_bucket
+ AND c.threshold_pct = l.threshold_pct
+"""
+
+
+ALERT_OUTBOX_SQL = _outbox_sql()
