@@ -185,3 +185,26 @@ def test_natural_key_prefers_filled_station(spark):
     ])
     kept = sorted(r.event_key for r in D.dedupe_natural_key(L.ingest_ledger(evs)).collect())
     assert kept == ["petrol:1", "petrol:2", "upload-x"]
+
+
+def test_union_feeds_keeps_every_valid_row(spark, sf_dir):
+    from fillwise.plans import jobs
+    from fillwise.sources import petrol as P
+    from fillwise.sources import turpak as T
+    from fillwise.tables import read_table
+    union = jobs.union_feeds(spark, sf_dir)
+    petrol = P.conform_transactions(P.flatten_payload(read_table(spark, sf_dir, "petrol_responses")))
+    pump = T.conform_operational(read_table(spark, sf_dir, "turpak_sales"))
+    shell = L.mark_landed(read_table(spark, sf_dir, "fuel_events").filter("source = 'shell_excel'"))
+    parts = [df.filter("reject_reason is null").count() for df in (petrol, pump, shell)]
+    assert union.count() == sum(parts)
+    assert {r.source for r in union.select("source").distinct().collect()} == {"petrol", "turpak", "shell_excel"}
+
+
+def test_ingest_audit_adds_up(spark, sf_dir):
+    from fillwise.plans import jobs
+    audit = jobs.ingest_audit(spark, sf_dir).agg(
+        F.sum("landed").alias("landed"), F.sum("rejected").alias("rejected"),
+        F.sum("duplicate").alias("duplicate"), F.sum("inserted").alias("inserted")).first()
+    assert audit.landed == audit.rejected + audit.duplicate + audit.inserted
+    assert audit.inserted == jobs.ingest_ledger(spark, sf_dir).count()
