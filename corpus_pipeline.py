@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """One document of each group of near duplicates; rows without an id all stay."""
     groups = near_duplicates.similar_groups(docs)
     kept = stage(groups.where(F.col("doc_id") == F.col("group_id")).select("doc_id").distinct(), "kept-documents")
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return (docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
             .unionByName(docs.where(F.col("doc_id").isNull())))
 
 

@@ -5,8 +5,8 @@ is one window).  A window can only occur where all of its ``SHINGLE``-word shing
 occur, so it is enough to look where its rarest one does: documents give the
 positions of benchmark shingles, these are counted, and each window joins them on
 its rarest shingle only.  The shingle's offset says where the window would begin;
-positions that leave no room for it are dropped, and the rest are compared word by
-word.
+positions that leave no room for it are dropped, and for the rest every shingle of the
+window has to stand at its own offset.  64-bit hashes stand for shingles.
 
 Words are the runs of ASCII letters and digits and of non-ASCII characters, with A-Z
 in lower case.  Null and empty texts have no words.  Equal texts are examined once.
@@ -49,19 +49,19 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
                   item_id: str = "item_id", window: int = WINDOW, shingle: int = SHINGLE) -> DataFrame:
     """``documents`` with ``n_words``, ``n_hit`` (words inside occurring windows) and
     ``hit_items`` (ids of items with occurring windows, sorted as strings)."""
-    windows = stage(benchmark_windows(benchmark, item_text, item_id, window), "windows")
+    windows = stage(benchmark_windows(benchmark, item_text, item_id, window)
+                    .withColumn("window_id", F.monotonically_increasing_id()), "windows")
     wide = F.least(F.size("window"), F.lit(shingle))
-    shingles = stage(windows.select("window", F.size("window").alias("length"), wide.alias("wide"), F.explode(
+    shingles = stage(windows.select("window_id", F.size("window").alias("length"), wide.alias("wide"), F.explode(
         runs(F.col("window"), wide, lambda at, run: F.struct(at.alias("offset"), F.xxhash64(run).alias("shingle")))).alias("s"))
-        .select("window", "length", "wide", "s.*"), "window-shingles")
+        .select("window_id", "length", "wide", "s.*"), "window-shingles")
 
     # Where documents hold any benchmark shingle; only items of few words make shorter shingles.
-    widths = [r[0] for r in shingles.select("wide").distinct().collect()]
+    position = "array<struct<at:int,shingle:bigint>>"
     texts = documents.select(text_key(F.col(text)).alias("key"), words(F.col(text)).alias("words"))
-    at_words = [runs(F.col("words"), F.lit(n), lambda at, run: F.struct(at.alias("at"), F.xxhash64(run).alias("shingle")))
-                for n in widths]
-    every = F.concat(*[F.coalesce(a, F.array().cast("array<struct<at:int,shingle:bigint>>")) for a in at_words]) \
-        if widths else F.array().cast("array<struct<at:int,shingle:bigint>>")
+    every = F.concat(F.array().cast(position), *[
+        F.coalesce(runs(F.col("words"), F.lit(r["wide"]), lambda at, run: F.struct(at.alias("at"), F.xxhash64(run).alias("shingle"))),
+                   F.array().cast(position)) for r in shingles.select("wide").distinct().collect()])
     found = (texts.select("key", F.size("words").alias("n_words"), F.explode(every).alias("s"))
              .select("key", "n_words", "s.at", "s.shingle"))
     found = stage(found.join(stage(shingles.select("shingle").distinct(), "shingles"), "shingle", "left_semi").distinct(),
@@ -69,31 +69,31 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
 
     counts = found.groupBy("shingle").agg(F.count("*").alias("n"))
     rarity = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")
-    prefix = (shingles.join(counts, "shingle", "left").groupBy("window", "length").agg(F.min(rarity).alias("rarest"))
-              .where(F.col("rarest.n") > 0).select("window", "length", "rarest.shingle", "rarest.offset"))
+    prefix = (shingles.join(counts, "shingle", "left").groupBy("window_id", "length")
+              .agg(F.min(rarity).alias("rarest"), F.count("*").alias("parts"))
+              .where(F.col("rarest.n") > 0).select("window_id", "length", "parts", "rarest.shingle", "rarest.offset"))
     begin = F.col("at") - F.col("offset")
     possible = (found.join(prefix, "shingle").where((begin >= 0) & (begin + F.col("length") <= F.col("n_words")))
-                .join(windows, "window")
-                .groupBy("key").agg(F.sort_array(F.collect_set(F.struct(begin.alias("begin"), "window", "items"))).alias("possible")))
-    possible = stage(possible, "possible-windows")
-
-    # Compare the words; only texts with a possible window are read for it.
-    held = (documents.select(text_key(F.col(text)).alias("key"), F.col(text).alias("content"))
-            .join(possible.select("key"), "key", "left_semi").groupBy("key").agg(F.first("content").alias("content"))
-            .withColumn("words", words(F.col("content"))).join(possible, "key"))
-    real = F.filter("possible", lambda p: F.slice(F.col("words"), p["begin"] + 1, F.size(p["window"])) == p["window"])
-
-    def cover(state, p):
-        end = p["begin"] + F.size(p["window"])
-        return F.struct((state["n"] + F.greatest(end - F.greatest(state["end"], p["begin"]), F.lit(0))).alias("n"),
+                .select("key", begin.alias("begin"), "window_id", "length", "parts"))
+
+    # A window occurs where each of its shingles stands at its own offset.
+    aligned = (possible.join(shingles.select("window_id", "offset", "shingle"), "window_id")
+               .withColumn("at", F.col("begin") + F.col("offset"))
+               .join(found.select("key", "at", "shingle"), ["key", "at", "shingle"])
+               .groupBy("key", "begin", "window_id", "length", "parts").agg(F.count("*").alias("n")).where("n = parts"))
+    real = (aligned.join(windows.select("window_id", "items"), "window_id").groupBy("key")
+            .agg(F.sort_array(F.collect_set(F.struct("begin", "length"))).alias("ranges"), F.collect_set("items").alias("items")))
+
+    def cover(state, r):
+        end = r["begin"] + r["length"]
+        return F.struct((state["n"] + F.greatest(end - F.greatest(state["end"], r["begin"]), F.lit(0))).alias("n"),
                         F.greatest(state["end"], end).alias("end"))
 
-    hits = (held.select("key", F.size("words").alias("n_words"), real.alias("real")).where(F.size("real") > 0)
-            .select(F.col("key").alias("__key"),
-                    F.aggregate("real", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), cover, lambda s: s["n"]).alias("__hit"),
-                    F.array_sort(F.array_distinct(F.flatten(F.transform("real", lambda p: p["items"])))).alias("__items")))
+    hits = real.select(F.col("key").alias("__key"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("__items"), F.aggregate(
+        "ranges", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), cover, lambda s: s["n"]).alias("__hit"))
+    # Hits grow with the corpus, so they are merged and not broadcast at any size.
     return (documents.withColumn("n_words", F.size(words(F.col(text))).cast("long")).withColumn("__key", text_key(F.col(text)))
-            .join(stage(hits, "passages"), "__key", "left")
+            .join(stage(hits, "passages").hint("merge"), "__key", "left")
             .withColumn("n_hit", F.coalesce("__hit", F.lit(0)).cast("long"))
             .withColumn("hit_items", F.coalesce("__items", F.array().cast("array<string>")))
             .drop("__key", "__hit", "__items"))

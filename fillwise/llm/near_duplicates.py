@@ -108,11 +108,9 @@ def sketch_texts(documents: DataFrame, key: str, text: str, band_count: int, ban
 
 def similar(pairs: DataFrame, shingle_sets: DataFrame, threshold: float) -> DataFrame:
     """Those ``pairs`` (``a, b``) whose shingle sets have a Jaccard similarity of ``threshold``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = shingle_sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
     sides = pairs
     for side in ("a", "b"):
-        sides = sides.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}")), side)
+        sides = sides.join(shingle_sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     sizes = F.size("of_a"), F.size("of_b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (sides.where(F.least(*sizes) >= threshold * F.greatest(*sizes))
@@ -129,12 +127,16 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     sketched = stage(sketch_texts(documents, key, text, band_count, band_registers), "sketches")
     nodes = stage(sketched.where(F.col("words").isNotNull()).groupBy("words").agg(F.min("key").alias("node"))
                   .where(F.col("node").isNotNull()), "distinct-texts")
-    # One row of each distinct text: the one whose key names it.
-    own = sketched.withColumnRenamed("key", "node").join(nodes, ["node", "words"], "left_semi")
-
+    # One row of each distinct text: the one whose key names it.  These tables grow with
+    # the corpus, so they are merged and not broadcast at any size.
+    own = (sketched.select(F.col("key").alias("node"), "words", "bands")
+           .join(nodes.hint("merge"), ["node", "words"], "left_semi"))
     members = own.select("node", F.explode("bands").alias("bucket")).distinct()
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    crowded = stage(members.join(sizes, "bucket"), "buckets")
+    crowded = stage(members.join(sizes.hint("merge"), "bucket"), "buckets")
+    candidates = crowded.select("node").distinct().join(nodes.hint("merge"), "node")
+    sets = stage(sketched.select(F.col("key").alias("node"), "words", "shingles").join(candidates.hint("merge"), ["node", "words"], "left_semi")
+                 .groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
     # The first hub of a bucket is the text that shares most bands with most others.
     degree = crowded.groupBy("node").agg(F.sum("size").alias("degree"))
     crowded = stage(crowded.join(degree, "node").select("bucket", "node", "degree"), "ranked-buckets")
@@ -156,7 +158,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stage(pairs, "candidates")
-        found = stage(similar(pairs, own.select("node", "shingles"), threshold), "links")
+        found = stage(similar(pairs, sets, threshold), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
