@@ -9,6 +9,7 @@ joins, grouping and ranking around it stay in Spark.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -17,87 +18,74 @@ from pyspark.sql import types as T
 
 DISPLAY_KEYS = ("t", "text", "name", "n", "v", "y")
 TIME_KEYS = ("t", "text", "name", "n")
-# Keys the fuel-station search looks at first; it then walks all other values.
-PLACE_KEYS = ("t", "text", "name", "n", "v")
 
-_MISSING = object()
+_JSON = json.JSONDecoder()
 
 
-def _load(text):
-    if text is None:
-        return _MISSING
+def _is_json(source: str) -> bool:
     try:
-        return json.loads(text)
-    except (TypeError, ValueError):
-        return text
-
-
-def _json_text(value) -> str:
-    return json.dumps(value, ensure_ascii=False)
-
-
-def decode_value(value, keys=DISPLAY_KEYS):
-    """Display text of a decoded JSON value (None for JSON null)."""
-    if value is None:
+        json.loads(source)
+    except ValueError:
+        return False
+    return True
+
+
+def members(source: str) -> Iterator[tuple[str | None, str]]:
+    """The values inside a JSON object or list, each as its own source text, so
+    numbers and nested objects keep their spelling.  List items have no key."""
+    keyed = source[0] == "{"
+    at, key = 1, None
+    while True:
+        while source[at] in " \t\r\n,:":
+            at += 1
+        if source[at] in "]}":
+            return
+        value, end = _JSON.raw_decode(source, at)
+        if keyed and key is None:
+            key = value
+        else:
+            yield key, source[at:end]
+            key = None
+        at = end
+
+
+def _shown(source: str, keys: tuple[str, ...]) -> str | None:
+    if source == "null":
         return None
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, str):
-        return value
-    if isinstance(value, (int, float)):
-        return _json_text(value)
-    if isinstance(value, dict):
-        for key in keys:
-            if key in value and value[key] is not None and value[key] != "":
-                return decode_value(value[key], keys)
-        return _json_text(value)
-    if isinstance(value, list):
-        parts = [decode_value(item, keys) for item in value]
-        return " | ".join(p for p in parts if p is not None)
-    return str(value)
-
-
-def decode_text(text, keys=DISPLAY_KEYS):
+    if source[0] == '"':
+        return json.loads(source)
+    if source[0] == "[":
+        shown = (_shown(item, keys) for _, item in members(source))
+        return " | ".join(text for text in shown if text is not None)
+    if source[0] == "{":
+        filled = {key: value for key, value in members(source) if value not in ("null", '""')}
+        chosen = next((filled[key] for key in keys if key in filled), None)
+        return source if chosen is None else _shown(chosen, keys)
+    return source
+
+
+def decode_text(text: str | None, keys: tuple[str, ...] = DISPLAY_KEYS) -> str | None:
     """Decode one raw cell; text that is not JSON is kept as it is."""
-    value = _load(text)
-    if value is _MISSING:
-        return None
-    if isinstance(value, dict):
-        for key in keys:
-            if key in value and value[key] is not None and value[key] != "":
-                return decode_value(value[key], keys)
+    if text is None or not _is_json(text):
         return text
-    return decode_value(value, keys)
-
+    return _shown(text.strip(), keys)
 
-def compare_text(value) -> str:
-    """Comparison form: trimmed, fully case-folded, ``ё`` read as ``е``."""
-    return str(value if value is not None else "").strip().casefold().replace("ё", "е")
 
+def texts_inside(text: str | None) -> Iterator[str]:
+    """Every string and number inside a cell, at any depth."""
+    todo = [] if text is None else [text.strip() if _is_json(text) else json.dumps(text)]
+    while todo:
+        source = todo.pop()
+        if source[0] in "[{":
+            todo.extend(value for _, value in members(source))
+        elif source != "null":
+            yield json.loads(source) if source[0] == '"' else source
 
-def place_matches(text, zone: str) -> bool:
-    """True when any text inside the cell, at any depth, names the zone."""
-    target = compare_text(zone)
-    if not target:
-        return False
-    value = _load(text)
-    if value is _MISSING:
-        return False
 
-    def walk(v) -> bool:
-        if v is None:
-            return False
-        if isinstance(v, dict):
-            for key in PLACE_KEYS:
-                if key in v and v[key] not in (None, "") and walk(v[key]):
-                    return True
-            return any(walk(x) for x in v.values())
-        if isinstance(v, list):
-            return any(walk(x) for x in v)
-        form = compare_text(v)
-        return bool(form) and (form == target or target in form)
-
-    return walk(value)
+def place_matches(text: str | None, zone: str) -> bool:
+    """Whether any text inside the cell names the zone, ignoring case and ``ё``."""
+    wanted, *found = (t.casefold().replace("ё", "е").strip() for t in (zone, *texts_inside(text)))
+    return wanted != "" and any(wanted in t for t in found)
 
 
 def _map_arrays(series: pd.Series, fn) -> pd.Series:

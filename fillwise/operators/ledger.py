@@ -72,23 +72,14 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> D
             .filter("_rn = 1").drop("_rn"))
 
 
-# Batches with at most this many distinct keys are broadcast against the stored ledger.
-KEY_BROADCAST_LIMIT = 2_000_000
-
-
 def unseen_keys(batch: DataFrame, stored: DataFrame, key: str = "event_key") -> DataFrame:
     """Rows of ``batch`` whose key is not in ``stored`` (any month).
 
-    A load or micro-batch is small next to the stored ledger.  When its
-    distinct keys are within ``KEY_BROADCAST_LIMIT`` they are broadcast and the
-    stored key column is only scanned - never shuffled - to find which of them
-    already exist; larger batches fall back to a shuffled anti join.
+    The stored keys are first cut down to those of the batch, so what the batch is
+    compared with is no larger than the batch itself.
     """
-    batch_keys = batch.select(key).distinct()
-    if batch_keys.count() <= KEY_BROADCAST_LIMIT:
-        known = stored.select(key).join(F.broadcast(batch_keys), key, "left_semi").distinct()
-        return batch.join(F.broadcast(known), key, "left_anti")
-    return batch.join(stored.select(key), key, "left_anti")
+    known = stored.select(key).join(batch.select(key), key, "left_semi")
+    return batch.join(known, key, "left_anti")
 
 
 def ingest_ledger(events: DataFrame) -> DataFrame:

@@ -15,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Slices above this count are joined back with a shuffle instead of a broadcast.
-SLICE_BROADCAST_LIMIT = 200_000
-
 
 def _order_expr(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -44,10 +41,6 @@ def sequence_within(df: DataFrame, group_cols: list[str], order: list[Column],
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     slices = slices.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)],
                            F.col("_slice").alias("_s"), "_offset", "_first")
-    # The slice table has one row per group and partition it touches; it is
-    # broadcast only when its measured size is small.
-    if slices.count() <= SLICE_BROADCAST_LIMIT:
-        slices = F.broadcast(slices)
     cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_cols)]
     joined = tagged.join(slices, cond + [F.col("_slice") == F.col("_s")], "inner")
     return joined.select(

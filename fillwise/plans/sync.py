@@ -9,6 +9,7 @@ new tables or by replacing only the months they touch.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,11 @@ def append_new_events(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
     return L.unseen_keys(first, ledger)
 
 
-def _ledger_rows(df: DataFrame, as_of: dt.datetime, id_base: int) -> DataFrame:
-    """Conformed feed rows shaped as ledger rows with arrival ids."""
-    cols = {c: F.col(c) if c in df.columns else F.lit(None) for c in L.LEDGER_COLUMNS}
-    out = df.select(*[cols[c].alias(c) for c in L.LEDGER_COLUMNS if c not in ("id", "created_at")])
-    return out.withColumns({
+def _ledger_rows(feeds: list[DataFrame], as_of: dt.datetime, id_base: int) -> DataFrame:
+    """The rows of all feeds shaped as ledger rows, numbered together in arrival order."""
+    kept = [c for c in L.LEDGER_COLUMNS if c not in ("id", "created_at")]
+    shaped = [df.select(*[(F.col(c) if c in df.columns else F.lit(None)).alias(c) for c in kept]) for df in feeds]
+    return reduce(DataFrame.unionByName, shaped).withColumns({
         "id": F.lit(id_base) + F.monotonically_increasing_id(),
         "created_at": F.lit(as_of).cast("timestamp_ntz"),
     })
@@ -83,7 +84,7 @@ def sync_run(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, as
     max_id = tables["fuel_events"].agg(F.max("id")).first()[0] or 0
     petrol = AR.load_petrol_responses(tables["petrol_responses"])
     pump = AR.conform_turpak_sales(tables["turpak_sales"])
-    incoming = _ledger_rows(petrol, as_of, max_id + 1).unionByName(_ledger_rows(pump, as_of, max_id + 1))
+    incoming = _ledger_rows([petrol, pump], as_of, max_id + 1).checkpoint(eager=True)
     new_rows = append_new_events(ledger, incoming).checkpoint(eager=True)
     ledger = ledger.unionByName(new_rows.select(*L.LEDGER_COLUMNS)).checkpoint(eager=True)
     ledger.write.mode("errorifexists").partitionBy("year_month").parquet(f"{out_dir}/ledger")

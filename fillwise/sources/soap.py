@@ -3,7 +3,7 @@
 Rows are the elements ``SALESTRANSACTIONINFO``, ``SALESTRANSACTIONINFO_WITH_RID``
 or ``SHELL2CUSTRESPONSEOFONLINETRN`` in any namespace and any letter case; a
 body with a ``Fault`` is rejected; when a body has no rows but carries escaped
-XML inside a ``...Result`` node, that XML is unescaped and read again.  All
+XML inside ``...Result`` nodes, that XML is unescaped and read again.  All
 matching is regex extraction on the JVM, one body per row.
 """
 
@@ -36,7 +36,7 @@ def read_soap_rows(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     faults and bodies without rows come out with a ``reject_reason``."""
     b = F.col(body_col)
     direct = _rows(b)
-    inner = unescape_xml(F.regexp_extract(b, _RESULT, 2))
+    inner = unescape_xml(F.array_join(F.regexp_extract_all(b, F.lit(_RESULT), 2), " "))
     rows = F.when(F.size(direct) > 0, direct).otherwise(_rows(inner))
     df = bodies.withColumns({
         "_fault": b.rlike(_FAULT),

@@ -19,7 +19,6 @@ accept.  Progress lives in the checkpoint folder of each query.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +28,6 @@ from ..operators import alerts as A
 from ..operators import ledger as L
 from ..operators import usage as U
 
-LEDGER_KEY_COLUMNS = ["event_key", "id", "year_month"]
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,9 +35,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
+    """The stored table, which may not hold any file yet, with the columns of ``like``."""
     if _exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(like.schema).parquet(path)
     return None
 
 
@@ -70,33 +68,32 @@ class LedgerSink:
         self.source_label = source_label
 
     # -- ledger ---------------------------------------------------------------
-    def _merge_ledger(self, spark: SparkSession, batch: DataFrame) -> list[str]:
+    def _merge_ledger(self, spark: SparkSession, batch: DataFrame, epoch_id: int) -> list[str]:
+        """Store the batch and return the months of its valid rows.
+
+        A replayed batch inserts nothing, but its months count as touched again: the
+        stop may have come before their summary and alerts were written.
+        """
         marked = L.mark_landed(batch)
         rejects = marked.filter(F.col("reject_reason").isNotNull())
         rejects.select(*[c for c in L.LEDGER_COLUMNS if c != "plate"],
                        F.col("raw_plate").alias("plate"), "reject_reason") \
-            .write.mode("append").parquet(self.quarantine_path)
+            .write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={epoch_id}")
         valid = marked.filter(F.col("reject_reason").isNull())
         first = L.first_per_key(valid, "event_key", [F.col("id").asc()]).select(*L.LEDGER_COLUMNS)
         first = first.checkpoint(eager=True)
-        stored = _read_or_none(spark, self.ledger_path)
+        stored = _read_or_none(spark, self.ledger_path, first)
         if stored is None:
             new_rows, replaced = first, None
         else:
-            # Only stored keys that the batch carries are read back: batch keys
-            # within the broadcast bound are broadcast, so the stored key
-            # column is scanned, not shuffled.
-            batch_keys = first.select("event_key")
-            if batch_keys.count() <= L.KEY_BROADCAST_LIMIT:
-                batch_keys = F.broadcast(batch_keys)
             keys = stored.select("event_key", F.col("id").alias("_old_id"),
                                  F.col("year_month").alias("_old_month")) \
-                .join(batch_keys, "event_key", "left_semi")
+                .join(first.select("event_key"), "event_key", "left_semi")
             j = first.join(keys, "event_key", "left")
             new_rows = j.filter(F.col("_old_id").isNull()).select(*L.LEDGER_COLUMNS)
             replaced = j.filter(F.col("id") < F.col("_old_id")).checkpoint(eager=True)
         new_rows = new_rows.checkpoint(eager=True)
-        months = {r[0] for r in new_rows.select("year_month").distinct().collect()}
+        months = {r[0] for r in first.select("year_month").distinct().collect()}
         new_rows.write.mode("append").partitionBy("year_month").parquet(self.ledger_path)
         if replaced is not None and not replaced.isEmpty():
             months |= self._replace_rows(spark, replaced)
@@ -139,7 +136,7 @@ class LedgerSink:
         stamp = self.as_of or dt.datetime.now()
         candidates = A.alert_candidates(summary)
         known = self.initial_log.select(*A.ALERT_KEY)
-        appended = _read_or_none(spark, self.alert_log_path)
+        appended = _read_or_none(spark, self.alert_log_path, candidates.select(*A.ALERT_KEY))
         if appended is not None:
             known = known.unionByName(appended.select(*A.ALERT_KEY))
         outbox = A.alert_outbox(A.unsent_alerts(candidates, known), stamp).checkpoint(eager=True)
@@ -152,7 +149,7 @@ class LedgerSink:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        months = self._merge_ledger(spark, batch)
+        months = self._merge_ledger(spark, batch, epoch_id)
         if not months or self.summary_path is None:
             return
         summary = self._touched_summary(spark, months).checkpoint(eager=True)
@@ -175,7 +172,3 @@ def start_ledger_stream(spark: SparkSession, landing_dir: str, schema, sink: Led
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def local_dir(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else os.path.abspath(path)

@@ -110,7 +110,8 @@ def test_cell_decoding():
     assert decode_text('{"v": 1730318640}') == "1730318640"
     assert decode_text('{"v": 1730318640}', ("t", "text", "name", "n")) == '{"v": 1730318640}'
     assert decode_text('["a", {"t": "b"}]') == "a | b"
-    assert decode_text("45.20") == "45.2"
+    assert decode_text("45.20") == "45.20"
+    assert decode_text('[1.50, {"x": 2.0, "t": ""}, null]') == '1.50 | {"x": 2.0, "t": ""}'
     assert decode_text("not json") == "not json"
 
 

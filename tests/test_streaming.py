@@ -68,3 +68,18 @@ def test_batch_loader_replay_inserts_nothing(spark, tmp_path):
     assert (first["inserted"], again["inserted"], again["duplicate"]) == (2, 0, 2)
     assert spark.read.parquet(f"{root}/ledger").count() == 2
     assert spark.read.parquet(f"{root}/ledger").filter(F.col("year_month") == "2024-05").count() == 2
+
+
+def test_stream_sink_finishes_what_a_stop_left_out(spark, tmp_path):
+    """The first batch holds only a reject; the second is stopped after the ledger was written."""
+    root, t = str(tmp_path), dt.datetime(2024, 3, 5, 10)
+    sink = LedgerSink(f"{root}/ledger", f"{root}/quarantine", f"{root}/runs", as_of=t)
+    rejects = spark.createDataFrame([_row(1, "k0", None, "40", t, t)], SCHEMA)
+    for epoch in (0, 0):
+        sink(rejects, epoch)
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+    batch = spark.createDataFrame([_row(2, "k1", "01ZZ1", "40", t, t)], SCHEMA)
+    assert sink._merge_ledger(spark, batch, 1) == ["2024-03"]
+    # After the restart the month still counts as touched, and nothing is stored twice.
+    assert sink._merge_ledger(spark, batch, 1) == ["2024-03"]
+    assert spark.read.parquet(f"{root}/ledger").count() == 1
