@@ -91,9 +91,9 @@ class Mixture:
         self.spark, self.text = documents.sparkSession, text
         self.block_words, self.shard_blocks = block_words, shard_blocks
         lanes = math.ceil(documents.count() / LANE_DOCUMENTS) or 1
-        self._order = F.xxhash64(F.col(key), F.col(text))
         sized = (documents.withColumn("__size", F.size(words(F.col(text))).cast("long"))
-                 .withColumn("__lane", F.pmod(self._order, F.lit(lanes))))
+                 .withColumn("__order", F.xxhash64(F.col(key), F.col(text)))
+                 .withColumn("__lane", F.pmod("__order", F.lit(lanes))))
         totals = stage(sized.groupBy(F.col(source).alias("source"), F.col("__lane").alias("lane"))
                        .agg(F.sum("__size").alias("lane_words")), "mixture-lanes")
         lane_blocks = F.ceil(F.col("lane_words") / block_words)
@@ -145,7 +145,7 @@ class Mixture:
     def placed(self, with_text: bool = True) -> DataFrame:
         """The documents with ``__source_no`` and ``__pieces``: which of their words
         stand in which block, as ``array<struct<block,at,words[,text]>>``."""
-        lane = Window.partitionBy("__source_no", "__lane").orderBy(self._order, "__size")
+        lane = Window.partitionBy("__source_no", "__lane").orderBy("__order", "__size")
         first = F.coalesce(F.sum("__size").over(lane.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         wide = F.lit(self.block_words).cast("long")
 
