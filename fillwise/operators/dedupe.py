@@ -34,6 +34,16 @@ def dedupe_natural_key(ledger: DataFrame) -> DataFrame:
     return kept.unionByName(others)
 
 
+def pump_card_overlap(fills: DataFrame) -> DataFrame:
+    """Fills and litres per vehicle and day from pump and cards, where there are both."""
+    pump, card = F.col("source") == "turpak", F.col("source").isin("shell_excel", "petrol")
+    parts = [c for name, kind in (("pump", pump), ("card", card)) for c in (
+        F.count_if(kind).alias(f"{name}_fills"),
+        F.sum(F.when(kind, F.col("liters"))).cast("decimal(22,3)").alias(f"{name}_liters"))]
+    return (fills.groupBy("plate", F.to_date("event_dt").alias("day")).agg(*parts)
+            .where((F.col("pump_fills") > 0) & (F.col("card_fills") > 0)))
+
+
 def _fp_text(c: str) -> Column:
     return F.coalesce(collapse_ws(F.col(c)), F.lit(""))
 

@@ -113,6 +113,16 @@ def driver_attribution(summary: DataFrame, roster: DataFrame) -> DataFrame:
         "driver_file_name", "driver_sheet_name", "vehicle_model", "grade")
 
 
+def roster_gaps(totals: DataFrame, roster: DataFrame, max_gap_days: int) -> DataFrame:
+    """Vehicle-months whose nearest dated roster lies more than ``max_gap_days`` from
+    the day of the last fill.  Vehicles in no dated roster give no row."""
+    last = totals.select("year_month", "plate", F.to_date("last_event_dt").alias("last_fill_date"))
+    nearest = nearest_roster(last, roster.where(F.col("roster_date").isNotNull()), ["year_month"], "last_fill_date")
+    gap = F.abs(F.datediff("last_fill_date", "roster_date"))
+    return (last.join(nearest, ["year_month", "plate"]).withColumn("gap_days", gap).where(F.col("gap_days") > max_gap_days)
+            .select("year_month", "plate", "last_fill_date", "roster_date", "gap_days", "user_name", "driver_file_name"))
+
+
 def write_roster(roster: DataFrame, path: str) -> None:
     """The roster as a dated dimension table (a new table per build)."""
     roster.write.mode("errorifexists").parquet(path)

@@ -437,6 +437,21 @@ def refresh_ranges(spark: SparkSession, folder: str, as_of: dt.datetime | None =
     return M.refresh_ranges(_ledger(spark, folder), as_of or latest_landing(spark, folder))
 
 
+def refresh_ranges_at(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2024, 7, 15, 12)) -> DataFrame:
+    """The chunks that a sync at ``as_of`` re-reads, for planning past or future syncs."""
+    return refresh_ranges(spark, folder, as_of)
+
+
+def pump_card_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle-days with both a yard-pump and a card fill, a common sign of double fuelling."""
+    return D.pump_card_overlap(D.dedupe_natural_key(_ledger(spark, folder)))
+
+
+def vehicle_roster_gaps(spark: SparkSession, folder: str, max_gap_days: int = 30) -> DataFrame:
+    """Vehicle-months whose driver comes from a stale roster."""
+    return R.roster_gaps(monthly_vehicle_totals(spark, folder), _roster(spark, folder), max_gap_days)
+
+
 def source_health(spark: SparkSession, folder: str) -> DataFrame:
     """Latest load per expected source, from the landing history."""
     return M.source_health(M.runs_from_landings(read_table(spark, folder, "fuel_events")))
