@@ -62,7 +62,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     every = F.concat(F.array().cast(position), *[
         F.coalesce(runs(F.col("words"), F.lit(r["wide"]), lambda at, run: F.struct(at.alias("at"), F.xxhash64(run).alias("shingle"))),
                    F.array().cast(position)) for r in shingles.select("wide").distinct().collect()])
-    found = (texts.select("key", F.size("words").alias("n_words"), F.explode(every).alias("s"))
+    # An outer explode: for an inner one the optimizer adds a filter that builds all shingles twice.
+    found = (texts.select("key", F.size("words").alias("n_words"), F.explode_outer(every).alias("s"))
              .select("key", "n_words", "s.at", "s.shingle"))
     found = stage(found.join(stage(shingles.select("shingle").distinct(), "shingles"), "shingle", "left_semi").distinct(),
                   "shingle-positions")

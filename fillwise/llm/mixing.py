@@ -162,11 +162,15 @@ class Mixture:
         if with_text:
             kept = kept.withColumn("__words", words(F.col(self.text)))
         touched = F.sequence(F.floor(F.col("__first") / wide), F.floor((F.col("__first") + F.col("__size") - 1) / wide))
-        return kept.withColumn("__pieces", F.when(F.col("__size") > 0, F.transform(touched, piece)))
+        # Naming the words twice keeps the optimizer from splitting the text anew for each piece.
+        filled = F.size("__words") > 0 if with_text else F.col("__size") > 0
+        return kept.withColumn("__pieces", F.when(filled, F.transform(touched, piece)))
 
     def blocks(self) -> DataFrame:
         """``source_no, block, text``: the packed text of every block."""
-        pieces = self.placed().select(F.col("__source_no").alias("source_no"), F.explode("__pieces").alias("piece"))
+        # An outer explode: for an inner one the optimizer adds a filter that builds all pieces twice.
+        pieces = (self.placed().select(F.col("__source_no").alias("source_no"), F.explode_outer("__pieces").alias("piece"))
+                  .where(F.col("piece").isNotNull()))
         parts = F.array_sort(F.collect_list(F.struct("piece.at", "piece.text")))
         return (pieces.groupBy("source_no", F.col("piece.block").alias("block"))
                 .agg(F.array_join(F.transform(parts, lambda p: p["text"]), " ").alias("text")))
