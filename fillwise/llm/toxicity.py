@@ -24,12 +24,12 @@ from fillwise.llm.common import share
 
 SAMPLE_TEXTS = 6000
 SAMPLE_CHARS = 12_000_000
-WINDOW_WORDS = 10
-GRAMS = (3, 4, 5)
+WINDOW_WORDS = 6
+GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 18
 WIDTH = 8
 #: Gradient steps, each on one text; small samples are gone through more often.
-STEPS = 60_000
+STEPS = 150_000
 RATE = 0.1
 #: Characters that are hashed at once.
 BLOCK_CHARS = 1_000_000
