@@ -29,11 +29,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates; rows without an id all stay."""
-    groups = near_duplicates.similar_groups(docs)
-    kept = stage(groups.where(F.col("doc_id") == F.col("group_id")).select("doc_id").distinct(), "kept-documents")
-    return (docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where(F.col("doc_id").isNull())))
+    """One document of each group of near duplicates, whether its id is missing or repeated."""
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.similar_groups(keyed, "__row")
+    kept = stage(groups.where(F.col("__row") == F.col("group_id")).select("__row").distinct(), "kept-documents")
+    return (keyed.join(kept.hint("merge"), "__row", "left_semi").dropDuplicates(["__row", "doc_id"])
+            .select(*docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
