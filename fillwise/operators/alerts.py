@@ -235,7 +235,8 @@ logged AS (
 )"""
 
 
-ALERT_CANDIDATES_SQL = _candidates_sql() + "\nSELECT * FROM candidates"
+ALERT_CANDIDATES_CTES = _candidates_sql()
+ALERT_CANDIDATES_SQL = ALERT_CANDIDATES_CTES + "\nSELECT * FROM candidates"
 
 UNSENT_ALERTS_SQL = _candidates_sql() + """
 SELECT c.year_month, c.plate, c.limit_bucket, c.threshold_pct, c.usage_pct, c.status

@@ -297,12 +297,14 @@ def risk_zone_counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy("event_date", "risk_zone").agg(F.count(F.lit(1)).alias("readings"))
 
 
+def rank_readings(readings: DataFrame) -> DataFrame:
+    """``readings`` with ``rank``: numbered per report from the emptiest tank, unknown last."""
+    return sequence_within(readings, ["report_id"], [F.col("fuel_level_before_filling_pct").asc_nulls_last(),
+                                                     F.col("row_number").asc()], "rank")
+
+
 def tank_ranking(readings: DataFrame) -> DataFrame:
-    """Readings numbered per report from the emptiest tank, unknown last."""
-    ranked = sequence_within(readings, ["report_id"],
-                             [F.col("fuel_level_before_filling_pct").asc_nulls_last(),
-                              F.col("row_number").asc()], "rank")
-    return ranked.select("report_id", "rank", "row_number", "gos_number", "fuel_level_before_filling_pct")
+    return rank_readings(readings).select("report_id", "rank", "row_number", "gos_number", "fuel_level_before_filling_pct")
 
 
 def upsert_tank_readings(readings: DataFrame, as_of: dt.datetime,
@@ -318,10 +320,42 @@ def upsert_tank_readings(readings: DataFrame, as_of: dt.datetime,
     return best.select("event_datetime", "gos_number", "b.*")
 
 
-def export_tank_report(ranked: DataFrame, csv_path: str, json_path: str) -> None:
-    """Ranked readings as a ``;``-separated CSV with a header, and as JSON lines."""
-    ranked.write.mode("errorifexists").option("sep", ";").option("header", True).csv(csv_path)
-    ranked.write.mode("errorifexists").json(json_path)
+# The user report's headings and the columns below them.
+REPORT_HEADINGS = {
+    "№": "rank", "Госномер": "gos_number", "Тип техники": "vehicle_type", "Фирма": "firm", "Дирекция": "department",
+    "Место заправки": "filling_source", "Дата": "event_date", "Время заправки": "event_time", "Дата и время": "event_datetime",
+    "Начальный уровень топлива в баке при въезде на АЗС %": "fuel_level_before_filling_pct", "Зона риска": "risk_zone",
+    "Источник": "source_label",
+}
+SOURCE_LABEL = "Wialon group report / "
+
+
+def tank_report(readings: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each report's readings as the user report lists them, emptiest tank first."""
+    names = (tables.groupBy("report_id", F.col("table_index").alias("source_table_index"))
+             .agg(F.min("table_name").alias("table_name")))
+    return (rank_readings(readings).join(names, ["report_id", "source_table_index"], "left")
+            .withColumn("source_label", F.concat(F.lit(SOURCE_LABEL), F.coalesce("table_name", F.lit(""))))
+            .select("report_id", *REPORT_HEADINGS.values()))
+
+
+def export_tank_report(report: DataFrame, csv_path: str, json_path: str) -> None:
+    """One ``;``-separated CSV with headings and one JSON-lines file per report, in rank order."""
+    files = report.repartition("report_id").sortWithinPartitions("report_id", "rank")
+    (files.select("report_id", *[F.col(c).alias(heading) for heading, c in REPORT_HEADINGS.items()])
+     .write.mode("errorifexists").partitionBy("report_id")
+     .options(sep=";", header=True, encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+     .csv(csv_path))
+    files.write.mode("errorifexists").partitionBy("report_id").json(json_path)
+
+
+def tank_level_trend(table: DataFrame) -> DataFrame:
+    """Per vehicle and day the lowest level before filling, and its change since the last such day."""
+    days = (table.where(F.col("fuel_level_before_filling_pct").isNotNull())
+            .groupBy("gos_number", F.to_date("event_datetime").alias("event_date"))
+            .agg(F.count("*").alias("readings"), F.min("fuel_level_before_filling_pct").alias("lowest_pct")))
+    last = F.lag("lowest_pct").over(Window.partitionBy("gos_number").orderBy("event_date"))
+    return days.withColumn("change_pct", (F.col("lowest_pct") - last).cast("decimal(7,2)"))
 
 
 def zone_counts_text(counts: DataFrame) -> DataFrame:

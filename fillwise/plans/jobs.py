@@ -17,6 +17,7 @@ from ..operators import alerts as A
 from ..operators import archive as AR
 from ..operators import comments as C
 from ..operators import dedupe as D
+from ..operators import fills as FL
 from ..operators import maintenance as M
 from ..operators import views as V
 from ..operators import ledger as L
@@ -285,11 +286,30 @@ def tank_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_tank_readings(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The tank table after loading every report in order."""
     readings = _readings(spark, folder)
-    table = TK.upsert_tank_readings(readings, as_of or dt.datetime(1970, 1, 1))
+    table = TK.upsert_tank_readings(readings, as_of or latest_landing(spark, folder))
     return table.select("event_datetime", "gos_number", "report_id", "row_number",
                         "fuel_level_before_filling_pct", "risk_zone")
 
 
+def export_tank_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 12-column user report, also written as CSV and JSON for each telematics report
+    to a fresh folder under the session's checkpoint folder."""
+    report = TK.tank_report(_readings(spark, folder), read_table(spark, folder, "report_tables")).checkpoint()
+    out = scratch_path(spark, "tank_report")
+    TK.export_tank_report(report, f"{out}/csv", f"{out}/json")
+    return report
+
+
+def tank_level_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles that run their tanks dry: the lowest level of each day and its change."""
+    return TK.tank_level_trend(upsert_tank_readings(spark, folder))
+
+
+def tank_fill_match(spark: SparkSession, folder: str, max_minutes: int = 60) -> DataFrame:
+    """Tank fillings seen by telematics, with the sale that a provider reported for them."""
+    return FL.match_tank_fills(upsert_tank_readings(spark, folder), D.dedupe_natural_key(_ledger(spark, folder)), max_minutes)
+
+
 # -- pump archive and feeds ---------------------------------------------------
 
 def _archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,6 +467,28 @@ def pump_card_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return D.pump_card_overlap(D.dedupe_natural_key(_ledger(spark, folder)))
 
 
+def provider_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Fills that a provider corrected after the ledger had stored them."""
+    return FL.provider_corrections(read_table(spark, folder, "fuel_events"))
+
+
+def odometer_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    """Litres per 100 km between successive odometer readings."""
+    return FL.odometer_consumption(D.dedupe_natural_key(_ledger(spark, folder)))
+
+
+def threshold_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """The fill with which each vehicle reached each alert threshold."""
+    return FL.threshold_crossings(L.scoped_events(_ledger(spark, folder)), _candidates(spark, folder))
+
+
+def directorate_fuel_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's fuel charged to directorates by the roster nearest to every fill."""
+    roster = _roster(spark, folder)
+    return FL.directorate_costs(D.dedupe_natural_key(_ledger(spark, folder)),
+                                lambda days: R.nearest_roster(days.withColumn("ref_dt", F.col("day")), roster, ["day"]))
+
+
 def vehicle_roster_gaps(spark: SparkSession, folder: str, max_gap_days: int = 30) -> DataFrame:
     """Vehicle-months whose driver comes from a stale roster."""
     return R.roster_gaps(monthly_vehicle_totals(spark, folder), _roster(spark, folder), max_gap_days)
