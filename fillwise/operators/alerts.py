@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.plates import clean_plate
@@ -160,14 +160,20 @@ def refresh_alert_state(candidates: DataFrame, alert_state: DataFrame, ledger_mo
     return merged.unionByName(untouched)
 
 
-def write_alert_state(state: DataFrame, path: str) -> None:
-    """Replace the months present in ``state`` in the state table at ``path``.
+def write_alert_state(state: DataFrame, months: DataFrame, path: str) -> None:
+    """Replace ``months`` in the state table at ``path`` by their rows in ``state``.
 
-    Dynamic partition overwrite rewrites only the touched months; months
-    without rows are left alone.
+    Overwriting cannot empty a partition, so a month whose alerts have all closed gets
+    one row without a plate; ``read_alert_state`` leaves such rows out.
     """
-    (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year_month").parquet(path))
+    closed = months.select("year_month").distinct().join(state.select("year_month"), "year_month", "left_anti")
+    (state.unionByName(closed, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(path))
+
+
+def read_alert_state(spark: SparkSession, path: str) -> DataFrame:
+    """The open alerts stored at ``path``."""
+    return spark.read.parquet(path).where(F.col("plate").isNotNull())
 
 
 def active_alerts(state: DataFrame, drivers: DataFrame | None = None, n: int = 50) -> DataFrame:

@@ -8,7 +8,9 @@ valid key - the one that landed first - and every other job reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.plates import clean_plate
@@ -232,36 +234,38 @@ FROM a FULL OUTER JOIN b ON a.plate = b.plate
 
 # -- loading into a stored ledger ------------------------------------------------
 
-def _existing(spark, path: str) -> DataFrame | None:
+def read_ledger(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
+    """The ledger stored at ``path`` with the column types of ``like``, also while it holds
+    no rows; None before the first load."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
-        return spark.read.parquet(path)
+        return spark.read.schema(like.select(*LEDGER_COLUMNS).schema).parquet(path)
     return None
 
 
 def load_events(landed: DataFrame, ledger_path: str, quarantine_path: str, runs_path: str,
-                as_of, source: str = "load") -> dict[str, int]:
-    """Append one load to the stored ledger.
-
-    Valid rows whose key the ledger has never seen (in any month) are appended
-    partitioned by ``year_month``; invalid rows go to the quarantine table with
-    their reason; one import-run record is appended.  Replaying the same or an
-    overlapping load inserts nothing, and a load interrupted before its commit
-    can simply be run again.
+                as_of: dt.datetime, source: str = "load") -> dict[str, int]:
+    """Append one load, named by ``source`` and ``as_of``, to the stored ledger.
+
+    Valid rows whose key the ledger has never seen (in any month) are appended,
+    partitioned by ``year_month``.  Invalid rows go to the load's own part of the
+    quarantine with their reason, and one import-run record is appended.  Repeating a
+    load, also one that was interrupted, inserts only what is missing and replaces its
+    part of the quarantine.
     """
     spark = landed.sparkSession
     marked = mark_landed(landed).checkpoint(eager=True)
-    valid = marked.filter(F.col("reject_reason").isNull())
-    first = first_per_key(valid, "event_key", [F.col("id").asc()]).select(*LEDGER_COLUMNS)
-    stored = _existing(spark, ledger_path)
-    first = first.checkpoint(eager=True)
-    new_rows = first if stored is None else unseen_keys(first, stored)
+    new_rows = first_per_key(marked.filter(F.col("reject_reason").isNull()), "event_key", [F.col("id").asc()]).select(*LEDGER_COLUMNS)
+    stored = read_ledger(spark, ledger_path, marked)
+    if stored is not None:
+        new_rows = unseen_keys(new_rows.checkpoint(eager=True), stored)
     new_rows = new_rows.checkpoint(eager=True)
     new_rows.write.mode("append").partitionBy("year_month").parquet(ledger_path)
     rejected = marked.filter(F.col("reject_reason").isNotNull())
-    rejected.select(*[c for c in LEDGER_COLUMNS if c != "plate"], F.col("raw_plate").alias("plate"),
-                    "reject_reason").write.mode("append").parquet(quarantine_path)
-    counts = {"landed": marked.count(), "rejected": rejected.count(), "inserted": new_rows.count()}
+    (rejected.select(*[c for c in LEDGER_COLUMNS if c != "plate"], F.col("raw_plate").alias("plate"), "reject_reason")
+     .write.mode("overwrite").parquet(f"{quarantine_path}/load={source}-{as_of:%Y%m%dT%H%M%S%f}"))
+    landed_rows, rejects = marked.agg(F.count("*"), F.count("reject_reason")).first()
+    counts = {"landed": landed_rows, "rejected": rejects, "inserted": new_rows.count()}
     counts["duplicate"] = counts["landed"] - counts["rejected"] - counts["inserted"]
     spark.createDataFrame(
         [(source, as_of, as_of, "ok" if counts["inserted"] else "warning", counts["inserted"],

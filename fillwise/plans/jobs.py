@@ -47,8 +47,14 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
 # -- ledger -----------------------------------------------------------------
 
 def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The fuel ledger: one valid row per event key, the first that landed."""
-    return _ledger(spark, folder).select(
+    """Load the landed rows and return the stored fuel ledger: one valid row per event key.
+
+    The ledger, the quarantine and the import record are written to a fresh folder under
+    the session's checkpoint folder.
+    """
+    landed, out = read_table(spark, folder, "fuel_events"), scratch_path(spark, "load")
+    L.load_events(landed, f"{out}/ledger", f"{out}/quarantine", f"{out}/runs", latest_landing(spark, folder), "fuel_events")
+    return L.read_ledger(spark, f"{out}/ledger", landed).select(
         "id", "event_key", "source", "event_dt", "year_month", "plate", "liters",
         "amount_try", "group_name", "station_name", "fuel_type_raw", "created_at")
 

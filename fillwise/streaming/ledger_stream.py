@@ -142,10 +142,10 @@ class LedgerSink:
         outbox = A.alert_outbox(A.unsent_alerts(candidates, known), stamp).checkpoint(eager=True)
         A.append_to_alert_log(outbox, self.alert_log_path)
         if self.state_path:
-            stored = spark.read.parquet(self.state_path).filter(F.col("year_month").isin(months))
+            stored = A.read_alert_state(spark, self.state_path).filter(F.col("year_month").isin(months))
             month_df = spark.createDataFrame([(m,) for m in months], "year_month string")
             state = A.refresh_alert_state(candidates, stored, month_df, stamp).checkpoint(eager=True)
-            A.write_alert_state(state, self.state_path)
+            A.write_alert_state(state, month_df, self.state_path)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession

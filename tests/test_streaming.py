@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from fillwise.operators import alerts as A
 from fillwise.operators import ledger as L
 from fillwise.streaming.ledger_stream import LedgerSink, start_ledger_stream
 
@@ -62,10 +63,12 @@ def test_stream_equals_batch_and_survives_restart(spark, tmp_path):
 def test_batch_loader_replay_inserts_nothing(spark, tmp_path):
     root = str(tmp_path)
     t = dt.datetime(2024, 5, 1, 8)
-    rows = spark.createDataFrame([_row(1, "a", "01ZZ1", "5", t, t), _row(2, "b", "01ZZ1", "6", t, t)], SCHEMA)
+    rows = spark.createDataFrame([_row(1, "a", "01ZZ1", "5", t, t), _row(2, "b", "01ZZ1", "6", t, t),
+                                  _row(3, "c", None, "6", t, t)], SCHEMA)
     first = L.load_events(rows, f"{root}/ledger", f"{root}/q", f"{root}/runs", t)
     again = L.load_events(rows, f"{root}/ledger", f"{root}/q", f"{root}/runs", t)
     assert (first["inserted"], again["inserted"], again["duplicate"]) == (2, 0, 2)
+    assert spark.read.parquet(f"{root}/q").count() == 1
     assert spark.read.parquet(f"{root}/ledger").count() == 2
     assert spark.read.parquet(f"{root}/ledger").filter(F.col("year_month") == "2024-05").count() == 2
 
@@ -83,3 +86,21 @@ def test_stream_sink_finishes_what_a_stop_left_out(spark, tmp_path):
     # After the restart the month still counts as touched, and nothing is stored twice.
     assert sink._merge_ledger(spark, batch, 1) == ["2024-03"]
     assert spark.read.parquet(f"{root}/ledger").count() == 1
+
+
+def test_load_of_rejects_only_then_valid_rows(spark, tmp_path):
+    root, t = str(tmp_path), dt.datetime(2024, 5, 1, 8)
+    for when, plate in ((t, None), (t + dt.timedelta(days=1), "01ZZ1")):
+        rows = spark.createDataFrame([_row(1, "a", plate, "5", t, t)], SCHEMA)
+        counts = L.load_events(rows, f"{root}/ledger", f"{root}/q", f"{root}/runs", when)
+    assert counts["inserted"] == 1 and spark.read.parquet(f"{root}/q").count() == 1
+
+
+def test_month_whose_alerts_all_close_is_emptied(spark, tmp_path):
+    path = f"{tmp_path}/state"
+    rows = spark.createDataFrame([("2024-03", "A", 80), ("2024-04", "B", 90)], "year_month string, plate string, max_threshold_pct int")
+    A.write_alert_state(rows, rows, path)
+    A.write_alert_state(rows.where("false"), rows.where("plate = 'A'"), path)
+    assert [r.plate for r in A.read_alert_state(spark, path).collect()] == ["B"]
+    A.write_alert_state(rows.where("plate = 'A'"), rows.where("plate = 'A'"), path)
+    assert A.read_alert_state(spark, path).count() == 2
