@@ -13,6 +13,10 @@ similarity of their shingle sets has to reach ``threshold``.  Links give groups;
 buckets that still hold several groups choose another hub, until a round finds no
 further link.  The work thus follows the size of a bucket, not its square.
 
+Hubs join large groups cheaply but leave pairs untested.  The texts of buckets that still
+hold several groups are therefore searched once more, exactly: similar texts of different
+groups have to share one of their rarest shingles (see ``possible_pairs``).
+
 Equal texts (by words, ignoring case and punctuation) are one node from the start.
 Texts of fewer than five words have one shingle, the whole text; texts without words,
 null ones too, are groups of their own.
@@ -20,13 +24,14 @@ null ones too, are groups of their own.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillwise.llm.common import stage
@@ -37,6 +42,8 @@ THRESHOLD = 0.8
 BANDS = 24
 BAND_REGISTERS = 4
 WORD = re.compile(r"\w+")
+#: Ratio of the largest to the smallest shingle set that are searched as one size.
+SIZE_STEP = 1.02
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,6 +124,43 @@ def similar(pairs: DataFrame, shingle_sets: DataFrame, threshold: float) -> Data
             .where(shared >= threshold * (sizes[0] + sizes[1] - shared)).select("a", "b"))
 
 
+def possible_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` of different groups in ``texts`` (``node, group, shingles``) that can
+    be similar; no similar pair is missing.
+
+    Sets of n and m shingles reach the threshold t with t / (1 + t) * (n + m) shared ones.
+    With all shingles in one order, the first shared one then comes early in both sets.
+    Shingles of a single group come first, as they join nothing, then rare ones.  How
+    early depends on both sizes, so each text is sent once to every size it can match.
+    """
+    each = texts.select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = (each.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
+              .where("low < high").select("shingle", "texts"))
+    ordered = (each.join(common, "shingle").groupBy("node", "group", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+               .where(F.size("shared") >= threshold * F.col("n")))
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9).cast("int")
+
+    n = F.col("n")
+    least = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("other") - 1e-6), threshold * n)
+    needed = F.ceil(threshold / (1 + threshold) * (n + least) - 1e-6)
+    early = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
+    sent = stage(ordered.withColumn("own", size_class(n))
+                 .withColumn("other", F.explode(F.sequence(size_class(threshold * n), size_class(n / threshold))))
+                 .select("node", "group", "own", "other", F.explode(F.slice("shared", 1, early)["shingle"]).alias("shingle")), "rare-shingles")
+    # Pairs are made from the texts outside the largest group of a shingle, so that the
+    # members of a large group do not meet each other.
+    key = [F.least("own", "other").alias("lower"), F.greatest("own", "other").alias("upper"), "shingle"]
+    largest = (sent.groupBy(*key, "group").agg(F.count("*").alias("size")).groupBy("lower", "upper", "shingle")
+               .agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    few = (sent.select("*", *key[:2]).join(largest, ["lower", "upper", "shingle"]).where("group <> largest")
+           .select(F.col("node").alias("one"), F.col("group").alias("one_group"), F.col("own").alias("other"), F.col("other").alias("own"), "shingle"))
+    return (few.join(sent, ["own", "other", "shingle"]).where("group <> one_group")
+            .select(F.greatest("node", "one").alias("a"), F.least("node", "one").alias("b")).distinct())
+
+
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD,
                    band_count: int = BANDS, band_registers: int = BAND_REGISTERS) -> DataFrame:
     """``key, group_id`` for every document; a group is named by its smallest key.
@@ -141,11 +185,14 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     degree = crowded.groupBy("node").agg(F.sum("size").alias("degree"))
     crowded = stage(crowded.join(degree, "node").select("bucket", "node", "degree"), "ranked-buckets")
 
+    def grouped(table: DataFrame) -> DataFrame:
+        if groups is None:
+            return table.withColumn("group", F.col("node"))
+        return table.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+
     groups, links, tested, turn = None, None, None, 0
     while True:
-        now = crowded.withColumn("group", F.col("node"))
-        if groups is not None:
-            now = crowded.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+        now = grouped(crowded)
         # Later hubs: any member, and a member of any group, so that small groups get their turn.
         ranks = [F.struct("degree", "node")] if not turn else [
             F.struct(F.xxhash64("node", F.lit(turn)), "node"), F.struct(F.xxhash64("group", F.lit(turn)), "node")]
@@ -159,12 +206,22 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stage(pairs, "candidates")
         found = stage(similar(pairs, sets, threshold), "links")
+        tested = pairs if tested is None else tested.unionByName(pairs)
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        tested = pairs if tested is None else tested.unionByName(pairs)
         groups, turn = connected_components(links), turn + 1
 
+    # Both texts of a bucket of two have met.
+    now = grouped(crowded)
+    mixed = (now.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
+             .where("low < high and size > 2").select("bucket"))
+    left = stage(now.join(mixed, "bucket", "left_semi").select("node", "group").distinct(), "unsettled-texts")
+    pairs = possible_pairs(left.join(sets, "node"), threshold).join(tested, ["a", "b"], "left_anti")
+    found = stage(similar(stage(pairs, "candidates"), sets, threshold), "links")
+    if not found.isEmpty():
+        groups = connected_components(found if links is None else links.unionByName(found))
+
     named = sketched.select("key", "words").join(nodes, "words", "left")
     if groups is not None:
         named = named.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))

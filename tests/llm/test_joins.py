@@ -138,6 +138,29 @@ def test_near_duplicates_in_a_large_group_without_its_origin(spark):
     assert N.similar_groups(df.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_of_one_form(spark):
+    """All texts share most of their wording; only two of each kind are near copies."""
+    form = " ".join(f"w{i}" for i in range(300))
+    docs = [(i, " ".join([form, *(f"k{i // 2}x{j}" for j in range(16)), *(f"t{i}x{j}" for j in range(34 + i % 3))])) for i in range(600)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r[0]: r[1] for r in N.similar_groups(df).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_possible_pairs_miss_no_similar_pair(spark, threshold):
+    rng = random.Random(3)
+    sets = {}
+    for i in range(150):
+        base = set(sets[rng.randrange(i)]) if i % 5 else set(rng.sample(range(400), rng.randint(1, 60)))
+        sets[i] = sorted(base - set(rng.sample(range(400), 30)) | set(rng.sample(range(400), rng.randint(1, 6))))
+    df = spark.createDataFrame([(i, i % 40, s) for i, s in sets.items()], "node long, group long, shingles array<int>")
+    want = {(a, b) for a in sets for b in range(a) if a % 40 != b % 40
+            and len({*sets[a]} & {*sets[b]}) >= threshold * len({*sets[a]} | {*sets[b]})}
+    got = {tuple(r) for r in N.possible_pairs(df, threshold).collect()}
+    assert want and want <= got and len(got) < 150 * 149 / 2
+
+
 def test_repeated_rows_and_null_keys(spark):
     df = spark.createDataFrame([(3, "a b c d e f"), (3, "a b c d e f"), (2, "A b c d e f"), (None, "a b c d e f"), (None, "z")],
                                "doc_id long, text string")
