@@ -9,7 +9,7 @@ Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 comments are left out, by tag, role, class and id.  Null and empty pages give empty
 text; pages without a host in their URL vote alone.  Broken markup is read as browsers
 do: open paragraphs end at the next block, stray end tags are ignored, and so is a tag
-that the page's end cuts off.  Elements nested deeper than ``MAX_DEPTH`` are flattened.
+that the page's end cuts off.  Elements can be nested to any depth.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?tru
 TAG_START = re.compile(r"</?[A-Za-z]")
 DIGITS = re.compile(r"[0-9]+")
 
-MAX_DEPTH = 200
+#: Paths of more characters are replaced by a digest, so that deep pages take linear time.
+LONGEST_PATH = 2000
 
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
@@ -97,13 +99,16 @@ def _left_out(name: str, names: dict[str, str], attributes: str) -> bool:
     return not LEFT_OUT_WORDS.isdisjoint(words) or bool(HIDDEN.search(attributes))
 
 
-def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """The text blocks of a page in order: containers around it, text, characters in links.
+def read_blocks(html: str) -> tuple[list[tuple[int, str]], list[tuple[int, str, int]]]:
+    """The containers of a page and its text blocks, both in order.
 
-    The containers are generalised paths, outermost first.
+    A container has the number of the one around it and its generalised path; number 0
+    is the page itself.  A block has its container's number, text and characters in links.
     """
-    blocks: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, str, tuple[str, ...], bool]] = [("", "", (), False)]  # name, path, containers, left out
+    containers = [(0, "")]
+    blocks: list[tuple[int, str, int]] = []
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # name, container, left out
+    places: dict[str, list[int]] = {}  # where on the stack the elements of a name are
     parts: list[str] = []
     linked = 0
 
@@ -111,28 +116,30 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
-                blocks.append((stack[-1][2], text, linked))
+                blocks.append((stack[-1][1], text, linked))
             parts.clear()
         linked = 0
 
     def close(names: set[str], within: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in names:
-                del stack[depth:]
-                return
-            if stack[depth][0] in within:
-                return
+        last = max([places[n][-1] for n in names if places.get(n)], default=0)
+        if last and (last == len(stack) - 1 or not any(places[n][-1] > last for n in within if places.get(n))):
+            while len(stack) > last:
+                places[stack.pop()[0]].pop()
+
+    def push(name: str, container: int, out: bool) -> None:
+        places.setdefault(name, []).append(len(stack))
+        stack.append((name, container, out))
 
     for kind, name, attributes in _tokens(html):
         if kind == "text":
-            if not stack[-1][3]:
+            if not stack[-1][2]:
                 parts.append(name)
                 if any(s[0] == "a" for s in stack[-4:]):
                     linked += len(name.strip())
             continue
         if name in BLOCKS or name == "br":
             if name == "br":
-                if not stack[-1][3]:
+                if not stack[-1][2]:
                     parts.append(" ")
                 continue
             flush()
@@ -143,21 +150,22 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             close({"p"}, CONTAINERS | LEFT_OUT_TAGS)
             if name in ENDS:
                 close(ENDS[name], CONTAINERS - {"td"} | {"ul", "ol", "table", "dl"})
-        if len(stack) > MAX_DEPTH or name in VOID or attributes.endswith("/") and name not in BLOCKS:
+        if name in VOID or attributes.endswith("/") and name not in BLOCKS:
             continue
-        _, path, around, out = stack[-1]
+        _, container, out = stack[-1]
         if out or name in LEFT_OUT_TAGS:
-            stack.append((name, path, around, True))
+            push(name, container, True)
             continue
         names = {k.lower(): v.strip("\"'").lower() for k, v in NAMES.findall(attributes)} if attributes else {}
         out = _left_out(name, names, attributes) if attributes else False
         if name in CONTAINERS:
             label = ".".join([name, *sorted(set(DIGITS.sub("", names.get("class", "")).split()))])
-            path = f"{path}>{label}"
-            around = (*around, path)
-        stack.append((name, path, around, out))
+            path = f"{containers[container][1]}>{label}"
+            containers.append((container, path if len(path) <= LONGEST_PATH else xxhash.xxh3_128_hexdigest(path)))
+            container = len(containers) - 1
+        push(name, container, out)
     flush()
-    return blocks
+    return containers, blocks
 
 
 def container_scores(html: str | None) -> list[tuple[str, float]]:
@@ -167,22 +175,32 @@ def container_scores(html: str | None) -> list[tuple[str, float]]:
     long blocks more than short ones, and half as much for the container around.
     """
     scores: dict[str, float] = {}
-    for around, text, linked in read_blocks(html or ""):
+    containers, blocks = read_blocks(html or "")
+    for container, text, linked in blocks:
         weight = max(len(text) - 2 * linked, 0) * (1.0 if len(text) >= 80 else 0.3)
-        for path, part in zip(reversed(around[-2:]), (1.0, 0.5)):
-            scores[path] = scores.get(path, 0.0) + part * weight
+        for part in (1.0, 0.5):
+            if container:
+                container, path = containers[container]
+                scores[path] = scores.get(path, 0.0) + part * weight
     total = sum(scores.values())
     return [(path, score / total) for path, score in scores.items()] if total else []
 
 
 def extract(html: str | None, winner: str | None) -> str:
     """The text of the containers with the path ``winner``, or else of the best one."""
-    blocks = read_blocks(html or "")
-    chosen = [text for around, text, _ in blocks if winner in around]
+    containers, blocks = read_blocks(html or "")
+
+    def texts_in(wanted: str | None) -> list[str]:
+        inside = [False]
+        for around, path in containers[1:]:
+            inside.append(inside[around] or path == wanted)
+        return [text for container, text, _ in blocks if inside[container]]
+
+    chosen = texts_in(winner)
     if not chosen:
         scores = container_scores(html)
         best = max(scores, key=lambda s: s[1])[0] if scores else None
-        chosen = [text for around, text, _ in blocks if best is None or best in around]
+        chosen = [text for _, text, _ in blocks] if best is None else texts_in(best)
     return " ".join(chosen)
 
 

@@ -34,8 +34,18 @@ def test_pages_of_a_host_agree(spark):
     assert M.main_text(df.limit(0)).count() == 0
 
 
+def test_deep_nesting_keeps_the_text_after_and_inside_it():
+    deep, end = "<div>" * 300, "</div>" * 300
+    html = page(f'<div class="content"><p>{LONG}</p>{deep}<nav>Menu</nav><div class="ad">Buy</div>in{end}<p>{LONG}</p></div><div><p>Other</p></div>')
+    assert M.extract(html, None) == f"{LONG}in {LONG}".strip()
+    assert M.extract(html, ">body>div.content") == f"{LONG}in {LONG}".strip()
+    html = page(f'{deep}<div class="links">Other</div><div class="content"><p>{LONG * 2}</p></div>{end}')
+    assert M.extract(html, None) == (LONG * 2).strip()
+
+
 def test_broken_markup_takes_linear_time():
     begin = time.monotonic()
-    for html in ("<" * 100_000, "<a '" * 30_000, "<!--" * 50_000, "<div>" * 20_000 + "x", "<script>" * 50_000, "</p>" * 50_000, "<p>x" * 30_000):
+    for html in ("<" * 100_000, "<a '" * 30_000, "<!--" * 50_000, "<div>" * 20_000 + "x", "<script>" * 50_000, "</p>" * 50_000, "<p>x" * 30_000,
+                 "<div>" * 50_000 + "</section>" * 50_000, "<p><button>" + "<ul>" * 50_000, "<div>x" * 50_000, "<b>" * 50_000 + "</i>" * 50_000):
         M.extract(html, None)
     assert time.monotonic() - begin < 30
