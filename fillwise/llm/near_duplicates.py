@@ -166,21 +166,21 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """``key, group_id`` for every document; a group is named by its smallest key.
 
     ``key`` has to be an integer.  Rows that share a key and differ in text can come
-    with different groups.  A row without a key is in the group of its copies, if any.
+    with different groups.  Rows without a key are compared like all others; a group
+    has no name if none of its rows has a key.
     """
-    sketched = stage(sketch_texts(documents, key, text, band_count, band_registers), "sketches")
-    nodes = stage(sketched.where(F.col("words").isNotNull()).groupBy("words").agg(F.min("key").alias("node"))
-                  .where(F.col("node").isNotNull()), "distinct-texts")
-    # One row of each distinct text: the one whose key names it.  These tables grow with
-    # the corpus, so they are merged and not broadcast at any size.
-    own = (sketched.select(F.col("key").alias("node"), "words", "bands")
-           .join(nodes.hint("merge"), ["node", "words"], "left_semi"))
+    sketched = stage(sketch_texts(documents, key, text, band_count, band_registers)
+                     .withColumn("node", F.monotonically_increasing_id()), "sketches")
+    # A distinct text is one node, its first row, whatever keys its rows have.
+    nodes = stage(sketched.where(F.col("words").isNotNull()).groupBy("words")
+                  .agg(F.min("node").alias("node"), F.min("key").alias("name")), "distinct-texts")
+    # These tables grow with the corpus, so they are merged and not broadcast at any size.
+    own = sketched.select("node", "bands").join(nodes.hint("merge"), "node", "left_semi")
     members = own.select("node", F.explode("bands").alias("bucket")).distinct()
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     crowded = stage(members.join(sizes.hint("merge"), "bucket"), "buckets")
-    candidates = crowded.select("node").distinct().join(nodes.hint("merge"), "node")
-    sets = stage(sketched.select(F.col("key").alias("node"), "words", "shingles").join(candidates.hint("merge"), ["node", "words"], "left_semi")
-                 .groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    sets = stage(sketched.select("node", "shingles")
+                 .join(crowded.select("node").distinct().hint("merge"), "node", "left_semi"), "shingle-sets")
     # The first hub of a bucket is the text that shares most bands with most others.
     degree = crowded.groupBy("node").agg(F.sum("size").alias("degree"))
     crowded = stage(crowded.join(degree, "node").select("bucket", "node", "degree"), "ranked-buckets")
@@ -222,7 +222,9 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     if not found.isEmpty():
         groups = connected_components(found if links is None else links.unionByName(found))
 
-    named = sketched.select("key", "words").join(nodes, "words", "left")
     if groups is not None:
-        named = named.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
-    return named.select(F.col("key").alias(key), F.coalesce("node", "key").alias("group_id"))
+        named = grouped(nodes)
+        names = named.groupBy("group").agg(F.min("name").alias("name"))
+        nodes = named.select("words", "group").join(names, "group")
+    return (sketched.select("key", "words").join(nodes.select("words", "name"), "words", "left")
+            .select(F.col("key").alias(key), F.when(F.col("words").isNull(), F.col("key")).otherwise(F.col("name")).alias("group_id")))

@@ -168,6 +168,22 @@ def test_repeated_rows_and_null_keys(spark):
     assert got == [(2, 2), (3, 2), (3, 2), (None, 2), (None, None)]
 
 
+def test_near_copies_of_texts_with_a_shared_or_missing_key(spark):
+    def text(name, last):
+        return " ".join([*(f"{name}{i}" for i in range(60)), last])
+
+    rows = [(1, text("a", "x")), (1, text("b", "x")), (2, text("a", "y")), (3, text("b", "y")),
+            (None, text("c", "x")), (5, text("c", "y")), (4, text("c", "z")), (None, text("d", "x")), (None, text("d", "y"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r[0], r[1]) for r in N.similar_groups(df).collect()), key=str)
+    assert got == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (None, 4), (None, None), (None, None)]
+
+    # Two different texts under one key do not join the copies of both.
+    rows = [(7, text("a", "x")), (7, text("b", "x")), (8, text("a", "y")), (9, text("b", "y")), (6, text("b", "z"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in N.similar_groups(df).collect()} == {(7, 7), (7, 6), (8, 7), (9, 6), (6, 6)}
+
+
 def test_connected_components_of_a_chain(spark):
     edges = [(i, i + 1) for i in range(40) if i != 20] + [(5, 5), (7, 6)]
     got = {r[0]: r[1] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
