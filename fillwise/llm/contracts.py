@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillwise.llm import (
-    chat, decontamination, language, main_text, mixing, near_duplicates, nearest, personal_data, secret_scan, toxicity,
+    chat, decontamination, fill_middle, language, language_model, main_text, mixing, near_duplicates, nearest, personal_data,
+    secret_scan, spelling, toxicity,
 )
 from fillwise.llm.common import span_digest
 from fillwise.tables import read_table
@@ -86,6 +87,27 @@ def mixture_usage(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.Mixture(read_table(spark, folder, "documents")).usage("doc_id")
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Learns from nine tenths of the documents and scores all of them."""
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id", "text", F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out"))
+    return language_model.score_texts(documents, ~F.col("held_out"), ["doc_id", "held_out"])
+
+
+def word_variants(documents: DataFrame) -> DataFrame:
+    """Every word of ``documents`` with the more common spelling it stands for."""
+    return spelling.variants(documents).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-middle forms of all documents, and what is restored from them."""
+    seed = F.concat(F.lit("1:"), F.col("doc_id").cast("string"))
+    found = read_table(spark, folder, "documents").select("doc_id", fill_middle.fill_middle(F.col("text"), seed).alias("f"))
+    return found.select("doc_id", F.col("f.chars").alias("n"), "f.form", "f.prefix_chars", "f.middle_chars",
+                        F.sha2("f.output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restore(F.col("f.output"), F.col("f.form")), 256).alias("restored_sha256"))
+
+
 def conversation_formats(table: DataFrame) -> DataFrame:
     """Formats ``table`` and reports what is read back from the result."""
     found = chat.format_conversations(table)
