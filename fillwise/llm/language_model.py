@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 from fillwise.llm.common import stage
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Text whose words and pairs are counted in one range.
-RANGE_BYTES = 20 << 20
+RANGE_BYTES = 10 << 20
 #: One of so many learned texts is held out to learn the mixture weights.
 HELD_OUT_PARTS = 10
 WORD, PAIR = 1, 2
