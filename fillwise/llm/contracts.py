@@ -54,7 +54,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Learns from four fifths of the labelled documents; the others show how well it does."""
     documents = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(documents, labels)
     held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
     return (documents.select("doc_id", held_out, toxicity.toxicity(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

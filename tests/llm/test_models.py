@@ -60,8 +60,31 @@ def test_toxic_texts_and_unseen_misspellings():
     assert model.score([long])[0] < 0.2 < 0.5 < model.score([long + "vrexnagg"])[0]
 
 
+def test_an_insult_counts_the_same_wherever_it_stands():
+    rng = random.Random(4)
+    labels = [int(i % 5 == 0) for i in range(600)]
+    model = T.train([made_up(rng, y) for y in labels], labels)
+    insult, calm = "vrexnag grumzolk mitola", "lami tore sune remi lasu nemi tola".split()
+    scores = model.score([" ".join(calm[:before]) + " " + insult + " " + " ".join(calm[:after]) for before in range(7) for after in (0, 3)])
+    assert scores.min() > 0.5 and np.ptp(scores[2:]) < 0.05
+    assert np.allclose(model.score(["grumzolk", ""])[1], np.mean(labels))
+
+
 def test_scores_of_odd_rows(spark):
-    df = spark.createDataFrame([(1, "good", 0), (2, "bad", 1), (3, None, 1), (4, "", None), (5, "!?", 7)], "doc_id int, text string, toxic int")
-    for labelled in (df, df.where("toxic = 0"), df.limit(0)):
-        scores = [r[0] for r in df.select(T.toxicity(F.col("text"), T.fit(labelled))).collect()]
-        assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
+    rows = [(1, "good", 0), (2, "bad", 1), (3, None, 1), (4, "", None), (5, "!?", 7), (None, "good", 0), (2, "bad", 1), (2, "worse", 1)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    for labels in (df.select("doc_id", "toxic"), df.where("toxic = 0"), df.limit(0)):
+        model = T.fit(df.drop("toxic"), labels)
+        scores = [r[0] for r in df.select(T.toxicity(F.col("text"), model)).collect()]
+        assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
+
+
+def test_the_sample_holds_each_labelled_text_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(T, "train", lambda texts, toxic: seen.append(sorted(zip(texts, toxic))))
+    df = spark.createDataFrame([(i, f"text {i}") for i in range(30)] + [(3, "text 3"), (99, "no label")], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id int, toxic int")
+    T.fit(df, labels)
+    T.fit(df, labels, sample_texts=7)
+    assert seen[0] == sorted((f"text {i}", i % 2) for i in range(30))
+    assert len(seen[1]) == 7 and set(seen[1]) < set(seen[0])
