@@ -7,9 +7,13 @@ numbers says which block a slot holds, so every block is used once before any is
 used again.  Slots beyond a source's target are dropped and missing ones are added
 in a last shard; what a source gives is thus its target to within a block.
 
-Blocks are packed within *lanes*, groups of some ten thousand documents of a source
-that a hash of the document picks, so that no source needs one running sum over all
-of its documents.  All choices follow from hashes and seeds: reruns agree.
+Blocks are packed within *lanes* of about a million words of one source, so that no
+source needs one running sum over all of its documents.  A hash deals documents into
+slices, and a lane takes as many slices of its source as it needs.  All choices follow
+from hashes and seeds: reruns agree.
+
+Blocks keep the text between words, line breaks included.  ``DOCUMENT_END`` follows the
+last word of each document.
 
 Null texts hold no words and take no part in blocks; a null source is a source of
 its own.  Repeated rows are separate documents.  The list of sources, with a few
@@ -33,13 +37,25 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
-LANE_DOCUMENTS = 20_000
+SLICE_DOCUMENTS = 2000
+LANE_WORDS = 1_000_000
+#: Shards whose draws are added up at once.
+SHARD_GROUP = 4096
+#: Lists of sources up to this length are sent to every executor; longer ones are joined.
+BROADCAST_SOURCES = 100_000
+DOCUMENT_END = "<|endoftext|>"
+WHITE = r"[\x20\x09-\x0D]"
 SEED = 20240229
 
 
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space; none for null."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{WHITE}+"), "")
+
+
+def spaced_words(text: Column) -> Column:
+    """The words of ``words``, each with the white space behind it."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+" + f"{WHITE}*"), 0)
 
 
 def share_out(sizes: list[int], weights: list[float], most: float) -> list[float]:
@@ -90,15 +106,16 @@ class Mixture:
         """Sources in code point order (null last) get ``weights`` in turn."""
         self.spark, self.text = documents.sparkSession, text
         self.block_words, self.shard_blocks = block_words, shard_blocks
-        lanes = math.ceil(documents.count() / LANE_DOCUMENTS) or 1
+        slices = math.ceil(documents.count() / SLICE_DOCUMENTS) or 1
         sized = (documents.withColumn("__size", F.size(words(F.col(text))).cast("long"))
                  .withColumn("__order", F.xxhash64(F.col(key), F.col(text)))
-                 .withColumn("__lane", F.pmod("__order", F.lit(lanes))))
-        totals = stage(sized.groupBy(F.col(source).alias("source"), F.col("__lane").alias("lane"))
-                       .agg(F.sum("__size").alias("lane_words")), "mixture-lanes")
-        lane_blocks = F.ceil(F.col("lane_words") / block_words)
-        found = (totals.groupBy("source").agg(F.sum("lane_words"), F.sum(lane_blocks))
-                 .orderBy(F.col("source").asc_nulls_last()).collect())
+                 .withColumn("__slice", F.pmod("__order", F.lit(slices))))
+        earlier = Window.partitionBy("source").rowsBetween(Window.unboundedPreceding, -1)
+        dealt = stage(sized.groupBy(F.col(source).alias("source"), F.col("__slice").alias("slice")).agg(F.sum("__size").alias("words"))
+                      .withColumn("lane", F.floor(F.coalesce(F.sum("words").over(earlier.orderBy("slice")), F.lit(0)) / LANE_WORDS)), "mixture-slices")
+        lanes = stage(dealt.groupBy("source", "lane").agg(F.sum("words").alias("words"), F.ceil(F.sum("words") / block_words).alias("blocks"))
+                      .withColumn("base", F.coalesce(F.sum("blocks").over(earlier.orderBy("lane")), F.lit(0))), "mixture-lanes")
+        found = lanes.groupBy("source").agg(F.sum("words"), F.sum("blocks")).orderBy(F.col("source").asc_nulls_last()).collect()
         sizes = [r[1] for r in found]
         targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(found))], max_repeats)
         rows = [(i, r[0], r[1], t, r[2], min(max_repeats * r[2], round(t / r[1] * r[2])) if r[1] else 0)
@@ -106,12 +123,18 @@ class Mixture:
         self._rows = rows
         self.sources = self.spark.createDataFrame(
             rows, "source_no int, source string, source_size long, target double, blocks long, slots long")
-        before = Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-        bases = totals.select("source", "lane", F.coalesce(F.sum(lane_blocks).over(before), F.lit(0)).alias("__base"))
-        bases = bases.join(F.broadcast(self.sources), bases["source"].eqNullSafe(self.sources["source"])).select(
-            bases["source"].alias("__source"), F.col("lane").alias("__of_lane"), "__base",
-            F.col("source_no").alias("__source_no"))
-        self._sized = sized.join(bases, F.col(source).eqNullSafe(F.col("__source")) & (F.col("__lane") == F.col("__of_lane")))
+        if len(rows) <= BROADCAST_SOURCES:
+            self.sources = F.broadcast(self.sources)
+
+        def named(table: DataFrame, *columns: Column) -> tuple[DataFrame, Column]:
+            other = table.select(F.col("source").alias("__source"), *columns)
+            return other, F.col("source").eqNullSafe(F.col("__source"))
+
+        bases, same = named(lanes, F.col("lane").alias("__lane"), F.col("base").alias("__base"))
+        numbers, same_source = named(self.sources, F.col("source_no").alias("__source_no"))
+        places = (dealt.join(bases, same & (F.col("lane") == F.col("__lane"))).drop("__source").join(numbers, same_source)
+                  .select("__source", F.col("slice").alias("__of_slice"), "__lane", "__base", "__source_no"))
+        self._sized = sized.join(places, F.col(source).eqNullSafe(F.col("__source")) & (F.col("__slice") == F.col("__of_slice")))
 
     def slots(self) -> DataFrame:
         """``shard, source_no, block`` for every slot of the mix."""
@@ -129,9 +152,15 @@ class Mixture:
         drawn = self.spark.range(shards).mapInPandas(draw, "shard long, source_no int, drawn long")
         # The last shard is open-ended: it gets what the draws have left of each source.
         last = self.sources.select(F.lit(shards).cast("long").alias("shard"), "source_no", F.col("slots").alias("drawn"))
-        before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-        runs = (drawn.unionByName(last).withColumn("first", F.coalesce(F.sum("drawn").over(before), F.lit(0)))
-                .join(F.broadcast(self.sources.select("source_no", "blocks", "slots")), "source_no")
+        # Running sums in two steps, so that no task orders all shards of a source.
+        drawn = drawn.unionByName(last).withColumn("group", F.floor(F.col("shard") / SHARD_GROUP))
+        before = Window.partitionBy("source_no").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+        groups = (drawn.groupBy("source_no", "group").agg(F.sum("drawn").alias("in_group"))
+                  .select("source_no", "group", F.coalesce(F.sum("in_group").over(before), F.lit(0)).alias("earlier")))
+        within = Window.partitionBy("source_no", "group").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+        runs = (drawn.join(groups, ["source_no", "group"])
+                .withColumn("first", F.col("earlier") + F.coalesce(F.sum("drawn").over(within), F.lit(0)))
+                .join(self.sources.select("source_no", "blocks", "slots"), "source_no")
                 .withColumn("end", F.least(F.col("first") + F.col("drawn"), F.col("slots")))
                 .where(F.col("first") < F.col("end")))
 
@@ -155,12 +184,13 @@ class Mixture:
             fields = [(F.col("__base") + block).alias("block"), start.alias("at"), (end - start).alias("words")]
             if with_text:
                 at = (start - F.col("__first") + 1).cast("int")
-                fields.append(F.array_join(F.slice("__words", at, (end - start).cast("int")), " ").alias("text"))
+                closing = F.when(end == F.col("__first") + F.col("__size"), DOCUMENT_END).otherwise("")
+                fields.append(F.concat(F.array_join(F.slice("__words", at, (end - start).cast("int")), ""), closing).alias("text"))
             return F.struct(*fields)
 
         kept = self._sized.withColumn("__first", first).withColumn("__nr", F.row_number().over(lane))
         if with_text:
-            kept = kept.withColumn("__words", words(F.col(self.text)))
+            kept = kept.withColumn("__words", spaced_words(F.col(self.text)))
         touched = F.sequence(F.floor(F.col("__first") / wide), F.floor((F.col("__first") + F.col("__size") - 1) / wide))
         # Naming the words twice keeps the optimizer from splitting the text anew for each piece.
         filled = F.size("__words") > 0 if with_text else F.col("__size") > 0
@@ -169,16 +199,17 @@ class Mixture:
     def blocks(self) -> DataFrame:
         """``source_no, block, text``: the packed text of every block."""
         # An outer explode: for an inner one the optimizer adds a filter that builds all pieces twice.
-        pieces = (self.placed().select(F.col("__source_no").alias("source_no"), F.explode_outer("__pieces").alias("piece"))
+        pieces = (self.placed().select(F.col("__source_no").alias("source_no"), "__lane", F.explode_outer("__pieces").alias("piece"))
                   .where(F.col("piece").isNotNull()))
         parts = F.array_sort(F.collect_list(F.struct("piece.at", "piece.text")))
-        return (pieces.groupBy("source_no", F.col("piece.block").alias("block"))
-                .agg(F.array_join(F.transform(parts, lambda p: p["text"]), " ").alias("text")))
+        # Blocks lie within a lane: grouping by it as well keeps the texts where the lanes have put them.
+        return (pieces.groupBy("source_no", "__lane", F.col("piece.block").alias("block"))
+                .agg(F.array_join(F.transform(parts, lambda p: p["text"]), "").alias("text")).drop("__lane"))
 
     def output(self) -> DataFrame:
         """The mixed corpus: ``shard, source, block, text``, a row for each slot."""
         return (self.slots().join(self.blocks(), ["source_no", "block"])
-                .join(F.broadcast(self.sources.select("source_no", "source")), "source_no")
+                .join(self.sources.select("source_no", "source"), "source_no")
                 .select("shard", "source", "block", "text"))
 
     def usage(self, *columns: str) -> DataFrame:
@@ -191,5 +222,5 @@ class Mixture:
         joined = placed.withColumn("block", F.col("piece.block")).join(repeats, ["source_no", "block"], "left")
         taken = F.coalesce(F.sum(F.col("piece.words") * F.col("repeats")), F.lit(0)).alias("taken")
         return (joined.groupBy(*columns, "size", "source_no", "__lane", "__nr").agg(taken)
-                .join(F.broadcast(self.sources.select("source_no", "source_size", "target")), "source_no")
+                .join(self.sources.select("source_no", "source_size", "target"), "source_no")
                 .select(*columns, "size", "source_size", "target", "taken"))

@@ -46,13 +46,15 @@ def test_stored_documents_meet_their_targets(spark, documents):
 
 
 def test_blocks_hold_every_word_once(spark, monkeypatch):
-    monkeypatch.setattr(M, "LANE_DOCUMENTS", 3)
+    monkeypatch.setattr(M, "SLICE_DOCUMENTS", 3)
+    monkeypatch.setattr(M, "LANE_WORDS", 50)
+    monkeypatch.setattr(M, "SHARD_GROUP", 3)
     docs = [(i, s, " ".join(f"{s}{i}_{j}" for j in range(n))) for i, (s, n) in enumerate(
         [("a", 0), ("a", 3), ("a", 40), ("b", 1), ("b", 7), ("a", 8), ("b", 300), ("a", 5)])]
     docs += [(20, None, "\tx\x0by \n z "), (21, None, None), (21, None, None), (22, "a", "same"), (22, "a", "same")]
     df = spark.createDataFrame(docs, "doc_id int, source string, text string")
     mix = M.Mixture(df, block_words=8, shard_blocks=5)
-    blocks = {(r[0], r[1]): r[2].split() for r in mix.blocks().collect()}
+    blocks = {(r[0], r[1]): r[2].replace(M.DOCUMENT_END, " ").split() for r in mix.blocks().collect()}
     assert Counter(w for b in blocks.values() for w in b) == Counter(w for _, _, t in docs for w in (t or "").split())
     assert max(map(len, blocks.values())) <= 8
     out = mix.output().collect()
@@ -60,6 +62,21 @@ def test_blocks_hold_every_word_once(spark, monkeypatch):
         mine = Counter(r["block"] for r in out if r["source"] == source["source"])
         assert sum(mine.values()) == source["slots"]
         assert not mine or max(mine.values()) - min([mine.get(i, 0) for i in range(source["blocks"])]) <= 1
-    assert sum(r["taken"] for r in mix.usage("doc_id").collect()) == sum(len(r["text"].split()) for r in out)
+    assert sum(r["taken"] for r in mix.usage("doc_id").collect()) == sum(len(r["text"].replace(M.DOCUMENT_END, " ").split()) for r in out)
     assert M.Mixture(df.limit(0)).usage("doc_id").count() == 0
     assert M.Mixture(df.where("text is null")).output().count() == 0
+
+
+def test_blocks_keep_line_breaks_and_mark_document_ends(spark):
+    texts = ["def f(x):\n\treturn  x\n", "one\n\ntwo"]
+    df = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "doc_id int, source string, text string")
+    (block,) = [r["text"] for r in M.Mixture(df).blocks().collect()]
+    assert sorted(block.split(M.DOCUMENT_END)) == sorted(["", *texts])
+
+
+def test_small_sources_fill_their_blocks(spark, monkeypatch):
+    monkeypatch.setattr(M, "SLICE_DOCUMENTS", 5)
+    rows = [(i, "large", "w " * 60) for i in range(3000)] + [(i, "small", "w " * 60) for i in range(200)]
+    mix = M.Mixture(spark.createDataFrame(rows, "doc_id int, source string, text string"))
+    for r in mix.sources.collect():
+        assert r["source_size"] / r["blocks"] > 0.98 * M.BLOCK_WORDS
