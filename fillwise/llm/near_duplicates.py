@@ -9,13 +9,13 @@ so a text costs little more than one step for each shingle.
 
 Registers are joined in bands.  Texts that share a band are candidates.  In each band
 bucket all members are compared with one hub, not with each other: the exact Jaccard
-similarity of their shingle sets has to reach ``threshold``.  Links give groups;
-buckets that still hold several groups choose another hub, until a round finds no
-further link.  The work thus follows the size of a bucket, not its square.
+similarity of their shingle sets has to reach ``threshold``.  Links give groups, and the
+work follows the size of a bucket, not its square.
 
 Hubs join large groups cheaply but leave pairs untested.  The texts of buckets that still
 hold several groups are therefore searched once more, exactly: similar texts of different
-groups have to share one of their rarest shingles (see ``possible_pairs``).
+groups have to share some of their rarest shingles (see ``rare_shingles``).  Here too each
+text first meets one hub, and only what then still belongs to different groups is paired.
 
 Equal texts (by words, ignoring case and punctuation) are one node from the start.
 Texts of fewer than five words have one shingle, the whole text; texts without words,
@@ -41,6 +41,8 @@ SHINGLE = 5
 THRESHOLD = 0.8
 BANDS = 24
 BAND_REGISTERS = 4
+#: Rare shingles that two texts have to share in the exact search.
+SHARED_RARE = 3
 WORD = re.compile(r"\w+")
 #: Ratio of the largest to the smallest shingle set that are searched as one size.
 SIZE_STEP = 1.02
@@ -92,7 +94,7 @@ def bands(holder: np.ndarray, number: int) -> np.ndarray:
 
 def sketch_texts(documents: DataFrame, key: str, text: str, band_count: int, band_registers: int) -> DataFrame:
     """``key, words, bands, shingles`` for each document: a digest of its words, the
-    band hashes and the sorted shingle hashes; nulls where a text has no words."""
+    band hashes and the shingle hashes; nulls where a text has no words."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for begin in range(0, len(batch), 500):
@@ -105,12 +107,12 @@ def sketch_texts(documents: DataFrame, key: str, text: str, band_count: int, ban
                     items, counts = np.unique(shingles(found), return_counts=True)
                     holder = sketch(items, 1 + np.log(counts), band_count * band_registers)
                     out.append((own, xxhash.xxh3_128_hexdigest(" ".join(found)), bands(holder, band_count),
-                                np.unique((items >> np.uint64(32)).astype(np.uint32).view(np.int32))))
+                                items.view(np.int64)))
                 table = pd.DataFrame(out, columns=["key", "words", "bands", "shingles"])
                 yield table.astype({"key": "Int64"})
 
     return (documents.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-            .mapInPandas(run, "key long, words string, bands array<long>, shingles array<int>"))
+            .mapInPandas(run, "key long, words string, bands array<long>, shingles array<long>"))
 
 
 def similar(pairs: DataFrame, shingle_sets: DataFrame, threshold: float) -> DataFrame:
@@ -124,13 +126,17 @@ def similar(pairs: DataFrame, shingle_sets: DataFrame, threshold: float) -> Data
             .where(shared >= threshold * (sizes[0] + sizes[1] - shared)).select("a", "b"))
 
 
-def possible_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` of different groups in ``texts`` (``node, group, shingles``) that can
-    be similar; no similar pair is missing.
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
+
+
+def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """``node, group, own, other, least, shingle``: the shingles of ``texts`` by which similar
+    texts of different groups must meet.
 
     Sets of n and m shingles reach the threshold t with t / (1 + t) * (n + m) shared ones.
-    With all shingles in one order, the first shared one then comes early in both sets.
-    Shingles of a single group come first, as they join nothing, then rare ones.  How
+    With all shingles in one order, the first ``least`` shared ones then come early in both
+    sets.  Shingles of a single group come first, as they join nothing, then rare ones.  How
     early depends on both sizes, so each text is sent once to every size it can match.
     """
     each = texts.select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
@@ -144,21 +150,37 @@ def possible_pairs(texts: DataFrame, threshold: float) -> DataFrame:
         return F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9).cast("int")
 
     n = F.col("n")
-    least = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("other") - 1e-6), threshold * n)
-    needed = F.ceil(threshold / (1 + threshold) * (n + least) - 1e-6)
-    early = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
-    sent = stage(ordered.withColumn("own", size_class(n))
+    smallest = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("other") - 1e-6), threshold * n)
+    needed = F.ceil(threshold / (1 + threshold) * (n + smallest) - 1e-6)
+    least = F.least(needed, F.lit(SHARED_RARE)).cast("int")
+    early = F.greatest(F.size("shared") - needed + least, F.lit(0)).cast("int")
+    return stage(ordered.withColumn("own", size_class(n))
                  .withColumn("other", F.explode(F.sequence(size_class(threshold * n), size_class(n / threshold))))
-                 .select("node", "group", "own", "other", F.explode(F.slice("shared", 1, early)["shingle"]).alias("shingle")), "rare-shingles")
-    # Pairs are made from the texts outside the largest group of a shingle, so that the
-    # members of a large group do not meet each other.
+                 .select("node", "group", "own", "other", least.alias("least"),
+                         F.explode(F.slice("shared", 1, early)["shingle"]).alias("shingle")), "rare-shingles")
+
+
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
+
+
+def possible_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` of different groups in ``texts`` (``node, group, shingles``) that can
+    be similar; no similar pair is missing.
+
+    Each pair has a text outside the largest group of the shingle by which they meet, so the
+    members of a large group never meet each other.
+    """
+    rare = rare_shingles(texts, threshold)
     key = [F.least("own", "other").alias("lower"), F.greatest("own", "other").alias("upper"), "shingle"]
-    largest = (sent.groupBy(*key, "group").agg(F.count("*").alias("size")).groupBy("lower", "upper", "shingle")
+    largest = (rare.groupBy(*key, "group").agg(F.count("*").alias("size")).groupBy("lower", "upper", "shingle")
                .agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
-    few = (sent.select("*", *key[:2]).join(largest, ["lower", "upper", "shingle"]).where("group <> largest")
-           .select(F.col("node").alias("one"), F.col("group").alias("one_group"), F.col("own").alias("other"), F.col("other").alias("own"), "shingle"))
-    return (few.join(sent, ["own", "other", "shingle"]).where("group <> one_group")
-            .select(F.greatest("node", "one").alias("a"), F.least("node", "one").alias("b")).distinct())
+    few = (rare.select("*", *key[:2]).join(largest, ["lower", "upper", "shingle"]).where("group <> largest")
+           .select(F.col("node").alias("one"), F.col("group").alias("one_group"), F.col("least").alias("one_least"), "largest",
+                   F.col("own").alias("other"), F.col("other").alias("own"), "shingle"))
+    return (few.join(rare, ["own", "other", "shingle"]).where("group <> one_group and (group = largest or node < one)")
+            .groupBy(*_pair("node", "one")).agg(F.count("*").alias("shared"), F.min(F.least("least", "one_least")).alias("least"))
+            .where("shared >= least").select("a", "b"))
 
 
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD,
@@ -180,47 +202,36 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     crowded = stage(members.join(sizes.hint("merge"), "bucket"), "buckets")
     sets = stage(sketched.select("node", "shingles")
-                 .join(crowded.select("node").distinct().hint("merge"), "node", "left_semi"), "shingle-sets")
-    # The first hub of a bucket is the text that shares most bands with most others.
+                 .join(crowded.select("node").distinct().hint("merge"), "node", "left_semi")
+                 .withColumn("n", F.size("shingles")), "shingle-sets")
+    # The hub of a bucket is the text that shares most bands with most others.
     degree = crowded.groupBy("node").agg(F.sum("size").alias("degree"))
-    crowded = stage(crowded.join(degree, "node").select("bucket", "node", "degree"), "ranked-buckets")
+    crowded = stage(crowded.join(degree, "node").join(sets.select("node", "n"), "node").select("bucket", "node", "degree", "n"), "ranked-buckets")
 
     def grouped(table: DataFrame) -> DataFrame:
         if groups is None:
             return table.withColumn("group", F.col("node"))
         return table.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
-    groups, links, tested, turn = None, None, None, 0
-    while True:
-        now = grouped(crowded)
-        # Later hubs: any member, and a member of any group, so that small groups get their turn.
-        ranks = [F.struct("degree", "node")] if not turn else [
-            F.struct(F.xxhash64("node", F.lit(turn)), "node"), F.struct(F.xxhash64("group", F.lit(turn)), "node")]
-        hub = F.struct(F.col("node").alias("hub"), F.col("group").alias("hub_group"))
-        hubs = (now.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                          F.array(*[F.max_by(hub, r) for r in ranks]).alias("hubs"))
-                .where("low < high").select("bucket", F.explode(F.array_distinct("hubs")).alias("h")).select("bucket", "h.*"))
-        pairs = (now.join(hubs, "bucket").where("group <> hub_group")
-                 .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stage(pairs, "candidates")
+    groups, links, tested = None, None, None
+
+    def compare(pairs: DataFrame) -> None:
+        """Test ``pairs`` that were not tested before and merge the groups of similar texts."""
+        nonlocal groups, links, tested
+        pairs = stage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
         found = stage(similar(pairs, sets, threshold), "links")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        groups, turn = connected_components(links), turn + 1
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = connected_components(links)
 
-    # Both texts of a bucket of two have met.
+    hubs = crowded.groupBy("bucket").agg(F.max_by(F.struct(F.col("node").alias("hub"), F.col("n").alias("hub_n")), F.struct("degree", "node")).alias("h"))
+    compare(crowded.join(hubs.select("bucket", "h.*"), "bucket").where("node <> hub")
+            .where(F.least("n", "hub_n") >= threshold * F.greatest("n", "hub_n")).select(*_pair("node", "hub")).distinct())
     now = grouped(crowded)
-    mixed = (now.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
-             .where("low < high and size > 2").select("bucket"))
+    mixed = now.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
     left = stage(now.join(mixed, "bucket", "left_semi").select("node", "group").distinct(), "unsettled-texts")
-    pairs = possible_pairs(left.join(sets, "node"), threshold).join(tested, ["a", "b"], "left_anti")
-    found = stage(similar(stage(pairs, "candidates"), sets, threshold), "links")
-    if not found.isEmpty():
-        groups = connected_components(found if links is None else links.unionByName(found))
+    compare(possible_pairs(left.join(sets, "node"), threshold))
 
     if groups is not None:
         named = grouped(nodes)
