@@ -93,12 +93,12 @@ def alert_outbox(unsent: DataFrame, as_of: dt.datetime, delivered: DataFrame | N
     return out
 
 
-def append_to_alert_log(outbox: DataFrame, log_path: str) -> None:
+def append_to_alert_log(outbox: DataFrame, log_path: str, mode: str = "append") -> None:
     """Append logged alerts to the alert log table (partitioned by month)."""
     (outbox.select("year_month", "plate", "limit_bucket", "threshold_pct",
                    F.col("usage_pct").cast("double"), F.col("remaining_liters").cast("double"),
                    "status", "sent_at")
-     .write.mode("append").partitionBy("year_month").parquet(log_path))
+     .write.mode(mode).partitionBy("year_month").parquet(log_path))
 
 
 STATE_COLUMNS = ["year_month", "plate", "limit_bucket", "first_threshold_pct", "max_threshold_pct",

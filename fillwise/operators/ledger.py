@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.plates import clean_plate
 from ..functions.text import group_code
@@ -95,6 +96,11 @@ def ingest_ledger(events: DataFrame) -> DataFrame:
     return kept.select(*LEDGER_COLUMNS)
 
 
+def ledger_schema(events: DataFrame) -> StructType:
+    """The types of the ledger columns of landed rows."""
+    return StructType([events.schema[c] for c in LEDGER_COLUMNS])
+
+
 def quarantine(events: DataFrame) -> DataFrame:
     """Landed rows that fail validation, with their reason and raw plate."""
     return (mark_landed(events).filter(F.col("reject_reason").isNotNull())

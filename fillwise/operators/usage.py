@@ -20,6 +20,7 @@ from .sqltext import ledger_cte, pct_sql, summary_cte
 # Litres allowed for any limit that is not set.
 DEFAULT_LIMIT_LITERS = 300
 BUCKETS = ("combined", "turpak", "cards")
+SOURCES = ("petrol", "shell_excel", "turpak")
 STATUS_RANK = {"OK": 0, "WARNING": 1, "CRITICAL": 2, "EXCEEDED": 3, "UNLIMITED": 4}
 
 LITERS = "decimal(22,3)"
@@ -59,6 +60,40 @@ def monthly_vehicle_totals(scoped: DataFrame) -> DataFrame:
         F.col("total_liters").cast(LITERS), F.col("total_amount_try").cast(MONEY), "sources")
 
 
+def total_changes(changes: DataFrame) -> DataFrame:
+    """What signed ledger changes (``sign`` 1 or -1) add to the totals of each vehicle-month."""
+    sign = F.col("sign")
+
+    def signed(value: Column, t: str) -> Column:
+        return F.sum(F.when(sign == 1, value).otherwise(-value)).cast(t)
+
+    sums = []
+    for source in SOURCES:
+        own = F.when(F.col("source") == source, F.col("liters")).otherwise(_zero("decimal(12,3)"))
+        sums += [signed(own, LITERS).alias(f"{source}_liters"),
+                 F.sum(F.when(F.col("source") == source, sign).otherwise(0)).alias(f"{source}_count")]
+    return changes.groupBy("year_month", "plate").agg(
+        F.sum(sign).alias("tx_count"), F.max(F.when(sign == 1, F.col("event_dt"))).alias("last_event_dt"), *sums,
+        signed(F.col("liters"), LITERS).alias("total_liters"),
+        signed(F.coalesce("amount_try", _zero("decimal(14,2)")), MONEY).alias("total_amount_try"))
+
+
+def add_up_changes(parts: DataFrame) -> DataFrame:
+    """The rows of ``monthly_vehicle_totals`` from all results of ``total_changes`` so far.
+
+    Only ``last_event_dt`` cannot be taken back: it is the latest fill ever stored, even if a
+    provider's earlier row has since moved that fill to another time.
+    """
+    summed = [c for c in parts.columns if c.endswith(("_liters", "_count")) or c == "total_amount_try"]
+    t = parts.groupBy("year_month", "plate").agg(F.max("last_event_dt").alias("last_event_dt"), *[F.sum(c).alias(c) for c in summed])
+    names = [F.when(F.col(f"{s}_count") > 0, F.lit(s)) for s in SOURCES]
+    return t.where("tx_count > 0").select(
+        "year_month", "plate", "tx_count", "last_event_dt", F.col("turpak_liters").cast(LITERS),
+        F.col("shell_excel_liters").cast(LITERS).alias("shell_liters"), F.col("petrol_liters").cast(LITERS),
+        (F.col("shell_excel_liters") + F.col("petrol_liters")).cast(LITERS).alias("cards_liters"),
+        F.col("total_liters").cast(LITERS), F.col("total_amount_try").cast(MONEY), F.concat_ws(", ", *names).alias("sources"))
+
+
 def effective_limits(limits: DataFrame) -> DataFrame:
     """One limits row per clean plate (latest ``updated_at``, then the greatest
     stored spelling), with the stored mode lower-cased."""

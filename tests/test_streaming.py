@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fillwise.operators import alerts as A
 from fillwise.operators import ledger as L
+from fillwise.operators import usage as U
 from fillwise.streaming.ledger_stream import LedgerSink, start_ledger_stream
 
 SCHEMA = ("id long, source string, external_id string, event_key string, event_dt timestamp_ntz, "
@@ -49,7 +50,7 @@ def test_stream_equals_batch_and_survives_restart(spark, tmp_path):
     # Replaying the first batch by hand inserts nothing.
     sink(spark.read.parquet(os.path.join(landing, "slice=1")), 99)
     got = sorted((r.event_key, r.id, r.plate, r.liters, r.year_month)
-                 for r in spark.read.parquet(f"{root}/ledger").collect())
+                 for r in sink.ledger(spark.createDataFrame(first, SCHEMA)).current(spark).collect())
     batch = L.ingest_ledger(spark.createDataFrame(first + second, SCHEMA))
     want = sorted((r.event_key, r.id, r.plate, r.liters, r.year_month) for r in batch.collect())
     assert got == want
@@ -73,19 +74,37 @@ def test_batch_loader_replay_inserts_nothing(spark, tmp_path):
     assert spark.read.parquet(f"{root}/ledger").filter(F.col("year_month") == "2024-05").count() == 2
 
 
-def test_stream_sink_finishes_what_a_stop_left_out(spark, tmp_path):
-    """The first batch holds only a reject; the second is stopped after the ledger was written."""
-    root, t = str(tmp_path), dt.datetime(2024, 3, 5, 10)
-    sink = LedgerSink(f"{root}/ledger", f"{root}/quarantine", f"{root}/runs", as_of=t)
-    rejects = spark.createDataFrame([_row(1, "k0", None, "40", t, t)], SCHEMA)
-    for epoch in (0, 0):
-        sink(rejects, epoch)
-    assert spark.read.parquet(f"{root}/quarantine").count() == 1
-    batch = spark.createDataFrame([_row(2, "k1", "01ZZ1", "40", t, t)], SCHEMA)
-    assert sink._merge_ledger(spark, batch, 1) == ["2024-03"]
-    # After the restart the month still counts as touched, and nothing is stored twice.
-    assert sink._merge_ledger(spark, batch, 1) == ["2024-03"]
-    assert spark.read.parquet(f"{root}/ledger").count() == 1
+def test_month_totals_follow_moved_and_repeated_fills(spark, tmp_path):
+    """Made-up batches: a fill moves to another month, another beats its stored row, and each
+    batch is repeated, once after a stop right behind the ledger write."""
+    root, t = str(tmp_path), dt.datetime(2024, 1, 5, 10)
+    feb = dt.datetime(2024, 2, 3, 9)
+    limits = spark.createDataFrame([("01ZZ1", "combined", False, Decimal(50), None, None, t)],
+                                   "plate string, limit_mode string, unlimited boolean, combined_limit_liters decimal(12,2), "
+                                   "turpak_limit_liters decimal(12,2), cards_limit_liters decimal(12,2), updated_at timestamp_ntz")
+    log = spark.createDataFrame([("2024-01", "01ZZ1", "combined", 80)], "year_month string, plate string, limit_bucket string, threshold_pct int")
+    sink = LedgerSink(f"{root}/ledger", f"{root}/quarantine", f"{root}/runs", f"{root}/totals", limits, f"{root}/alerts", log, as_of=t)
+    batches = [[_row(0, "k0", None, "9", t, t)],
+               [_row(5, "k1", "01ZZ1", "50", t, t), _row(6, "k2", "01ZZ1", "5", t, t), _row(9, "k3", "02ZZ2", "7", t, t)],
+               [_row(2, "k1", "01ZZ1", "48", feb, t), _row(7, "k2", "01ZZ1", "6", feb, t)],
+               [_row(1, "k3", "02ZZ2", "8", t, t), _row(3, "k1", "01ZZ1", "1", t, t), _row(8, "k4", "01ZZ1", "3", feb, t)]]
+    emitted = []
+    for epoch, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, SCHEMA)
+        sink._store(batch, epoch)
+        for _ in range(2):
+            sink(batch, epoch)
+            landed = spark.createDataFrame([r for b in batches[:epoch + 1] for r in b], SCHEMA)
+            ledger = L.ingest_ledger(landed)
+            assert sorted(sink.ledger(landed).current(spark).collect()) == sorted(ledger.collect())
+            summary = U.grade_summary(U.monthly_vehicle_totals(L.scoped_events(ledger)), limits)
+            drop = "last_event_dt"
+            assert sorted(map(repr, sink.summary(spark).select(summary.columns).drop(drop).collect())) == sorted(map(repr, summary.drop(drop).collect()))
+        if epoch:
+            emitted.append(sorted((r.year_month, r.threshold_pct) for r in spark.read.parquet(f"{root}/alerts").collect()))
+    first = [("2024-01", 90), ("2024-01", 100)]
+    assert emitted == [first, [*first, ("2024-02", 80), ("2024-02", 90)], [*first, ("2024-02", 80), ("2024-02", 90), ("2024-02", 100)]]
+    assert [r.rows_loaded for r in spark.read.parquet(f"{root}/runs").orderBy("batch_id").collect()] == [0, 3, 0, 1]
 
 
 def test_load_of_rejects_only_then_valid_rows(spark, tmp_path):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from compare import assert_same, duck
 from fillwise.operators import ledger as L
 from fillwise.operators import usage as U
 from fillwise.plans import jobs
