@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.plates import clean_plate
+from .changes import path_exists
 
 DEFAULT_THRESHOLDS = (80, 90, 100)
 ALERT_KEY = ["year_month", "plate", "limit_bucket", "threshold_pct"]
@@ -101,6 +102,22 @@ def append_to_alert_log(outbox: DataFrame, log_path: str, mode: str = "append")
      .write.mode(mode).partitionBy("year_month").parquet(log_path))
 
 
+def send_alerts(candidates: DataFrame, alert_log: DataFrame, log_path: str, as_of: dt.datetime,
+                delivered: DataFrame | None = None) -> DataFrame:
+    """Append a message for every unsent alert to the log kept at ``log_path``, which adds to
+    ``alert_log``, and return the messages of this run.
+
+    Alerts that are in either log are left out, so a second run sends nothing.
+    """
+    spark = candidates.sparkSession
+    known = alert_log.select(*ALERT_KEY)
+    if path_exists(spark, log_path):
+        known = known.unionByName(spark.read.schema(known.schema).parquet(log_path))
+    outbox = alert_outbox(unsent_alerts(candidates, known), as_of, delivered).checkpoint(eager=True)
+    append_to_alert_log(outbox, log_path)
+    return outbox
+
+
 STATE_COLUMNS = ["year_month", "plate", "limit_bucket", "first_threshold_pct", "max_threshold_pct",
                  "usage_pct", "remaining_liters", "limit_liters", "consumed_liters", "total_amount_try",
                  "status", "mode", "unlimited", "sources", "last_event_dt", "first_triggered_at",

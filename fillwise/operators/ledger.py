@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ..functions.plates import clean_plate
 from ..functions.text import group_code
 from ..functions.times import year_month
+from .changes import path_exists
 from .sqltext import clean_plate_sql, ledger_cte
 
 LEDGER_COLUMNS = [
@@ -240,13 +241,27 @@ FROM a FULL OUTER JOIN b ON a.plate = b.plate
 
 # -- loading into a stored ledger ------------------------------------------------
 
+def read_table_or_none(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
+    """The table stored at ``path`` with the columns of ``like``, also while it holds no
+    rows; None before the first load."""
+    return spark.read.schema(like.schema).parquet(path) if path_exists(spark, path) else None
+
+
 def read_ledger(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
-    """The ledger stored at ``path`` with the column types of ``like``, also while it holds
-    no rows; None before the first load."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
-        return spark.read.schema(like.select(*LEDGER_COLUMNS).schema).parquet(path)
-    return None
+    """The ledger stored at ``path`` with the column types of ``like``."""
+    return read_table_or_none(spark, path, like.select(*LEDGER_COLUMNS))
+
+
+def load_name(source: str, as_of: dt.datetime) -> str:
+    return f"load={source}-{as_of:%Y%m%dT%H%M%S%f}"
+
+
+def record_run(spark: SparkSession, runs_path: str, source: str, as_of: dt.datetime, loaded: int, detail: str) -> None:
+    """Append one import run; one that loads nothing is a ``warning``."""
+    spark.createDataFrame(
+        [(source, as_of, as_of, "ok" if loaded else "warning", loaded, detail)],
+        "source string, started_at timestamp_ntz, finished_at timestamp_ntz, status string, "
+        "rows_loaded int, detail string").write.mode("append").parquet(runs_path)
 
 
 def load_events(landed: DataFrame, ledger_path: str, quarantine_path: str, runs_path: str,
@@ -269,13 +284,10 @@ def load_events(landed: DataFrame, ledger_path: str, quarantine_path: str, runs_
     new_rows.write.mode("append").partitionBy("year_month").parquet(ledger_path)
     rejected = marked.filter(F.col("reject_reason").isNotNull())
     (rejected.select(*[c for c in LEDGER_COLUMNS if c != "plate"], F.col("raw_plate").alias("plate"), "reject_reason")
-     .write.mode("overwrite").parquet(f"{quarantine_path}/load={source}-{as_of:%Y%m%dT%H%M%S%f}"))
+     .write.mode("overwrite").parquet(f"{quarantine_path}/{load_name(source, as_of)}"))
     landed_rows, rejects = marked.agg(F.count("*"), F.count("reject_reason")).first()
     counts = {"landed": landed_rows, "rejected": rejects, "inserted": new_rows.count()}
     counts["duplicate"] = counts["landed"] - counts["rejected"] - counts["inserted"]
-    spark.createDataFrame(
-        [(source, as_of, as_of, "ok" if counts["inserted"] else "warning", counts["inserted"],
-          f"landed={counts['landed']} rejected={counts['rejected']} duplicate={counts['duplicate']}")],
-        "source string, started_at timestamp_ntz, finished_at timestamp_ntz, status string, "
-        "rows_loaded int, detail string").write.mode("append").parquet(runs_path)
+    record_run(spark, runs_path, source, as_of, counts["inserted"],
+               f"landed={counts['landed']} rejected={counts['rejected']} duplicate={counts['duplicate']}")
     return counts

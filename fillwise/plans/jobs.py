@@ -145,9 +145,10 @@ def unsent_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_outbox(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Messages for every unsent alert, stamped with the run clock."""
-    unsent = A.unsent_alerts(_candidates(spark, folder), read_table(spark, folder, "alert_log"))
-    return A.alert_outbox(unsent, as_of or latest_landing(spark, folder))
+    """Messages for every unsent alert, stamped with the run clock and appended to an alert
+    log in a fresh folder under the session's checkpoint folder."""
+    return A.send_alerts(_candidates(spark, folder), read_table(spark, folder, "alert_log"),
+                         scratch_path(spark, "alert_log"), as_of or latest_landing(spark, folder))
 
 
 def _state(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -157,8 +158,13 @@ def _state(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -
 
 
 def refresh_alert_state(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """The open-alert table after merging every ledger month's alerts."""
-    return _state(spark, folder, as_of).select(
+    """The open-alert table after merging every ledger month's alerts, as stored in a fresh
+    folder under the session's checkpoint folder."""
+    path, stamp = scratch_path(spark, "alert_state"), as_of or latest_landing(spark, folder)
+    months = _ledger(spark, folder).select("year_month").distinct().checkpoint()
+    state = A.refresh_alert_state(_candidates(spark, folder), read_table(spark, folder, "alert_state"), months, stamp)
+    A.write_alert_state(state.checkpoint(), months, path)
+    return A.read_alert_state(spark, path).select(
         "year_month", "plate", "limit_bucket", "first_threshold_pct", "max_threshold_pct",
         "usage_pct", "status", "first_triggered_at", "last_seen_at")
 
@@ -335,8 +341,14 @@ def parse_archive_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_turpak_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive after loading every landed sale, last write wins per key."""
-    return _archive(spark, folder).select("event_key", "external_id", "load_id", "loaded_at",
+    """The archive after loading every landed sale, last write wins per key.
+
+    It is stored by month, beside the report of sales and litres per load day, in a fresh
+    folder under the session's checkpoint folder.
+    """
+    sales, out = read_table(spark, folder, "turpak_sales"), scratch_path(spark, "archive")
+    AR.store_archive_load(sales, f"{out}/archive", "all").write.parquet(f"{out}/report")
+    return AR.archive_table(sales, f"{out}/archive").current(spark).select("event_key", "external_id", "load_id", "loaded_at",
                                           "event_dt", "plate", "liters", "amount_try")
 
 
@@ -379,8 +391,11 @@ def flatten_fleet_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_petrol_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid Petrol transactions conformed and keyed, one per key."""
-    return AR.load_petrol_responses(read_table(spark, folder, "petrol_responses")).select(
+    """Valid Petrol transactions, one per key, as appended to a ledger in a fresh folder under
+    the session's checkpoint folder, with its quarantine and import run."""
+    responses, out = read_table(spark, folder, "petrol_responses"), scratch_path(spark, "petrol")
+    AR.store_petrol_load(responses, f"{out}/ledger", f"{out}/quarantine", f"{out}/runs", latest_landing(spark, folder))
+    return L.read_table_or_none(spark, f"{out}/ledger", AR.load_petrol_responses(responses)).select(
         "event_key", "external_id", "event_dt", "year_month", "plate", "liters", "amount_try",
         "unit_price_try", "station_code", "station_name", "receipt_no", "source")
 
