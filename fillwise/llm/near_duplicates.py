@@ -93,33 +93,50 @@ def bands(holder: np.ndarray, number: int) -> np.ndarray:
 
 
 def sketch_texts(documents: DataFrame, key: str, text: str, band_count: int, band_registers: int) -> DataFrame:
-    """``key, words, bands, shingles`` for each document: a digest of its words, the
-    band hashes and the shingle hashes; nulls where a text has no words."""
+    """``key, digest, words, bands`` for each document: hashes of its text and of its words,
+    and the band hashes; nulls where a text has no words."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 out = []
-                for own, content in batch.iloc[begin:begin + 500].itertuples(index=False):
+                for own, digest, content in batch.iloc[begin:begin + 500].itertuples(index=False):
                     found = WORD.findall(content.lower())
                     if not found:
-                        out.append((own, None, None, None))
+                        out.append((own, digest, None, None))
                         continue
                     items, counts = np.unique(shingles(found), return_counts=True)
                     holder = sketch(items, 1 + np.log(counts), band_count * band_registers)
-                    out.append((own, xxhash.xxh3_128_hexdigest(" ".join(found)), bands(holder, band_count),
-                                items.view(np.int64)))
-                table = pd.DataFrame(out, columns=["key", "words", "bands", "shingles"])
-                yield table.astype({"key": "Int64"})
+                    out.append((own, digest, xxhash.xxh3_128_hexdigest(" ".join(found)), bands(holder, band_count)))
+                yield pd.DataFrame(out, columns=["key", "digest", "words", "bands"]).astype({"key": "Int64"})
 
-    return (documents.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-            .mapInPandas(run, "key long, words string, bands array<long>, shingles array<long>"))
+    content = F.coalesce(text, F.lit(""))
+    return (documents.select(F.col(key).cast("long").alias("key"), F.xxhash64(content).alias("digest"), content.alias("text"))
+            .mapInPandas(run, "key long, digest long, words string, bands array<long>"))
 
 
-def similar(pairs: DataFrame, shingle_sets: DataFrame, threshold: float) -> DataFrame:
+def shingle_sets(documents: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """``node, shingles, n`` for the texts in ``wanted`` (``node, digest``).
+
+    Only these few are split again; storing the shingles of all texts would take more room
+    than the texts.  Copies fall together before texts move.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for begin in range(0, len(batch), 500):
+                some = batch.iloc[begin:begin + 500]
+                sets = [np.unique(shingles(WORD.findall(t.lower()))).view(np.int64) for t in some["text"]]
+                yield pd.DataFrame({"node": some["node"].to_numpy(), "shingles": sets, "n": [len(s) for s in sets]})
+
+    texts = documents.select(F.xxhash64(F.coalesce(text, F.lit(""))).alias("digest"), F.col(text).alias("text")).groupBy("digest").agg(F.first("text").alias("text"))
+    return (texts.join(wanted.hint("merge"), "digest").select("node", "text")
+            .mapInPandas(run, "node long, shingles array<long>, n int"))
+
+
+def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those ``pairs`` (``a, b``) whose shingle sets have a Jaccard similarity of ``threshold``."""
     sides = pairs
     for side in ("a", "b"):
-        sides = sides.join(shingle_sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}")), side)
+        sides = sides.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     sizes = F.size("of_a"), F.size("of_b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (sides.where(F.least(*sizes) >= threshold * F.greatest(*sizes))
@@ -195,15 +212,14 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
                      .withColumn("node", F.monotonically_increasing_id()), "sketches")
     # A distinct text is one node, its first row, whatever keys its rows have.
     nodes = stage(sketched.where(F.col("words").isNotNull()).groupBy("words")
-                  .agg(F.min("node").alias("node"), F.min("key").alias("name")), "distinct-texts")
+                  .agg(F.min("node").alias("node"), F.min_by("digest", "node").alias("digest"), F.min("key").alias("name")), "distinct-texts")
     # These tables grow with the corpus, so they are merged and not broadcast at any size.
     own = sketched.select("node", "bands").join(nodes.hint("merge"), "node", "left_semi")
     members = own.select("node", F.explode("bands").alias("bucket")).distinct()
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     crowded = stage(members.join(sizes.hint("merge"), "bucket"), "buckets")
-    sets = stage(sketched.select("node", "shingles")
-                 .join(crowded.select("node").distinct().hint("merge"), "node", "left_semi")
-                 .withColumn("n", F.size("shingles")), "shingle-sets")
+    wanted = crowded.select("node").distinct().hint("merge").join(nodes.select("node", "digest"), "node")
+    sets = stage(shingle_sets(documents, text, wanted), "shingle-sets")
     # The hub of a bucket is the text that shares most bands with most others.
     degree = crowded.groupBy("node").agg(F.sum("size").alias("degree"))
     crowded = stage(crowded.join(degree, "node").join(sets.select("node", "n"), "node").select("bucket", "node", "degree", "n"), "ranked-buckets")
