@@ -9,6 +9,7 @@ Writing and side effects live in the operator modules and in ``plans.sync``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -553,15 +554,22 @@ def sync_run(spark: SparkSession, folder: str, as_of: dt.datetime | None = None)
 
 
 def dashboard_month(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:
-    """The month dashboard's vehicle table (summary with drivers)."""
+    """The five parts of the month dashboard as tagged rows.
+
+    ``part`` is ``vehicles``, ``alerts``, ``health``, ``kpis`` or ``top``.  The columns of the
+    vehicle table are filled where a part has them; ``detail`` holds all its columns as JSON.
+    """
     ledger = _ledger(spark, folder)
     month = ym or latest_month(spark, folder)
     parts = SY.dashboard_month(ledger, read_table(spark, folder, "vehicle_limits"),
                                read_table(spark, folder, "alert_state"), _roster(spark, folder),
                                M.runs_from_landings(read_table(spark, folder, "fuel_events")), month,
                                latest_landing(spark, folder))
-    return parts["vehicles"].select("year_month", "plate", "status", "display_usage_pct", "total_liters",
-                                    "worst_bucket", "user_name", "directorate", "sources")
+    types = {f.name: f.dataType for f in parts["vehicles"].schema}
+    shared = ("year_month", "plate", "status", "display_usage_pct", "total_liters", "worst_bucket", "user_name", "directorate", "sources")
+    tagged = [df.select(F.lit(part).alias("part"), *[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in shared],
+                        F.to_json(F.struct("*")).alias("detail")) for part, df in parts.items()]
+    return reduce(DataFrame.unionByName, tagged)
 
 
 def report_datasets(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:

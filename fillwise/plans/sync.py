@@ -113,12 +113,12 @@ def dashboard_month(ledger: DataFrame, limits: DataFrame, alert_state: DataFrame
                     runs: DataFrame, ym: str, as_of: dt.datetime) -> dict[str, DataFrame]:
     """One month's leadership dashboard: the ledger after the fingerprint
     purge, summary rows with drivers, refreshed open alerts, source health,
-    KPIs and top consumers.  The summary is computed once and reused."""
+    KPIs and top consumers.  The summary is computed and stored once for all parts."""
     shell_kept, _ = D.dedupe_fingerprint(ledger, ym)
     purged = (ledger.filter((F.col("source") != "shell_excel") | (F.col("year_month") != ym))
               .unionByName(shell_kept))
     scoped = L.scoped_events(purged.filter(F.col("year_month") == ym))
-    summary = U.grade_summary(U.monthly_vehicle_totals(scoped), limits)
+    summary = U.grade_summary(U.monthly_vehicle_totals(scoped), limits).checkpoint(eager=True)
     drivers = R.driver_attribution(summary, roster)
     vehicles = summary.join(drivers, ["year_month", "plate"], "left")
     candidates = A.alert_candidates(summary)

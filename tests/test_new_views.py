@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from fillwise.operators.dedupe import pump_card_overlap
 from fillwise.operators.roster import ROSTER_FIELDS, roster_gaps
+from fillwise.plans import jobs
 
 
 def test_days_with_both_kinds_of_fill(spark):
@@ -27,3 +28,14 @@ def test_only_larger_gaps_are_reported(spark):
                                    f"plate string, {fields}, roster_date date, driver_file_name string, driver_sheet_name string, row_no int")
     got = roster_gaps(totals, roster, 30).select("plate", "roster_date", "gap_days").collect()
     assert [tuple(r) for r in got] == [("B", dt.date(2024, 2, 29), 31)]
+
+
+def test_dashboard_holds_all_parts_of_one_month(spark, odd_dir):
+    rows = jobs.dashboard_month(spark, odd_dir).collect()
+    parts = {p: [r for r in rows if r.part == p] for p in ("vehicles", "alerts", "health", "kpis", "top")}
+    assert sum(map(len, parts.values())) == len(rows) and parts["vehicles"]
+    (kpis,) = parts["kpis"]
+    assert kpis.total_liters == sum(r.total_liters for r in parts["vehicles"])
+    plates = {r.plate for r in parts["vehicles"]}
+    assert {r.plate for r in parts["top"] + parts["alerts"]} <= plates and len(parts["top"]) <= 8
+    assert all("last_sync_at" in r.detail or "status" in r.detail for r in parts["health"]) and len(parts["health"]) == 3
