@@ -123,6 +123,28 @@ def roster_gaps(totals: DataFrame, roster: DataFrame, max_gap_days: int) -> Data
             .select("year_month", "plate", "last_fill_date", "roster_date", "gap_days", "user_name", "driver_file_name"))
 
 
+def roster_periods(roster: DataFrame) -> DataFrame:
+    """The roster as periods of validity: any date finds a vehicle's driver by a range lookup.
+
+    Every date belongs to the roster nearest to it, the earlier one if it lies halfway between
+    two.  The first period of a plate is open to the past and the last to the future.  Undated
+    rows count only for plates without a dated one.
+    """
+    same_day = Window.partitionBy("plate", "roster_date").orderBy(
+        F.col("driver_file_name").desc(), F.col("driver_sheet_name").desc(), F.col("row_no").asc())
+    one = roster.withColumn("_rn", F.row_number().over(same_day)).where("_rn = 1")
+    by_date = Window.partitionBy("plate").orderBy(F.col("roster_date").asc_nulls_first())
+    neighbours = one.withColumns({"_before": F.lag("roster_date").over(by_date), "_after": F.lead("roster_date").over(by_date)})
+
+    def last_day(earlier: str, later: str) -> Column:
+        return F.date_add(earlier, F.floor(F.datediff(later, earlier) / 2).cast("int"))
+
+    return neighbours.where(F.col("roster_date").isNotNull() | F.col("_after").isNull()).select(
+        "plate", "roster_date", F.date_add(last_day("_before", "roster_date"), 1).alias("valid_from"),
+        last_day("roster_date", "_after").alias("valid_to"), "user_name", "position", "directorate",
+        "driver_file_name", "driver_sheet_name")
+
+
 def write_roster(roster: DataFrame, path: str) -> None:
     """The roster as a dated dimension table (a new table per build)."""
     roster.write.mode("errorifexists").parquet(path)
@@ -192,3 +214,25 @@ FROM picks WHERE rn = 1
 
 
 DRIVER_ATTRIBUTION_SQL = _attribution_sql()
+
+ROSTER_PERIODS_SQL = f"""
+WITH roster AS ({ROSTER_HISTORY_SQL}),
+one AS (
+  SELECT * FROM roster
+  QUALIFY row_number() OVER (PARTITION BY plate, roster_date
+                             ORDER BY driver_file_name DESC, driver_sheet_name DESC, row_no) = 1
+),
+usable AS (
+  SELECT o.* FROM one o
+  WHERE roster_date IS NOT NULL OR NOT EXISTS (SELECT 1 FROM one d WHERE d.plate = o.plate AND d.roster_date IS NOT NULL)
+),
+near AS (
+  SELECT u.*, (SELECT max(b.roster_date) FROM usable b WHERE b.plate = u.plate AND b.roster_date < u.roster_date) AS before_date,
+         (SELECT min(a.roster_date) FROM usable a WHERE a.plate = u.plate AND a.roster_date > u.roster_date) AS after_date
+  FROM usable u
+)
+SELECT plate, roster_date, before_date + CAST((roster_date - before_date) // 2 + 1 AS INTEGER) AS valid_from,
+       roster_date + CAST((after_date - roster_date) // 2 AS INTEGER) AS valid_to,
+       user_name, position, directorate, driver_file_name, driver_sheet_name
+FROM near
+"""

@@ -196,6 +196,14 @@ def roster_history(spark: SparkSession, folder: str) -> DataFrame:
     return _roster(spark, folder)
 
 
+def roster_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's drivers with their periods, as stored in a fresh dimension table under
+    the session's checkpoint folder."""
+    path = scratch_path(spark, "roster_periods")
+    R.write_roster(R.roster_periods(_roster(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 def driver_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Driver of each vehicle-month from the nearest dated roster."""
     return R.driver_attribution(_summary(spark, folder), _roster(spark, folder)).select(
@@ -368,6 +376,11 @@ def three_source_view(spark: SparkSession, folder: str) -> DataFrame:
     return AR.three_source_view(_ledger(spark, folder), _archive(spark, folder))
 
 
+def fuel_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, monthly and overall fuel figures, per provider and for all together."""
+    return AR.fuel_rollup(three_source_view(spark, folder))
+
+
 def conform_turpak_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Operational pump sales conformed for the ledger."""
     return AR.conform_turpak_sales(read_table(spark, folder, "turpak_sales")).select(

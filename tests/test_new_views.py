@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from fillwise.operators.dedupe import pump_card_overlap
-from fillwise.operators.roster import ROSTER_FIELDS, roster_gaps
+from fillwise.operators.roster import ROSTER_FIELDS, nearest_roster, roster_gaps, roster_periods
 from fillwise.plans import jobs
 
 
@@ -39,3 +39,19 @@ def test_dashboard_holds_all_parts_of_one_month(spark, odd_dir):
     plates = {r.plate for r in parts["vehicles"]}
     assert {r.plate for r in parts["top"] + parts["alerts"]} <= plates and len(parts["top"]) <= 8
     assert all("last_sync_at" in r.detail or "status" in r.detail for r in parts["health"]) and len(parts["health"]) == 3
+
+
+def test_every_date_falls_into_the_period_of_the_nearest_roster(spark):
+    """Made-up rosters: two close ones, two files of one day, and a plate without any date."""
+    dates = [("A", 5, "f1"), ("A", 12, "f2"), ("A", 13, "f3"), ("A", 13, "f4"), ("A", None, "f0"), ("B", None, "f0"), ("B", None, "f5")]
+    rows = [(p, *[f] * len(ROSTER_FIELDS), d and dt.date(2024, 3, d), f, "s", 1) for p, d, f in dates]
+    roster = spark.createDataFrame(rows, "plate string, " + ", ".join(f"{f} string" for f in ROSTER_FIELDS)
+                                   + ", roster_date date, driver_file_name string, driver_sheet_name string, row_no int")
+    periods = roster_periods(roster).collect()
+    days = [dt.date(2024, 2, 20) + dt.timedelta(i) for i in range(40)]
+    targets = spark.createDataFrame([(p, d) for p in "AB" for d in days], "plate string, day date")
+    nearest = nearest_roster(targets.withColumn("ref_dt", targets["day"]), roster, ["day"]).collect()
+    for r in nearest:
+        (found,) = [p for p in periods if p.plate == r.plate and (p.valid_from or r.day) <= r.day <= (p.valid_to or r.day)]
+        assert found.driver_file_name == r.driver_file_name
+    assert [p.valid_to for p in periods if p.driver_file_name == "f1"] == [dt.date(2024, 3, 8)]
