@@ -32,11 +32,13 @@ def _fold(parts: int) -> Column:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places of each kind."""
     found = read_table(spark, folder, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
     return found.select("doc_id", *_span_columns(F.col("found"), personal_data.BASE_KINDS))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and places of each kind."""
     found, _ = secret_scan.scan_documents(read_table(spark, folder, "documents").select("doc_id", "text"), "text")
     return found.select("doc_id", *_span_columns(F.col("spans"), secret_scan.BASE_KINDS))
 
@@ -61,11 +63,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
     pages = main_text.main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in a benchmark, and in which items."""
     found = decontamination.find_passages(read_table(spark, folder, "documents").select("doc_id", "text"),
                                           read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
@@ -80,10 +84,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document."""
     return near_duplicates.similar_groups(read_table(spark, folder, "documents"))
 
 
 def mixture_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mixed corpus takes."""
     return mixing.Mixture(read_table(spark, folder, "documents")).usage("doc_id")
 
 
