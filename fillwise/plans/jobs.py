@@ -32,6 +32,7 @@ from ..functions.fuel import archive_fuel_class, ledger_fuel_class
 from ..operators import conform as CF
 from ..session import scratch_path
 from . import sync as SY
+from .feeds import load_feeds
 from ..tables import read_table
 
 
@@ -388,10 +389,21 @@ def conform_turpak_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """All valid rows of one sync's feeds before key dedupe."""
-    return AR.union_feeds(read_table(spark, folder, "petrol_responses"),
-                          read_table(spark, folder, "turpak_sales"),
-                          read_table(spark, folder, "fuel_events"))
+    """All valid rows of one sync's feeds before key dedupe.
+
+    Each feed is stored by itself in a fresh folder under the session's checkpoint folder,
+    beside the run records; one that cannot be read does not stop the others.
+    """
+    def feed(conform, table):
+        return [lambda: conform(read_table(spark, folder, table))]
+
+    out = scratch_path(spark, "feeds")
+    rows, runs = load_feeds(spark, {"petrol": feed(AR.petrol_feed, "petrol_responses"), "turpak": feed(AR.pump_feed, "turpak_sales"),
+                                    "shell_excel": feed(AR.shell_feed, "fuel_events")}, out, dt.datetime.now())
+    runs.write.parquet(f"{out}/runs")
+    if rows is None:
+        raise RuntimeError(f"no feed could be read; see {out}/runs")
+    return rows
 
 
 def petrol_envelope_status(spark: SparkSession, folder: str) -> DataFrame:

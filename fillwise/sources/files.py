@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 class FeedFormat:
     """How one provider's exports are written."""
     feed: str
-    path: str
-    kind: str = "csv"            # "csv" or "json"
+    path: str | list[str]
+    kind: str = "csv"            # "csv", "json", or "any csv" to find out each file's format
     sep: str = ","
     encoding: str = "UTF-8"
     header: bool = True
@@ -52,9 +52,42 @@ def read_feed(spark: SparkSession, fmt: FeedFormat) -> DataFrame:
                      *[F.col(f"`{c}`") for c in df.columns])
 
 
+SEPARATORS = (",", ";", "\t", "|")
+#: The encoding of files that are not UTF-8.
+LEGACY_ENCODING = "windows-1254"
+
+
+def csv_formats(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``path, encoding, sep, header`` of every CSV file below ``path``; empty files are left out.
+
+    A file is UTF-8 if all its lines are, as one Turkish letter may come late.  The separator
+    is the one that stands most often outside quotes in the first line.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path).where("value <> ''")
+             .select(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"), F.is_valid_utf8("value").alias("utf8"),
+                     F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).alias("at"), "value"))
+    files = lines.groupBy("path").agg(F.min_by("value", "at").alias("header"), F.every("utf8").alias("utf8"))
+    bare = F.regexp_replace("header", '"[^"]*"', "")
+    counted = [F.struct(F.size(F.split(bare, re.escape(sep))).alias("n"), F.lit(-rank).alias("rank"), F.lit(sep).alias("sep"))
+               for rank, sep in enumerate(SEPARATORS)]
+    return files.select("path", F.when(F.col("utf8"), "UTF-8").otherwise(LEGACY_ENCODING).alias("encoding"),
+                        F.greatest(*counted)["sep"].alias("sep"), F.col("header").cast("binary").alias("header"))
+
+
+def read_any_csv(spark: SparkSession, feed: str, path: str | list[str]) -> DataFrame:
+    """CSV files of mixed encodings, separators and columns; files written alike share one scan."""
+    alike = csv_formats(spark, path).groupBy("encoding", "sep", "header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    # Names such as "export[1].csv" are no patterns.
+    formats = [FeedFormat(feed, [re.sub(r"([\[\]{}*?\\])", r"\\\1", p) for p in f.paths], sep=f.sep, encoding=f.encoding)
+               for f in alike.orderBy("paths").collect()]
+    if not formats:
+        raise FileNotFoundError(f"no CSV file with content in {path}")
+    return read_provider_files(spark, formats)
+
+
 def read_provider_files(spark: SparkSession, formats: list[FeedFormat]) -> DataFrame:
     """Every feed's rows in one frame; columns a feed lacks are NULL."""
-    frames = [read_feed(spark, f) for f in formats]
+    frames = [read_any_csv(spark, f.feed, f.path) if f.kind == "any csv" else read_feed(spark, f) for f in formats]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

@@ -3,8 +3,9 @@
 Rows are the elements ``SALESTRANSACTIONINFO``, ``SALESTRANSACTIONINFO_WITH_RID``
 or ``SHELL2CUSTRESPONSEOFONLINETRN`` in any namespace and any letter case; a
 body with a ``Fault`` is rejected; when a body has no rows but carries escaped
-XML inside ``...Result`` nodes, that XML is unescaped and read again.  All
-matching is regex extraction on the JVM, one body per row.
+XML inside ``...Result`` nodes, that XML is unescaped and read again.  Patterns find
+the rows and their fields; Spark's XML parser reads the values, so character references
+and CDATA sections come out as text.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_TAGS = "SALESTRANSACTIONINFO_WITH_RID|SALESTRANSACTIONINFO|SHELL2CUSTRESPONSEOFONLINETRN"
-_ROW = rf"(?is)<(?:[\w.-]+:)?({ROW_TAGS})\b[^>]*>(.*?)</(?:[\w.-]+:)?\1\s*>"
-_FIELD = r"(?s)<(?:[\w.-]+:)?([\w.-]+)\b[^>/]*>([^<]*)</"
+_ROW = rf"(?is)<(?:[\w.-]+:)?({ROW_TAGS})\b[^>]*(?<!/)>(.*?)</(?:[\w.-]+:)?\1\s*>"
+_FIELD = r"(?s)<(?:[\w.-]+:)?([\w.-]+)(?:\s[^>]*)?(?<!/)>((?:<!\[CDATA\[.*?\]\]>|[^<])*)</"
 _RESULT = r"(?is)<(?:[\w.-]+:)?(\w*result)\b[^>]*>(.*?)</(?:[\w.-]+:)?\1\s*>"
 _FAULT = r"(?i)<(?:[\w.-]+:)?Fault\b"
 _PROCESS = r"(?is)<(?:[\w.-]+:)?PROCESSRESULT\b[^>]*>([^<]*)<"
@@ -26,6 +27,14 @@ def unescape_xml(c: Column) -> Column:
     return c
 
 
+def xml_texts(parts: Column) -> Column:
+    """The text of each piece of XML; pieces that are not well-formed keep their plain entities."""
+    each = F.array_join(F.transform(parts, lambda p: F.concat(F.lit("<v>"), p, F.lit("</v>"))), "")
+    read = F.from_xml(F.concat(F.lit("<x>"), each, F.lit("</x>")), "v array<string>")["v"]
+    plain = F.transform(parts, unescape_xml)
+    return F.transform(F.when(F.size(read) == F.size(parts), read).otherwise(plain), lambda v: F.trim(F.coalesce(v, F.lit(""))))
+
+
 def _rows(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(_ROW), 2)
 
@@ -34,14 +43,14 @@ def read_soap_rows(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per transaction element with a tag -> text map (tags as
     upper-case letters and digits, the way aliases are compared);
     faults and bodies without rows come out with a ``reject_reason``."""
-    b = F.col(body_col)
+    b = F.coalesce(body_col, F.lit(""))
     direct = _rows(b)
     inner = unescape_xml(F.array_join(F.regexp_extract_all(b, F.lit(_RESULT), 2), " "))
     rows = F.when(F.size(direct) > 0, direct).otherwise(_rows(inner))
     df = bodies.withColumns({
         "_fault": b.rlike(_FAULT),
         "_rows": rows,
-        "process_result": F.nullif(F.regexp_extract(F.coalesce(b, F.lit("")), _PROCESS, 1), F.lit("")),
+        "process_result": F.nullif(F.regexp_extract(b, _PROCESS, 1), F.lit("")),
     })
     rejected = df.filter(F.col("_fault") | (F.size("_rows") == 0)).select(
         *[c for c in bodies.columns], F.lit(None).cast("int").alias("pos"),
@@ -51,7 +60,7 @@ def read_soap_rows(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     x = ok.select(*bodies.columns, "process_result", F.posexplode("_rows").alias("pos", "_xml"))
     names = F.transform(F.regexp_extract_all(F.col("_xml"), F.lit(_FIELD), 1),
                         lambda n: F.regexp_replace(F.upper(n), r"(?U)[^\p{L}\p{N}]", ""))
-    values = F.transform(F.regexp_extract_all(F.col("_xml"), F.lit(_FIELD), 2), lambda v: F.trim(unescape_xml(v)))
+    values = xml_texts(F.regexp_extract_all(F.col("_xml"), F.lit(_FIELD), 2))
     # A tag that repeats inside one row keeps its first value, so a duplicate
     # never fails the map.
     pairs = F.arrays_zip(names.alias("k"), values.alias("v"))
