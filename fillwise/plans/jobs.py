@@ -9,6 +9,7 @@ Writing and side effects live in the operator modules and in ``plans.sync``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,13 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
     return U.grade_summary(totals, read_table(spark, folder, "vehicle_limits"))
 
 
+def _stored(rows: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Write ``rows`` as the table at ``path`` and read them back from there."""
+    write(rows, path)
+    stored = L.read_table_or_none(rows.sparkSession, path, rows)
+    return rows if stored is None else stored.select(*rows.columns)
+
+
 # -- ledger -----------------------------------------------------------------
 
 def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +103,13 @@ def monthly_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Every vehicle-month graded against its limits (the flagship job)."""
+    """Every vehicle-month graded against its limits (the flagship job), as stored by month in
+    a fresh summary table under the session's checkpoint folder."""
+    return _stored(graded_months(spark, folder), scratch_path(spark, "summary"), U.write_summary)
+
+
+def graded_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the monthly summary, without storing them."""
     return _summary(spark, folder).select(
         "year_month", "plate", "total_liters", "limit_mode", "unlimited",
         "combined_limit_liters", "combined_usage_pct", "combined_remaining_liters",
@@ -185,16 +199,20 @@ def active_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reset_month_alerts(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:
-    """Both alert tables without one month (default: the latest ledger month)."""
-    return A.reset_month(read_table(spark, folder, "alert_log"), read_table(spark, folder, "alert_state"),
-                         ym or latest_month(spark, folder))
+    """Both alert tables without one month (default: the latest ledger month), as stored in new
+    tables under the session's checkpoint folder."""
+    month, out = ym or latest_month(spark, folder), scratch_path(spark, "alerts_reset")
+    log, state = [_stored(read_table(spark, folder, name), f"{out}/{name}", lambda table, path: A.write_without_month(table, month, path))
+                  for name in ("alert_log", "alert_state")]
+    return A.reset_month(log, state, month)
 
 
 # -- drivers ----------------------------------------------------------------
 
 def roster_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The dated driver roster built from workbook cells."""
-    return _roster(spark, folder)
+    """The dated driver roster built from workbook cells, as stored in a new dimension table
+    under the session's checkpoint folder."""
+    return _stored(_roster(spark, folder), scratch_path(spark, "roster"), R.write_roster)
 
 
 def roster_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,10 +233,13 @@ def driver_attribution(spark: SparkSession, folder: str) -> DataFrame:
 # -- limits table -----------------------------------------------------------
 
 def upsert_limits(spark: SparkSession, folder: str) -> DataFrame:
-    """The limits table after applying every limit-file patch in order."""
-    table, _ = LT.upsert_limits(read_table(spark, folder, "vehicle_limits"),
-                                read_table(spark, folder, "limit_changes"))
-    return table
+    """The limits table after applying every limit-file patch in order, as stored in a new table
+    beside the number of patches, under the session's checkpoint folder."""
+    table, patches = LT.upsert_limits(read_table(spark, folder, "vehicle_limits"),
+                                      read_table(spark, folder, "limit_changes"))
+    out = scratch_path(spark, "limits")
+    patches.write.parquet(f"{out}/patches")
+    return _stored(table, f"{out}/limits", LT.write_limits)
 
 
 def backfill_limits(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,9 +256,11 @@ def parse_limit_numbers(spark: SparkSession, folder: str) -> DataFrame:
 # -- comments ---------------------------------------------------------------
 
 def upsert_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly comment table after applying every edit."""
-    table, _ = C.upsert_comments(read_table(spark, folder, "comment_edits"))
-    return table
+    """The monthly comment table after applying every edit, as stored in a new table beside the
+    rejected edits and their reasons, under the session's checkpoint folder."""
+    table, rejects = C.upsert_comments(read_table(spark, folder, "comment_edits"))
+    out = scratch_path(spark, "comments")
+    return _stored(table, f"{out}/comments", lambda rows, path: C.write_comments(rows, rejects, path, f"{out}/rejects"))
 
 
 def month_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,9 +329,11 @@ def tank_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_tank_readings(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """The tank table after loading every report in order."""
-    readings = _readings(spark, folder)
-    table = TK.upsert_tank_readings(readings, as_of or latest_landing(spark, folder))
+    """The tank table after loading every report in order, as stored by day in a fresh folder
+    under the session's checkpoint folder, beside a line of risk counts for each day."""
+    readings, out = _readings(spark, folder).checkpoint(), scratch_path(spark, "tanks")
+    TK.zone_counts_text(TK.risk_zone_counts(readings)).write.parquet(f"{out}/counts")
+    table = _stored(TK.upsert_tank_readings(readings, as_of or latest_landing(spark, folder)), f"{out}/readings", TK.write_tank_table)
     return table.select("event_datetime", "gos_number", "report_id", "row_number",
                         "fuel_level_before_filling_pct", "risk_zone")
 
@@ -469,8 +494,10 @@ def dedupe_natural_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_fingerprint(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:
-    """Shell ledger rows kept after removing fingerprint repeats."""
-    kept, _ = D.dedupe_fingerprint(_ledger(spark, folder), ym)
+    """Shell ledger rows kept after removing fingerprint repeats; the number of removed rows is
+    stored in a fresh folder under the session's checkpoint folder."""
+    kept, removed = D.dedupe_fingerprint(_ledger(spark, folder), ym)
+    removed.write.parquet(scratch_path(spark, "fingerprints_removed"))
     return kept.select("event_key", "id", "plate", "event_dt", "liters")
 
 
@@ -486,17 +513,24 @@ def classify_fuel(spark: SparkSession, folder: str) -> DataFrame:
 # -- maintenance --------------------------------------------------------------
 
 def zero_source_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month: pump rows and how many had money to zero."""
-    _, counts = M.zero_source_amounts(_ledger(spark, folder))
+    """Per month: pump rows and how many had money to zero.
+
+    The months with such rows are rewritten in a fresh ledger under the session's checkpoint folder.
+    """
+    ledger, counts = M.zero_source_amounts(_ledger(spark, folder))
+    counts = counts.checkpoint()
+    M.rewrite_months(ledger.join(counts.where("changed > 0"), "year_month", "left_semi"), scratch_path(spark, "pump_money"))
     return counts
 
 
 def repair_plates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored table: rows, plates that change and key collisions."""
-    return M.repair_plates_report(read_table(spark, folder, "fuel_events"),
-                                  read_table(spark, folder, "vehicle_limits"),
-                                  read_table(spark, folder, "alert_log"),
-                                  read_table(spark, folder, "alert_state"))
+    """Per stored table: rows, plates that change and key collisions.
+
+    The repaired tables are written to a fresh folder under the session's checkpoint folder.
+    """
+    tables = [read_table(spark, folder, name) for name in ("fuel_events", "vehicle_limits", "alert_log", "alert_state")]
+    M.write_repaired(*tables, scratch_path(spark, "plates_repaired"))
+    return M.repair_plates_report(*tables)
 
 
 def refresh_ranges(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
