@@ -607,9 +607,10 @@ def _tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
 def sync_run(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
     """One scheduled sync; its outputs go to a fresh folder under the
     session's checkpoint folder and the step counts are returned."""
-    tables = _tables(spark, folder, ("fuel_events", "petrol_responses", "turpak_sales", "vehicle_limits",
-                                     "alert_log", "alert_state"))
-    return SY.sync_run(spark, tables, scratch_path(spark, "sync_run"), as_of or latest_landing(spark, folder))
+    tables = _tables(spark, folder, ("fuel_events", "vehicle_limits", "alert_log", "alert_state"))
+    feeds = {"petrol": [lambda: AR.load_petrol_responses(read_table(spark, folder, "petrol_responses"))],
+             "turpak": [lambda: AR.conform_turpak_sales(read_table(spark, folder, "turpak_sales"))]}
+    return SY.sync_run(spark, tables, feeds, scratch_path(spark, "sync_run"), as_of or latest_landing(spark, folder))
 
 
 def dashboard_month(spark: SparkSession, folder: str, ym: str | None = None) -> DataFrame:

@@ -9,13 +9,13 @@ new tables or by replacing only the months they touch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts as A
-from ..operators import archive as AR
 from ..operators import dedupe as D
 from ..operators import ledger as L
 from ..operators import maintenance as M
@@ -23,6 +23,7 @@ from ..operators import roster as R
 from ..operators import usage as U
 from ..operators import views as V
 from ..operators.conform import normalize_shell_upload
+from .feeds import load_feeds
 
 REPORT_DETAIL_ROWS = 5000
 REPORT_ALERT_COLUMNS = ["year_month", "plate", "limit_bucket", "first_threshold_pct", "max_threshold_pct",
@@ -70,21 +71,35 @@ def write_report(report: dict[str, DataFrame], out_dir: str, fmt: str = "parquet
             writer.parquet(f"{out_dir}/{name}")
 
 
-def sync_run(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, as_of: dt.datetime,
-             ym: str | None = None) -> DataFrame:
+def within_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The fills of ``rows`` in the time that a sync re-reads for their source.
+
+    The chunks of a source follow each other, so its first start and last end bound them;
+    this leaves one row for each source to join.
+    """
+    spans = ranges.groupBy("source").agg(F.min("chunk_start").alias("__from"), F.max("chunk_end").alias("__to"))
+    return (rows.join(F.broadcast(spans), "source").where((F.col("event_dt") >= F.col("__from")) & (F.col("event_dt") <= F.col("__to")))
+            .select(*rows.columns))
+
+
+def sync_run(spark: SparkSession, tables: dict[str, DataFrame], feeds: dict[str, list[Callable[[], DataFrame]]],
+             out_dir: str, as_of: dt.datetime, ym: str | None = None) -> DataFrame:
     """One scheduled sync over landed data; returns one row per step with its count.
 
-    Steps: zero pump money on the ledger, choose re-read ranges, load the
-    Petrol responses and pump sales as new ledger keys, summarise the month,
+    Steps: zero pump money on the ledger, choose re-read ranges, load the fills of
+    all ``feeds`` in these ranges as new ledger keys, summarise the month,
     log unsent alerts and refresh the open-alert table, write the report.
+    A feed that cannot be read is recorded as such and does not stop the sync.
     """
     ledger = L.ingest_ledger(tables["fuel_events"])
     ledger, zero_counts = M.zero_source_amounts(ledger)
     ranges = M.refresh_ranges(ledger, as_of)
     max_id = tables["fuel_events"].agg(F.max("id")).first()[0] or 0
-    petrol = AR.load_petrol_responses(tables["petrol_responses"])
-    pump = AR.conform_turpak_sales(tables["turpak_sales"])
-    incoming = _ledger_rows([petrol, pump], as_of, max_id + 1).checkpoint(eager=True)
+    ranges = ranges.checkpoint(eager=True)
+    due = {source: [lambda read=read: within_ranges(read(), ranges) for read in ways] for source, ways in feeds.items()}
+    loaded, runs = load_feeds(spark, due, f"{out_dir}/feeds", as_of)
+    runs.write.parquet(f"{out_dir}/runs")
+    incoming = _ledger_rows([ledger.limit(0) if loaded is None else loaded], as_of, max_id + 1).checkpoint(eager=True)
     new_rows = append_new_events(ledger, incoming).checkpoint(eager=True)
     ledger = ledger.unionByName(new_rows.select(*L.LEDGER_COLUMNS)).checkpoint(eager=True)
     ledger.write.mode("errorifexists").partitionBy("year_month").parquet(f"{out_dir}/ledger")
@@ -102,7 +117,7 @@ def sync_run(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, as
     state.write.mode("errorifexists").partitionBy("year_month").parquet(f"{out_dir}/alert_state")
     write_report(report_datasets(summary, scoped, state, month), f"{out_dir}/report")
     steps = [("zero_pump_money", zero_counts.agg(F.sum("changed")).first()[0] or 0),
-             ("refresh_chunks", ranges.count()), ("loaded_rows", new_rows.count()),
+             ("refresh_chunks", ranges.count()), ("failed_feeds", runs.where("status = 'error'").count()), ("loaded_rows", new_rows.count()),
              ("summary_rows", summary.count()), ("alerts_sent", outbox.count()),
              ("open_alerts", state.count())]
     return spark.createDataFrame([(month, s, int(n)) for s, n in steps],

@@ -10,6 +10,7 @@ import datetime as dt
 from fillwise.operators.conform import match_columns, normalize_shell_upload
 from fillwise.plans import jobs
 from fillwise.plans.feeds import load_feeds
+from fillwise.plans.sync import within_ranges
 from fillwise.sources import files as FS
 from fillwise.sources.soap import read_soap_rows
 
@@ -70,3 +71,22 @@ def test_feeds_load_from_a_folder_that_lacks_tables(spark, tmp_path):
     columns = "id long, source string, event_key string, plate string, event_dt timestamp_ntz, year_month string, liters decimal(12,3)"
     spark.createDataFrame(events, columns.replace("decimal(12,3)", "double")).write.parquet(f"{tmp_path}/fuel_events.parquet")
     assert [r.event_key for r in jobs.union_feeds(spark, str(tmp_path)).collect()] == ["k"]
+
+
+def test_a_sync_loads_what_is_due_and_survives_a_missing_feed(spark, odd_dir, tmp_path):
+    for name in ("fuel_events", "vehicle_limits", "alert_log", "alert_state", "turpak_sales"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+    steps = {r.step: r["count"] for r in jobs.sync_run(spark, str(tmp_path)).collect()}
+    assert steps["failed_feeds"] == 1 and steps["summary_rows"] > 0
+
+
+def test_only_fills_in_the_ranges_are_due(spark):
+    def at(day, hour=0):
+        return dt.datetime(2024, 5, day, hour)
+
+    ranges = spark.createDataFrame([("a", at(1), at(2)), ("a", at(2), at(2, 12)), ("b", at(5), at(6))],
+                                   "source string, chunk_start timestamp_ntz, chunk_end timestamp_ntz")
+    fills = spark.createDataFrame([("a", at(1)), ("a", at(2, 12)), ("a", at(2, 13)), ("b", at(2)), ("b", at(5, 3)), ("c", at(5)), ("a", None)],
+                                  "source string, event_dt timestamp_ntz")
+    got = sorted((r.source, r.event_dt) for r in within_ranges(fills, ranges).collect())
+    assert got == [("a", at(1)), ("a", at(2, 12)), ("b", at(5, 3))]
