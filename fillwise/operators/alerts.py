@@ -213,10 +213,10 @@ def active_alerts(state: DataFrame, drivers: DataFrame | None = None, n: int = 5
 
 def reset_month(alert_log: DataFrame, alert_state: DataFrame, ym: str) -> DataFrame:
     """Both alert tables without month ``ym``, tagged by table."""
-    log = alert_log.filter(F.col("year_month") != ym).select(
+    log = alert_log.filter(~F.col("year_month").eqNullSafe(ym)).select(
         F.lit("alert_log").alias("table"), "year_month", "plate", "limit_bucket",
         F.col("threshold_pct").cast("int"))
-    state = alert_state.filter(F.col("year_month") != ym).select(
+    state = alert_state.filter(~F.col("year_month").eqNullSafe(ym)).select(
         F.lit("alert_state").alias("table"), "year_month", "plate", "limit_bucket",
         F.lit(None).cast("int").alias("threshold_pct"))
     return log.unionByName(state)
@@ -225,7 +225,7 @@ def reset_month(alert_log: DataFrame, alert_state: DataFrame, ym: str) -> DataFr
 def write_without_month(table: DataFrame, ym: str, out_path: str) -> None:
     """Write ``table`` minus month ``ym`` as a new table at ``out_path``: the
     month leaves no partition behind because the new table never had one."""
-    table.filter(F.col("year_month") != ym).write.mode("errorifexists").partitionBy("year_month").parquet(out_path)
+    table.filter(~F.col("year_month").eqNullSafe(ym)).write.mode("errorifexists").partitionBy("year_month").parquet(out_path)
 
 
 # -- SQL restatements (DuckDB, tables registered as views under their names) ----
@@ -275,10 +275,10 @@ def _reset_sql() -> str:
 WITH {ledger_cte()},
 m AS (SELECT max(year_month) AS ym FROM ledger)
 SELECT 'alert_log' AS "table", year_month, plate, limit_bucket, threshold_pct
-FROM alert_log WHERE year_month <> (SELECT ym FROM m)
+FROM alert_log WHERE year_month IS DISTINCT FROM (SELECT ym FROM m)
 UNION ALL
 SELECT 'alert_state', year_month, plate, limit_bucket, CAST(NULL AS INTEGER)
-FROM alert_state WHERE year_month <> (SELECT ym FROM m)
+FROM alert_state WHERE year_month IS DISTINCT FROM (SELECT ym FROM m)
 """
 
 
