@@ -177,10 +177,6 @@ def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
                          F.explode(F.slice("shared", 1, early)["shingle"]).alias("shingle")), "rare-shingles")
 
 
-def _pair(one: str, other: str) -> list[Column]:
-    return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
-
-
 def possible_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` of different groups in ``texts`` (``node, group, shingles``) that can
     be similar; no similar pair is missing.
