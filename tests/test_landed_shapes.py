@@ -31,6 +31,19 @@ def test_petrol_payloads_keep_every_transaction(spark):
     assert [(r.rrpid, r.plate, r.group_name) for r in flat] == [("x", "06BB2", "g"), ("y", "06BB2", "g")]
 
 
+def python_steps(df):
+    """How often the plan of ``df`` hands rows to Python: a few at a time, and in Arrow batches."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("BatchEvalPython"), plan.count("ArrowEvalPython")
+
+
+def test_long_petrol_bodies_reach_python_once_and_a_few_at_a_time(spark):
+    df = spark.createDataFrame([(1, body([{"rrpid": "r"}], 2))], "response_id long, body string")
+    flat = P.flatten_payload(df)
+    assert python_steps(flat) == (1, 0)
+    assert [r.rrpid for r in flat.collect()] == ["r"]
+
+
 def test_upload_headers_match_whole_words():
     found = match_columns("upload", ["Plaka", "Miktar (LT)", "Mileage", "Total Amount TL", "Kart"])
     assert found == {"plate": "Plaka", "liters": "Miktar (LT)", "odometer": "Mileage", "amount": "Total Amount TL", "card_no": "Kart"}
