@@ -52,7 +52,8 @@ class ChangeLog:
         """Store ``rows`` (one per key) as ``load`` and return the load's signed changes.
 
         Of the stored rows only keys, versions and months are read.  Replaced rows are then
-        fetched from the months that hold them.
+        fetched from the months that hold them.  Both sides grow with the table, so they are
+        merged; file sizes would make Spark broadcast keys that are far larger in memory.
         """
         spark = rows.sparkSession
         rows = rows.select(*self.schema.names).checkpoint(eager=True)
@@ -60,8 +61,8 @@ class ChangeLog:
         # The row that is current for a key is the best one ever stored for it.
         place = F.struct(F.struct(*self.version).alias("version"), F.col(self.month).alias("month"))
         best = (F.max if self.latest else F.min)(place)
-        known = stored.join(rows.select(self.key), self.key, "left_semi").groupBy(self.key).agg(best.alias("stored"))
-        met = rows.join(known, self.key, "left")
+        known = stored.join(rows.select(self.key).hint("merge"), self.key, "left_semi").groupBy(self.key).agg(best.alias("stored"))
+        met = rows.join(known.hint("merge"), self.key, "left")
         version = F.struct(*self.version)
         added = met.where(F.col("stored").isNull() | self._wins(version, F.col("stored.version"))).checkpoint(eager=True)
         replaced = added.where(F.col("stored").isNotNull()).select(
@@ -70,7 +71,7 @@ class ChangeLog:
         months = [r[0] for r in replaced.select("month").distinct().collect()]
         if months:
             in_months = F.col(self.month).isin([m for m in months if m is not None]) | (F.col(self.month).isNull() & F.lit(None in months))
-            old = stored.where(in_months).join(replaced.drop("month"), [self.key, *self.version], "left_semi")
+            old = stored.where(in_months).join(replaced.drop("month").hint("merge"), [self.key, *self.version], "left_semi")
             signed = signed.unionByName(old.select(*self.schema.names, F.lit(-1).alias("sign")))
         signed.write.mode("overwrite").partitionBy(self.month).parquet(f"{self.path}/load={load}")
         return self.changes(spark, load)

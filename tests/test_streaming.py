@@ -7,11 +7,14 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from fillwise.operators import alerts as A
 from fillwise.operators import ledger as L
 from fillwise.operators import usage as U
+from fillwise.operators.changes import ChangeLog
+from fillwise.plans import sync as SY
 from fillwise.streaming.ledger_stream import LedgerSink, start_ledger_stream
 
 SCHEMA = ("id long, source string, external_id string, event_key string, event_dt timestamp_ntz, "
@@ -107,6 +110,23 @@ def test_month_totals_follow_moved_and_repeated_fills(spark, tmp_path):
     assert [r.rows_loaded for r in spark.read.parquet(f"{root}/runs").orderBy("batch_id").collect()] == [0, 3, 0, 1]
 
 
+@pytest.fixture
+def nothing_broadcast(spark):
+    """A session in which every broadcast fails."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield spark
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_stored_keys_are_merged_not_broadcast(nothing_broadcast, tmp_path):
+    spark, t = nothing_broadcast, dt.datetime(2024, 1, 5, 10)
+    first, second = [spark.createDataFrame(rows, SCHEMA) for rows in (
+        [_row(5, "k1", "01ZZ1", "5", t, t)], [_row(2, "k1", "01ZZ1", "6", t, t), _row(6, "k2", "01ZZ1", "7", t, t)])]
+    log = ChangeLog(f"{tmp_path}/ledger", L.ledger_schema(first), ["id"])
+    log.merge(first, "0")
+    assert sorted((r.id, r.sign) for r in log.merge(second, "1").collect()) == [(2, 1), (5, -1), (6, 1)]
+
+
 def test_load_of_rejects_only_then_valid_rows(spark, tmp_path):
     root, t = str(tmp_path), dt.datetime(2024, 5, 1, 8)
     for when, plate in ((t, None), (t + dt.timedelta(days=1), "01ZZ1")):
