@@ -7,12 +7,17 @@ import json
 
 from pyspark.sql import functions as F
 
+from fillwise.operators import archive as AR
 from fillwise.operators.conform import harmonize_header_cells, match_columns, turkish_columns
+from fillwise.plans.sync import within_ranges
 from fillwise.sources import petrol as P
 from fillwise.sources.soap import read_soap_rows
 from fillwise.sources.turpak import conform_archive
 
 
+SALE = {"rrpid": "r", "plate": "06AA1", "quantity": "5", "transactionDate": "2024-05-01T08:00:00"}
+
+
 def body(payload, wraps=0):
     for _ in range(wraps):
         payload = json.dumps(payload)
@@ -44,6 +49,13 @@ def test_long_petrol_bodies_reach_python_once_and_a_few_at_a_time(spark):
     assert [r.rrpid for r in flat.collect()] == ["r"]
 
 
+def test_petrol_feed_reads_bodies_once(spark):
+    df = spark.createDataFrame([(1, body([SALE, SALE], 1))], "response_id long, body string")
+    feed = AR.petrol_feed(df)
+    assert python_steps(feed) == (1, 0)
+    assert feed.count() == 2
+
+
 def test_upload_headers_match_whole_words():
     found = match_columns("upload", ["Plaka", "Miktar (LT)", "Mileage", "Total Amount TL", "Kart"])
     assert found == {"plate": "Plaka", "liters": "Miktar (LT)", "odometer": "Mileage", "amount": "Total Amount TL", "card_no": "Kart"}
