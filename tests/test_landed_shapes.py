@@ -56,6 +56,14 @@ def test_petrol_feed_reads_bodies_once(spark):
     assert feed.count() == 2
 
 
+def test_petrol_load_reads_bodies_without_arrow_batches(spark):
+    df = spark.createDataFrame([(1, body([SALE, SALE], 1)), (2, "no json")], "response_id long, body string")
+    load, rejects = AR.load_petrol_responses(df), AR.petrol_rejects(df)
+    assert [python_steps(rows) for rows in (load, rejects)] == [(1, 0), (2, 0)]
+    assert [r.event_key for r in load.collect()] == ["petrol:r"]
+    assert [(r.response_id, r.reason) for r in rejects.collect()] == [(2, "failed_response")]
+
+
 def test_upload_headers_match_whole_words():
     found = match_columns("upload", ["Plaka", "Miktar (LT)", "Mileage", "Total Amount TL", "Kart"])
     assert found == {"plate": "Plaka", "liters": "Miktar (LT)", "odometer": "Mileage", "amount": "Total Amount TL", "card_no": "Kart"}
