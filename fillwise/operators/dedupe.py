@@ -48,11 +48,9 @@ def _fp_text(c: str) -> Column:
     return F.coalesce(collapse_ws(F.col(c)), F.lit(""))
 
 
-def dedupe_fingerprint(ledger: DataFrame, ym: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Shell upload rows kept per cleaned business fingerprint (lowest id).
-
-    Returns (kept rows, one-row frame with the number removed).
-    """
+def number_repeats(ledger: DataFrame, ym: str | None = None) -> DataFrame:
+    """Shell upload rows with ``_rn``, their place by id among the rows of the same cleaned
+    business fingerprint, from 1."""
     rows = ledger.filter(F.col("source") == "shell_excel")
     if ym is not None:
         rows = rows.filter(F.col("year_month") == ym)
@@ -61,8 +59,16 @@ def dedupe_fingerprint(ledger: DataFrame, ym: str | None = None) -> tuple[DataFr
               "fuel_type_norm", "station_code", "station_name", "card_no", "receipt_no")]
     keyed = rows.withColumns({f"_f{i}": c for i, c in enumerate(fp)})
     w = Window.partitionBy(*[f"_f{i}" for i in range(len(fp))]).orderBy(F.col("id").asc())
-    ranked = keyed.withColumn("_rn", F.row_number().over(w))
-    kept = ranked.filter("_rn = 1").drop("_rn", *[f"_f{i}" for i in range(len(fp))])
+    return keyed.withColumn("_rn", F.row_number().over(w)).drop(*[f"_f{i}" for i in range(len(fp))])
+
+
+def dedupe_fingerprint(ledger: DataFrame, ym: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Shell upload rows kept per cleaned business fingerprint (lowest id).
+
+    Returns (kept rows, one-row frame with the number removed).
+    """
+    ranked = number_repeats(ledger, ym)
+    kept = ranked.filter("_rn = 1").drop("_rn")
     removed = ranked.agg(F.count_if(F.col("_rn") > 1).alias("removed"))
     return kept, removed
 

@@ -156,14 +156,15 @@ def upload_shell_file(spark: SparkSession, upload: DataFrame, ledger: DataFrame,
     with_ids = conformed.withColumns({"id": F.lit(max_id + 1) + F.monotonically_increasing_id(),
                                       "created_at": F.lit(as_of).cast("timestamp_ntz")}).checkpoint(eager=True)
     valid = with_ids.filter(F.col("reject_reason").isNull()).select(*L.LEDGER_COLUMNS)
-    new_rows = append_new_events(ledger, valid)
+    new_rows = append_new_events(ledger, valid).checkpoint(eager=True)
     months = new_rows.select("year_month").distinct()
     touched = ledger.join(months, "year_month", "left_semi").unionByName(new_rows)
-    kept, removed = D.dedupe_fingerprint(touched)
-    inserted = new_rows.join(kept.select("event_key"), "event_key", "left_semi").checkpoint(eager=True)
+    # Kept keys and the number of removed rows come from one pass over the touched months.
+    ranked = D.number_repeats(touched).select("event_key", "_rn").checkpoint(eager=True)
+    inserted = new_rows.join(ranked.where("_rn = 1"), "event_key", "left_semi").checkpoint(eager=True)
     n_new = new_rows.count()
     n_inserted = inserted.count()
-    n_removed = int(removed.first()[0] or 0)
+    n_removed = ranked.where("_rn > 1").count()
     counters = with_ids.agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),

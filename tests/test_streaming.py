@@ -143,3 +143,22 @@ def test_month_whose_alerts_all_close_is_emptied(spark, tmp_path):
     assert [r.plate for r in A.read_alert_state(spark, path).collect()] == ["B"]
     A.write_alert_state(rows.where("plate = 'A'"), rows.where("plate = 'A'"), path)
     assert A.read_alert_state(spark, path).count() == 2
+
+
+def test_upload_reads_the_touched_months_once(spark):
+    """Made-up fills: two stored ones that are alike, and two new ones."""
+    t, reads = dt.datetime(2024, 5, 1, 8), spark.sparkContext.accumulator(0)
+
+    def seen(plate):
+        reads.add(1)
+        return plate
+
+    stored = spark.createDataFrame([_row(i, f"k{i}", "01ZZ1", "40", t, t) for i in (1, 2)], SCHEMA)
+    ledger = stored.withColumns({"year_month": F.lit("2024-05"), "plate": F.udf(seen, "string")("plate")})
+    sheet = spark.createDataFrame([("01/05/2024 09:00:00", "01ZZ1", "40", "10", "Motorin", "S"), ("02/05/2024 08:00:00", "01ZZ1", "7", "9", "Motorin", "S")],
+                                  "`İşlem Tarihi` string, Plaka string, `Miktar (LT)` string, Tutar string, `Ürün` string, `Station Name` string")
+    rows, counters, _ = SY.upload_shell_file(spark, sheet, ledger, "made-up.csv", t)
+    found = counters.first()
+    assert (found.read, found.inserted, found.purged, found.purged_in_months) == (2, 2, 0, 1)
+    assert sorted(r.event_dt.day for r in rows.collect()) == [1, 2]
+    assert reads.value == stored.count()
