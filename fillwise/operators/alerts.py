@@ -66,8 +66,12 @@ def logged_keys(alert_log: DataFrame) -> DataFrame:
 
 
 def unsent_alerts(candidates: DataFrame, alert_log: DataFrame) -> DataFrame:
-    """Candidates whose month, plate, bucket and threshold were never logged."""
-    return candidates.join(logged_keys(alert_log), ALERT_KEY, "left_anti")
+    """Candidates whose month, plate, bucket and threshold were never logged.
+
+    The log grows for ever and its files are far smaller than its keys in memory, so the
+    keys are merged rather than sent to every task.
+    """
+    return candidates.join(logged_keys(alert_log).hint("merge"), ALERT_KEY, "left_anti")
 
 
 def render_message(unsent: DataFrame) -> Column:

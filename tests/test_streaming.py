@@ -127,6 +127,12 @@ def test_stored_keys_are_merged_not_broadcast(nothing_broadcast, tmp_path):
     assert sorted((r.id, r.sign) for r in log.merge(second, "1").collect()) == [(2, 1), (5, -1), (6, 1)]
 
 
+def test_logged_alert_keys_are_merged_not_broadcast(nothing_broadcast):
+    rows = [("2024-01", "01ZZ1", "combined", 80), ("2024-01", "01ZZ1", "combined", 90)]
+    alerts = nothing_broadcast.createDataFrame(rows, "year_month string, plate string, limit_bucket string, threshold_pct int")
+    assert [r.threshold_pct for r in A.unsent_alerts(alerts, alerts.where("threshold_pct = 80")).collect()] == [90]
+
+
 def test_load_of_rejects_only_then_valid_rows(spark, tmp_path):
     root, t = str(tmp_path), dt.datetime(2024, 5, 1, 8)
     for when, plate in ((t, None), (t + dt.timedelta(days=1), "01ZZ1")):
