@@ -64,6 +64,15 @@ def test_petrol_load_reads_bodies_without_arrow_batches(spark):
     assert [(r.response_id, r.reason) for r in rejects.collect()] == [(2, "failed_response")]
 
 
+def test_petrol_fills_due_in_a_sync_read_bodies_once(spark):
+    df = spark.createDataFrame([(1, body([SALE], 1))], "response_id long, body string")
+    day = dt.datetime(2024, 5, 1)
+    ranges = spark.createDataFrame([("petrol", day, day + dt.timedelta(days=1))], "source string, chunk_start timestamp_ntz, chunk_end timestamp_ntz")
+    due = within_ranges(AR.load_petrol_responses(df), ranges)
+    assert python_steps(due) == (1, 0)
+    assert due.count() == 1
+
+
 def test_upload_headers_match_whole_words():
     found = match_columns("upload", ["Plaka", "Miktar (LT)", "Mileage", "Total Amount TL", "Kart"])
     assert found == {"plate": "Plaka", "liters": "Miktar (LT)", "odometer": "Mileage", "amount": "Total Amount TL", "card_no": "Kart"}
