@@ -99,6 +99,15 @@ def test_escaped_soap_rows_behind_another_result(spark):
     assert [r.fields for r in got] == [{"PLATECD": "06A1"}]
 
 
+def test_soap_bodies_are_read_in_one_pass(spark):
+    row = "<SALESTRANSACTIONINFO><PLATE_CD> 06A1 </PLATE_CD><FUEL_NAME>{}</FUEL_NAME></SALESTRANSACTIONINFO>"
+    bodies = [(1, row.format("A")), (2, row.format("A &amp; B")), (3, "<Body><Fault>x</Fault></Body>"), (4, None), (5, row.format("\n A\t"))]
+    got = read_soap_rows(spark.createDataFrame(bodies, "id int, body string"))
+    assert got._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert {r.id: (r.pos, r.fields and r.fields["FUELNAME"], r.reject_reason) for r in got.collect()} == {
+        1: (0, "A", None), 2: (0, "A & B", None), 3: (None, None, "fault"), 4: (None, None, "no_rows"), 5: (0, "A", None)}
+
+
 def test_archive_amounts_are_rounded_once(spark):
     sale = json.dumps({"volume": "10.004", "unitPrice": "3.9999"})
     df = spark.createDataFrame([(1, dt.date(2024, 1, 1), dt.datetime(2024, 1, 2), sale)],
