@@ -33,3 +33,12 @@ def clean_plate(col: Column | str) -> Column:
     s = F.regexp_replace(s, r"^0+(?=[0-9]+[A-Z][^\n\r]*$)", "")
     s = F.regexp_replace(s, r"^([0-9])(?=[A-Z][^\n\r]*$)", "0$1")
     return F.nullif(s, F.lit(""))
+
+
+def given_plate(col: Column | str) -> Column:
+    """The spelling itself where ``clean_plate`` finds a plate, else NULL.
+
+    Rows are filtered by this one: it leaves out the rewriting, which never empties a plate.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.translate(F.btrim(c, F.lit(WS_CHARS)), " -", "") != "", c)

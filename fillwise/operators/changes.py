@@ -51,23 +51,24 @@ class ChangeLog:
     def merge(self, rows: DataFrame, load: str) -> DataFrame:
         """Store ``rows`` (one per key) as ``load`` and return the load's signed changes.
 
-        Of the stored rows only keys, versions and months are read.  Replaced rows are then
+        Keys and versions are compared first, so the whole rows are shuffled once and written
+        without being stored on the way; ``rows`` is therefore evaluated twice.  Replaced rows are
         fetched from the months that hold them.  Both sides grow with the table, so they are
         merged; file sizes would make Spark broadcast keys that are far larger in memory.
         """
         spark = rows.sparkSession
-        rows = rows.select(*self.schema.names).checkpoint(eager=True)
+        rows = rows.select(*self.schema.names)
         stored = self.changes(spark).where((F.col("load") != load) & (F.col("sign") == 1))
-        # The row that is current for a key is the best one ever stored for it.
-        place = F.struct(F.struct(*self.version).alias("version"), F.col(self.month).alias("month"))
-        best = (F.max if self.latest else F.min)(place)
-        known = stored.join(rows.select(self.key).hint("merge"), self.key, "left_semi").groupBy(self.key).agg(best.alias("stored"))
-        met = rows.join(known.hint("merge"), self.key, "left")
         version = F.struct(*self.version)
-        added = met.where(F.col("stored").isNull() | self._wins(version, F.col("stored.version"))).checkpoint(eager=True)
-        replaced = added.where(F.col("stored").isNotNull()).select(
+        place = F.struct(version.alias("version"), F.col(self.month).alias("month"))
+        # The row that is current for a key is the best one ever stored for it.
+        best = (F.max if self.latest else F.min)("place")
+        known = (rows.select(self.key, version.alias("new")).join(stored.select(self.key, place.alias("place")).hint("merge"), self.key)
+                 .groupBy(self.key, "new").agg(best.alias("stored")).checkpoint(eager=True))
+        wins = self._wins(F.col("new"), F.col("stored.version"))
+        replaced = known.where(wins).select(
             self.key, "stored.month", *[F.col(f"stored.version.{v}").alias(v) for v in self.version])
-        signed = added.select(*self.schema.names, F.lit(1).alias("sign"))
+        signed = rows.join(known.where(~wins).select(self.key).hint("merge"), self.key, "left_anti").withColumn("sign", F.lit(1))
         months = [r[0] for r in replaced.select("month").distinct().collect()]
         if months:
             in_months = F.col(self.month).isin([m for m in months if m is not None]) | (F.col(self.month).isNull() & F.lit(None in months))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.plates import clean_plate
+from ..functions.plates import clean_plate, given_plate
 from ..functions.text import group_code
 from ..functions.times import year_month
 from .changes import path_exists
@@ -35,7 +35,7 @@ DEFAULT_SCOPE_GROUP = "#POOL_CARS"
 def reject_reason(plate: Column, event_dt: Column, liters: Column) -> Column:
     """First failing rule: ``no_time``, ``no_plate``, ``bad_liters``; NULL if valid.
 
-    ``plate`` must already be clean, so blank spellings count as missing.
+    ``plate`` must be clean or given, so blank spellings count as missing.
     """
     return (F.when(event_dt.isNull(), F.lit("no_time"))
             .when(plate.isNull(), F.lit("no_plate"))
@@ -45,13 +45,12 @@ def reject_reason(plate: Column, event_dt: Column, liters: Column) -> Column:
 def mark_landed(events: DataFrame) -> DataFrame:
     """Landed rows with the plate cleaned, ``year_month`` re-derived from the
     event time and a ``reject_reason`` column."""
-    cleaned = events.withColumns({
+    return events.withColumns({
         "raw_plate": F.col("plate"),
         "plate": clean_plate("plate"),
         "year_month": year_month("event_dt"),
+        "reject_reason": reject_reason(given_plate("plate"), F.col("event_dt"), F.col("liters")),
     })
-    return cleaned.withColumn(
-        "reject_reason", reject_reason(F.col("plate"), F.col("event_dt"), F.col("liters")))
 
 
 def is_valid() -> Column:

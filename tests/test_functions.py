@@ -12,7 +12,7 @@ from fillwise.functions.cells import decode_text, place_matches
 from fillwise.functions.fuel import archive_fuel_class, ledger_fuel_class, upload_fuel_class
 from fillwise.functions.numbers import (archive_number, first_percent, half_up_pct, ledger_number,
                                         patch_number, patch_number_status, upload_number)
-from fillwise.functions.plates import clean_plate
+from fillwise.functions.plates import clean_plate, given_plate
 from fillwise.functions.times import archive_time, report_time
 
 
@@ -29,6 +29,13 @@ def test_clean_plate(spark, raw, want):
     assert one(spark, clean_plate, raw) == want
 
 
+def test_given_plate_is_null_where_the_clean_one_is(spark):
+    spellings = ["7 zz-123", "0", "-", " - ", "- \t -", "\t\n", "\u00a0-\u2003", "", None, "00-"]
+    df = spark.createDataFrame([(p,) for p in spellings], "v string")
+    for row in df.select("v", clean_plate("v").alias("clean"), given_plate("v").alias("given")).collect():
+        assert row.given == (None if row.clean is None else row.v)
+
+
 def test_clean_plate_is_idempotent(spark):
     df = spark.createDataFrame([(p,) for p in ["7 zz-123", "045ZZ9", "TRK7", "6emy474"]], "v string")
     once = df.select(clean_plate("v").alias("v"))

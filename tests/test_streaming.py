@@ -127,6 +127,23 @@ def test_stored_keys_are_merged_not_broadcast(nothing_broadcast, tmp_path):
     assert sorted((r.id, r.sign) for r in log.merge(second, "1").collect()) == [(2, 1), (5, -1), (6, 1)]
 
 
+def test_whole_rows_are_written_once_by_a_load(spark, tmp_path):
+    """Only keys and versions are stored on the way; the made-up station name is a megabyte of noise."""
+    t, name = dt.datetime(2024, 1, 5, 10), os.urandom(500_000).hex()
+    first, second = [spark.createDataFrame([_row(i, "k1", "01ZZ1", "5", t, t), _row(i + 1, f"k{i}", "01ZZ1", "5", t, t)], SCHEMA)
+                     .withColumn("station_name", F.lit(name)) for i in (5, 2)]
+    log = ChangeLog(f"{tmp_path}/ledger", L.ledger_schema(first), ["id"])
+    log.merge(first, "0")
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+
+    before = stored()
+    assert sorted((r.id, r.sign) for r in log.merge(second, "1").collect()) == [(2, 1), (3, 1), (5, -1)]
+    assert stored() - before < len(name) / 4
+
+
 def test_logged_alert_keys_are_merged_not_broadcast(nothing_broadcast):
     rows = [("2024-01", "01ZZ1", "combined", 80), ("2024-01", "01ZZ1", "combined", 90)]
     alerts = nothing_broadcast.createDataFrame(rows, "year_month string, plate string, limit_bucket string, threshold_pct int")
